@@ -77,3 +77,64 @@ def feed_line_rejects(spark, base_dir):
 def write_feed_rejects(spark, base_dir, quarantine_path: str) -> None:
     """Write the quarantine table of unparseable feed lines."""
     feed_line_rejects(spark, base_dir).write.mode("overwrite").parquet(quarantine_path)
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+# Feed lines split into fields (trailing empty fields dropped) with the typed value.
+FEED_FIELDS_SQL = """
+SELECT seq, feed, received_at, line, f, f[1] AS user_id, f[2] AS v,
+       CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS score,
+       CASE WHEN regexp_full_match(f[2], '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+            THEN TRY_CAST(trim(f[2]) AS DOUBLE) END AS amount
+FROM (SELECT seq, feed, received_at, line,
+             CASE WHEN line = '' THEN ['']
+                  WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+      FROM feed_lines)
+"""
+
+ACTIONS_SQL = f"SELECT * FROM ({FEED_FIELDS_SQL}) WHERE feed = 'actions' AND len(f) >= 2"
+SCORES_SQL = f"SELECT * FROM ({FEED_FIELDS_SQL}) WHERE feed = 'scores' AND len(f) >= 2 AND score IS NOT NULL"
+AMOUNTS_SQL = f"SELECT * FROM ({FEED_FIELDS_SQL}) WHERE feed = 'amounts' AND len(f) >= 2 AND amount IS NOT NULL"
+
+
+def _window_sql(rows_sql: str, size_us: int, agg: str) -> str:
+    return f"""
+SELECT user_id, make_timestamp(b * {size_us}) AS window_start, make_timestamp(b * {size_us} + {size_us}) AS window_end,
+       {agg}
+FROM (SELECT *, epoch_us(received_at) // {size_us} AS b FROM ({rows_sql})) GROUP BY user_id, b
+"""
+
+
+ACTION_COUNTS_PER_MINUTE_SQL = _window_sql(ACTIONS_SQL, 60_000_000, "count(*)::BIGINT AS lines")
+MIN_SCORE_PER_10S_SQL = _window_sql(SCORES_SQL, 10_000_000, "min(score) AS min_score")
+ROUNDED_MEAN_AMOUNT_PER_2MIN_SQL = _window_sql(AMOUNTS_SQL, 120_000_000, "round(avg(amount), 2) AS avg_amount")
+MEAN_AMOUNT_PER_10S_SQL = _window_sql(AMOUNTS_SQL, 10_000_000, "avg(amount) AS avg_amount")
+
+ACTION_SESSIONS_SQL = f"""
+SELECT user_id, make_timestamp(min(t)) AS session_start, make_timestamp(max(t) + 300000000) AS session_end,
+       count(*)::BIGINT AS lines
+FROM (SELECT user_id, t, sum(new) OVER (PARTITION BY user_id ORDER BY t, seq) AS sid
+      FROM (SELECT user_id, seq, epoch_us(received_at) AS t,
+                   CASE WHEN epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY user_id ORDER BY epoch_us(received_at), seq) <= 300000000
+                        THEN 0 ELSE 1 END AS new
+            FROM ({ACTIONS_SQL})))
+GROUP BY user_id, sid
+"""
+
+NUMERIC_FEEDS_SQL = f"""
+SELECT seq, feed, user_id, score::DOUBLE AS value FROM ({SCORES_SQL})
+UNION ALL SELECT seq, feed, user_id, amount AS value FROM ({AMOUNTS_SQL})
+"""
+
+CO_MAPPED_FEEDS_SQL = f"""
+SELECT seq, user_id, upper(v) AS item FROM ({ACTIONS_SQL})
+UNION ALL SELECT seq, user_id, score::VARCHAR AS item FROM ({SCORES_SQL})
+"""
+
+FEED_REJECTS_SQL = f"""
+SELECT seq, feed, line, CASE WHEN len(f) < 2 THEN 'fields' ELSE 'number' END AS reason
+FROM ({FEED_FIELDS_SQL})
+WHERE len(f) < 2 OR (feed = 'scores' AND score IS NULL) OR (feed = 'amounts' AND amount IS NULL)
+"""

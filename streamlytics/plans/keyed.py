@@ -147,3 +147,61 @@ def route_scores_by_course(spark, base_dir):
 def route_partition_profile(spark, base_dir):
     """Rows landed per partition under the course routing rule."""
     return partition_profile(routed_scores(_scores(spark, base_dir)))
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+KEY_TOTALS_SQL = "SELECT k, sum(v)::BIGINT AS total, count(*)::BIGINT AS rows FROM key_values GROUP BY k"
+
+
+def _running_value_sql(agg: str, name: str) -> str:
+    return f"""
+SELECT seq, k, {agg}(v) OVER (PARTITION BY k ORDER BY seq
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS {name}
+FROM key_values
+"""
+
+
+RUNNING_SUM_SQL = _running_value_sql("sum", "running_sum")
+RUNNING_MAX_SQL = _running_value_sql("max", "running_max")
+RUNNING_MIN_SQL = _running_value_sql("min", "running_min")
+
+INCREMENTED_VALUES_SQL = "SELECT seq, k, v + 1 AS v_plus_one FROM key_values"
+VALUES_ABOVE_3_SQL = "SELECT seq, k, v FROM key_values WHERE v > 3"
+
+PAIR_MEANS_SQL = """
+SELECT k, ((n + 1) // 2)::INTEGER AS block, avg(v) AS avg_v FROM (
+  SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY seq) AS n FROM key_values WHERE v IS NOT NULL)
+GROUP BY k, (n + 1) // 2 HAVING count(*) = 2
+"""
+
+COURSE_TOTALS_SQL = """
+SELECT seq, student_id, CASE WHEN n = 1 THEN course ELSE 'Sum' END AS course,
+       CASE WHEN n = 1 THEN score ELSE s END::BIGINT AS score
+FROM (SELECT seq, student_id, course, score,
+             row_number() OVER w AS n, sum(score) OVER w AS s
+      FROM exam_scores WHERE score IS NOT NULL
+      WINDOW w AS (PARTITION BY student_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+BEST_SO_FAR_SQL = """
+SELECT seq, student_id, -(b.q) AS best_seq, b.c AS best_course, b.s AS best_score FROM (
+  SELECT seq, student_id, max({'s': score, 'q': -seq, 'c': course}) OVER (PARTITION BY student_id ORDER BY seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM exam_scores WHERE score IS NOT NULL)
+"""
+
+WORST_SO_FAR_SQL = """
+SELECT seq, student_id, b.q AS worst_seq, b.c AS worst_course, b.s AS worst_score FROM (
+  SELECT seq, student_id, min({'s': score, 'q': seq, 'c': course}) OVER (PARTITION BY student_id ORDER BY seq
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM exam_scores WHERE score IS NOT NULL)
+"""
+
+ROUTED_SCORES_SQL = """
+SELECT seq, student_id, course, score,
+       CASE WHEN course = 'english' THEN 0 WHEN course = 'math' THEN 1 ELSE 2 END AS partition
+FROM exam_scores
+"""
+
+ROUTE_PROFILE_SQL = f"SELECT partition, count(*)::BIGINT AS rows FROM ({ROUTED_SCORES_SQL}) GROUP BY partition"

@@ -147,3 +147,67 @@ def category_snapshots(spark, base_dir):
 def sales_dashboard(spark, base_dir):
     """Each second: day-to-date total and the top 3 categories of the local day."""
     return dashboard(_orders(spark, base_dir))
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+# Each order once, with integer cents and the local (UTC+8) day start in epoch ms.
+CLEAN_ORDERS_SQL = """
+SELECT DISTINCT order_id, category, price, created_at, round(price * 100)::BIGINT AS cents,
+       epoch_us(created_at) // 1000 AS ms,
+       (epoch_us(created_at) // 1000) - (((epoch_us(created_at) // 1000) - 57600000) % 86400000 + 86400000) % 86400000 AS day_start_ms
+FROM shop_orders WHERE category IS NOT NULL AND price IS NOT NULL
+"""
+
+DAY_TOP3_SQL = f"""
+SELECT day_start_ms, category, cents, total_cents, rnk::INTEGER AS rnk FROM (
+  SELECT day_start_ms, category, sum(cents)::BIGINT AS cents,
+         sum(sum(cents)) OVER (PARTITION BY day_start_ms)::BIGINT AS total_cents,
+         row_number() OVER (PARTITION BY day_start_ms ORDER BY sum(cents) DESC, category) AS rnk
+  FROM ({CLEAN_ORDERS_SQL}) GROUP BY day_start_ms, category) WHERE rnk <= 3
+"""
+
+DAY_TOTALS_SQL = f"""
+SELECT make_timestamp(day_start_ms * 1000) AS day_start, sum(cents)::BIGINT AS cents,
+       count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT category)::BIGINT AS categories
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY day_start_ms
+"""
+
+RUNNING_CATEGORY_TOTALS_SQL = f"""
+SELECT order_id, category,
+       sum(cents) OVER w::BIGINT AS running_cents, count(*) OVER w::BIGINT AS orders
+FROM ({CLEAN_ORDERS_SQL})
+WINDOW w AS (PARTITION BY category ORDER BY order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+LARGEST_SO_FAR_SQL = f"""
+SELECT order_id, category, -(b[2]) AS best_order_id, b[1] AS best_price FROM (
+  SELECT order_id, category,
+         max([price, -order_id::DOUBLE]) OVER (PARTITION BY category ORDER BY order_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM ({CLEAN_ORDERS_SQL}))
+"""
+
+# Per-second snapshots: every tick of the day from its first order's second; each
+# category from its first sale onwards, with its cents so far.
+SNAPSHOTS_SQL = f"""
+WITH o AS ({CLEAN_ORDERS_SQL}),
+days AS (SELECT day_start_ms, min(ms - (ms % 1000)) AS first_ms FROM o GROUP BY day_start_ms),
+ticks AS (SELECT day_start_ms, unnest(range(first_ms, day_start_ms + 86400000, 1000)) AS tick_ms FROM days),
+cats AS (SELECT DISTINCT day_start_ms, category FROM o),
+per_sec AS (SELECT day_start_ms, category, ms - (ms % 1000) AS sec_ms, sum(cents) AS c FROM o GROUP BY ALL),
+cum AS (SELECT day_start_ms, category, sec_ms,
+               sum(c) OVER (PARTITION BY day_start_ms, category ORDER BY sec_ms) AS cents FROM per_sec)
+SELECT t.tick_ms, c.category, cum.cents::BIGINT AS cents
+FROM ticks t JOIN cats c USING (day_start_ms)
+ASOF JOIN cum ON cum.day_start_ms = t.day_start_ms AND cum.category = c.category AND cum.sec_ms <= t.tick_ms
+"""
+
+CATEGORY_SNAPSHOTS_SQL = f"SELECT make_timestamp(tick_ms * 1000) AS tick, category, cents FROM ({SNAPSHOTS_SQL})"
+
+DASHBOARD_SQL = f"""
+SELECT make_timestamp(tick_ms * 1000) AS tick, rnk::INTEGER AS rnk, category, cents, total_cents FROM (
+  SELECT tick_ms, category, cents, sum(cents) OVER (PARTITION BY tick_ms)::BIGINT AS total_cents,
+         row_number() OVER (PARTITION BY tick_ms ORDER BY cents DESC, category) AS rnk
+  FROM ({SNAPSHOTS_SQL})) WHERE rnk <= 3
+"""

@@ -23,3 +23,10 @@ def students_by_age(spark, base_dir):
 def replicated_students(spark, base_dir, copies: int = 3):
     """Every student row copied to each of 3 partitions (replica r in partition r)."""
     return replicate(load(spark, base_dir, "students").select("id", "name", "age"), copies)
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+AGE_PROFILE_SQL = "SELECT age, count(*)::BIGINT AS students, count(name)::BIGINT AS named FROM students GROUP BY age"
+
+REPLICATED_STUDENTS_SQL = "SELECT id, name, age, r::INTEGER AS replica FROM students, range(3) t(r)"

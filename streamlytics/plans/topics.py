@@ -115,3 +115,34 @@ def device_message_counts(spark, base_dir):
 def topic_partition_summary(spark, base_dir):
     """Health summary per topic partition."""
     return partition_health(_records(spark, base_dir))
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+DEDUP_RECORDS_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", timestamp, timestampType
+FROM topic_messages
+"""
+
+DECODED_LINES_SQL = f"""
+SELECT partition, "offset", timestamp, decode(key) AS device, decode(value) AS line
+FROM ({DEDUP_RECORDS_SQL})
+WHERE topic = 'feed.lines' AND value IS NOT NULL AND TRY(decode(value)) IS NOT NULL
+"""
+
+TOPIC_TOKEN_COUNTS_SQL = f"""
+SELECT tok AS word, count(*)::BIGINT AS count FROM (
+  SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END) AS tok
+  FROM ({DECODED_LINES_SQL})) WHERE tok <> '' GROUP BY tok
+"""
+
+PARTITION_HEALTH_SQL = """
+SELECT topic, partition, count(DISTINCT "offset")::BIGINT AS records, count(*)::BIGINT AS stored,
+       (count(*) - count(DISTINCT "offset"))::BIGINT AS redelivered,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS gaps,
+       count(DISTINCT "offset") FILTER (WHERE value IS NULL)::BIGINT AS tombstones,
+       count(DISTINCT "offset") FILTER (WHERE value IS NOT NULL AND TRY(decode(value)) IS NULL)::BIGINT AS bad_utf8
+FROM topic_messages GROUP BY topic, partition
+"""

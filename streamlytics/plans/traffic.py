@@ -189,3 +189,110 @@ def random_signal_shards(spark, base_dir, shards: int = 32, seed: int = SHARD_SE
                                           shard_of("seq", shards, seed).alias("shard"))
     return route(rows, shards, "shard")
 
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+# Good signal rows: at least 3 fields after dropping trailing empty ones, integer
+# count and event time written as sign and ASCII digits.
+SIGNAL_ROWS_SQL = """
+SELECT seq, received_at, f[1] AS light_id, TRY_CAST(f[2] AS INTEGER) AS count,
+       TRY_CAST(f[3] AS BIGINT) AS event_ms
+FROM (SELECT seq, received_at,
+             CASE WHEN line = '' THEN ['']
+                  WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+      FROM signal_lines)
+WHERE len(f) >= 3
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+"""
+
+# Watermark and status of each good row: 5 s windows, 3 s delay, 3 s lateness.
+STAMPED_SQL = f"""
+SELECT *, CASE WHEN wm IS NULL OR wm < window_end_ms - 1 THEN 'on_time'
+               WHEN wm < window_end_ms - 1 + 3000 THEN 'allowed_late'
+               ELSE 'too_late' END AS status,
+          CASE WHEN wm IS NULL OR wm < window_end_ms - 1 THEN 'on_time'
+               ELSE 'too_late' END AS status_no_lateness
+FROM (SELECT seq, received_at, light_id, count, event_ms,
+             event_ms - (event_ms % 5000 + 5000) % 5000 AS window_start_ms,
+             event_ms - (event_ms % 5000 + 5000) % 5000 + 5000 AS window_end_ms,
+             max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3001 AS wm
+      FROM ({SIGNAL_ROWS_SQL}))
+"""
+
+SIGNAL_PARSE_SQL = f"SELECT seq, received_at, light_id, count, event_ms FROM ({SIGNAL_ROWS_SQL})"
+
+WATERMARKS_SQL = f"SELECT seq, light_id, event_ms, window_end_ms, wm, status FROM ({STAMPED_SQL})"
+
+FIRINGS_SQL = f"""
+SELECT light_id, window_start_ms, window_end_ms, 0 AS firing, sum(count)::BIGINT AS total
+FROM ({STAMPED_SQL}) WHERE status = 'on_time' GROUP BY ALL
+UNION ALL
+SELECT l.light_id, l.window_start_ms, l.window_end_ms, l.firing::INTEGER,
+       (coalesce(o.total, 0) + l.late_total)::BIGINT
+FROM (SELECT light_id, window_start_ms, window_end_ms,
+             row_number() OVER w AS firing, sum(count) OVER w AS late_total
+      FROM ({STAMPED_SQL}) WHERE status = 'allowed_late'
+      WINDOW w AS (PARTITION BY light_id, window_start_ms ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) l
+LEFT JOIN (SELECT light_id, window_start_ms, sum(count) AS total FROM ({STAMPED_SQL})
+           WHERE status = 'on_time' GROUP BY ALL) o USING (light_id, window_start_ms)
+"""
+
+LATE_ROWS_SQL = f"SELECT seq, light_id, count, event_ms FROM ({STAMPED_SQL}) WHERE status = 'too_late'"
+
+LABELLED_OUTPUT_SQL = f"""
+SELECT 'main' AS label, light_id, window_start_ms, window_end_ms, firing::INTEGER AS firing, total,
+       NULL::BIGINT AS seq, NULL::INTEGER AS count FROM ({FIRINGS_SQL})
+UNION ALL
+SELECT 'late', light_id, window_start_ms, window_end_ms, NULL::INTEGER, NULL::BIGINT, seq, count
+FROM ({STAMPED_SQL}) WHERE status = 'too_late'
+"""
+
+CLOSED_WINDOW_TOTALS_SQL = f"""
+SELECT light_id, window_start_ms, window_end_ms, sum(count)::BIGINT AS total
+FROM ({STAMPED_SQL}) WHERE status_no_lateness = 'on_time' GROUP BY ALL
+"""
+
+ARRIVAL_WINDOW_TOTALS_SQL = f"""
+SELECT light_id, make_timestamp(b * 5000000) AS window_start, make_timestamp(b * 5000000 + 5000000) AS window_end,
+       sum(count)::BIGINT AS total
+FROM (SELECT light_id, count, epoch_us(received_at) // 5000000 AS b FROM ({SIGNAL_ROWS_SQL}))
+GROUP BY light_id, b
+"""
+
+SLIDING_TOTALS_SQL = f"""
+SELECT light_id, s AS window_start_ms, s + 60000 AS window_end_ms, sum(count)::BIGINT AS total,
+       count(*)::BIGINT AS lines
+FROM (SELECT light_id, count, unnest(range(event_ms - (event_ms % 10000 + 10000) % 10000 - 50000,
+                                           event_ms - (event_ms % 10000 + 10000) % 10000 + 1, 10000)) AS s
+      FROM ({SIGNAL_ROWS_SQL}))
+GROUP BY light_id, s
+"""
+
+DAILY_TOP_LIGHTS_SQL = f"""
+SELECT day, rnk::INTEGER AS rnk, light_id, total FROM (
+  SELECT day, light_id, sum(count)::BIGINT AS total,
+         row_number() OVER (PARTITION BY day ORDER BY sum(count) DESC, light_id) AS rnk
+  FROM (SELECT CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, light_id, count
+        FROM ({SIGNAL_ROWS_SQL}))
+  GROUP BY day, light_id) WHERE rnk <= 5
+"""
+
+DISORDER_PROFILE_SQL = f"""
+SELECT make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) AS hour_start,
+       count(*) FILTER (WHERE status = 'on_time')::BIGINT AS on_time,
+       count(*) FILTER (WHERE status = 'allowed_late')::BIGINT AS allowed_late,
+       count(*) FILTER (WHERE status = 'too_late')::BIGINT AS too_late
+FROM ({STAMPED_SQL}) GROUP BY 1
+"""
+
+HOT_KEYS_SQL = f"""
+SELECT light_id, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS share,
+       row_number() OVER (ORDER BY count(*) DESC, light_id)::INTEGER AS rnk
+FROM ({SIGNAL_ROWS_SQL}) GROUP BY light_id
+"""
+
+SIGNAL_LAYOUT_ROWS_SQL = f"SELECT seq, light_id, count, event_ms FROM ({SIGNAL_ROWS_SQL})"

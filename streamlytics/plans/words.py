@@ -167,3 +167,77 @@ def compacted_text_lines(spark, base_dir, partitions: int = 4):
 def write_compacted(spark, base_dir, path: str, partitions: int = 4) -> None:
     """Write the compacted table as exactly ``partitions`` files."""
     compacted_text_lines(spark, base_dir, partitions).write.mode("overwrite").parquet(path)
+
+
+# DuckDB reference SQL over the same tables, used by the tests ----------------------
+
+# Space tokens per line with JVM split semantics.
+LINE_TOKENS_SQL = """
+SELECT line_id, unnest(range(len(toks)))::INTEGER AS pos, unnest(toks) AS token
+FROM (SELECT line_id,
+             CASE WHEN line = '' THEN ['']
+                  WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(line, ' '), ' ') END AS toks
+      FROM text_lines)
+"""
+
+# Normalised words per line with their positions and the line's other columns.
+LINE_WORDS_SQL = """
+SELECT line_id, source, arrived_at, unnest(range(len(ws)))::INTEGER AS pos, unnest(ws) AS word
+FROM (SELECT line_id, source, arrived_at,
+             list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '') AS ws
+      FROM text_lines)
+"""
+
+TOKEN_COUNTS_SQL = f"SELECT token AS word, count(*)::BIGINT AS count FROM ({LINE_TOKENS_SQL}) GROUP BY token"
+
+RUNNING_TOKEN_COUNTS_SQL = f"""
+SELECT line_id, pos, token AS word,
+       count(*) OVER (PARTITION BY token ORDER BY line_id, pos
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS count
+FROM ({LINE_TOKENS_SQL}) WHERE token <> ''
+"""
+
+WORD_POSITIONS_SQL = f"SELECT line_id, pos, word FROM ({LINE_WORDS_SQL})"
+
+WORD_COUNTS_SQL = f"SELECT word, count(*)::BIGINT AS count FROM ({LINE_WORDS_SQL}) GROUP BY word"
+
+WINDOWED_WORD_COUNTS_SQL = f"""
+SELECT make_timestamp(b * 5000000) AS window_start, make_timestamp(b * 5000000 + 5000000) AS window_end,
+       word, count(*)::BIGINT AS count
+FROM (SELECT word, epoch_us(arrived_at) // 5000000 AS b FROM ({LINE_WORDS_SQL}))
+GROUP BY b, word
+"""
+
+HOURLY_TOP_WORDS_SQL = f"""
+SELECT window_start, rnk::INTEGER AS rnk, word, count FROM (
+  SELECT make_timestamp(b * 3600000000) AS window_start, word, count(*)::BIGINT AS count,
+         row_number() OVER (PARTITION BY b ORDER BY count(*) DESC, word) AS rnk
+  FROM (SELECT word, epoch_us(arrived_at) // 3600000000 AS b FROM ({LINE_WORDS_SQL}))
+  GROUP BY b, word) WHERE rnk <= 10
+"""
+
+SOURCE_STATS_SQL = f"""
+SELECT s.source, s.lines, s.distinct_lines, coalesce(w.words, 0)::BIGINT AS words,
+       coalesce(w.distinct_words, 0)::BIGINT AS distinct_words
+FROM (SELECT source, count(*)::BIGINT AS lines, count(DISTINCT line_no)::BIGINT AS distinct_lines
+      FROM text_lines GROUP BY source) s
+LEFT JOIN (SELECT source, count(*)::BIGINT AS words, count(DISTINCT word)::BIGINT AS distinct_words
+           FROM ({LINE_WORDS_SQL}) GROUP BY source) w USING (source)
+"""
+
+DAILY_VOCABULARY_SQL = f"""
+SELECT d.day, coalesce(w.words, 0)::BIGINT AS words, coalesce(w.distinct_words, 0)::BIGINT AS distinct_words
+FROM (SELECT DISTINCT CAST(make_timestamp(epoch_us(arrived_at)) AS DATE) AS day FROM text_lines) d
+LEFT JOIN (SELECT CAST(make_timestamp(epoch_us(arrived_at)) AS DATE) AS day, count(*)::BIGINT AS words,
+                  count(DISTINCT word)::BIGINT AS distinct_words
+           FROM ({LINE_WORDS_SQL}) GROUP BY 1) w USING (day)
+"""
+
+REPEATED_LINES_SQL = """
+SELECT source, line_no, count(*)::BIGINT AS copies, min(line_id) AS first_line_id,
+       max(line_id) AS last_line_id, count(DISTINCT line) = 1 AS same_text
+FROM text_lines GROUP BY source, line_no HAVING count(*) > 1
+"""
+
+ALL_TEXT_LINES_SQL = "SELECT line_id, source, line_no, arrived_at, line FROM text_lines"
