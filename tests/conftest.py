@@ -37,15 +37,30 @@ def sf001() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def odd() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
+def duck_views(folder: str):
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    return duck_views(sf001)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duck_views(odd)
+
+
 def _norm(v):
     if v is None:
         return None

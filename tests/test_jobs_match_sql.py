@@ -70,3 +70,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_sql(spark, sf001, duck_sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck_sf001, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
+    assert_same_rows(job(spark, odd), duck_odd, sql)
