@@ -30,11 +30,23 @@ def rebalance(df: DataFrame, partitions: int, order, *,
             .repartitionById(partitions, F.col("__p")).drop("__i", "__p"))
 
 
+# Multiplicative (Fibonacci) hashing: h = (x * A + offset(seed)) mod M with M the
+# Mersenne prime 2^61 - 1 and A close to M divided by the golden ratio. Consecutive or
+# evenly spaced ids fall into shards almost exactly evenly; exact decimal arithmetic
+# keeps it free of 64-bit overflow.
+_HASH_MODULUS = (1 << 61) - 1
+_HASH_MULTIPLIER = 1425089352415399096
+_SEED_MULTIPLIER = 0x9E3779B97F4A7C15
+
+
 def shard_of(column, shards: int, seed: int) -> Column:
-    """A shard in ``[0, shards)`` from a seeded 64-bit hash of one column only, so
-    every run and retry agrees whatever the partitioning."""
+    """A shard in ``[0, shards)`` from one integral column and a seed only, so every
+    run and retry agrees whatever the partitioning."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.pmod(F.xxhash64(col, F.lit(seed)), F.lit(shards)).cast("int")
+    offset = (seed * _SEED_MULTIPLIER) % _HASH_MODULUS
+    h = F.pmod(col.cast("decimal(20,0)") * F.lit(_HASH_MULTIPLIER).cast("decimal(19,0)")
+               + F.lit(offset).cast("decimal(19,0)"), F.lit(_HASH_MODULUS).cast("decimal(19,0)"))
+    return F.floor(h * F.lit(shards) / F.lit(_HASH_MODULUS).cast("decimal(19,0)")).cast("int")
 
 
 def route(df: DataFrame, partitions: int, partition_col: str) -> DataFrame:
