@@ -29,13 +29,20 @@ ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
 
 
 def stamp(rows: DataFrame, *, time_ms: str, order: str, size_ms: int, delay_ms: int,
-          lateness_ms: int = 0, offset_ms: int = 0,
+          lateness_ms: int = 0, offset_ms: int = 0, initial_max: int | None = None,
           rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
-    """Add ``window_start_ms``, ``window_end_ms``, ``wm`` and ``status`` to each row."""
+    """Add ``window_start_ms``, ``window_end_ms``, ``wm`` and ``status`` to each row.
+
+    ``initial_max`` is the largest event time of rows that came before ``rows`` (for
+    example earlier micro-batches of a stream).
+    """
     with_wm = running(rows, [], [order], {"__prev_max": ("max", F.col(time_ms))},
                       exclusive=True, rows_per_block=rows_per_block)
     start = floor_to(F.col(time_ms), size_ms, offset_ms)
-    wm = F.col("__prev_max") - F.lit(delay_ms + 1)
+    prev = F.col("__prev_max")
+    if initial_max is not None:
+        prev = F.greatest(prev, F.lit(initial_max).cast("bigint"))
+    wm = prev - F.lit(delay_ms + 1)
     last = F.col("window_end_ms") - 1
     status = (F.when(F.col("wm").isNull() | (F.col("wm") < last), F.lit(ON_TIME))
               .when(F.col("wm") < last + F.lit(lateness_ms), F.lit(ALLOWED_LATE))

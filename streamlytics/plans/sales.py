@@ -20,13 +20,17 @@ from streamlytics.tables import load
 DAY_OFFSET_MS = 16 * MS_PER_HOUR
 
 
+def with_cents_and_day(orders: DataFrame) -> DataFrame:
+    """Add exact ``cents`` and the local ``day_start_ms`` of ``created_at``."""
+    return orders.withColumns({"cents": cents("price"),
+                               "day_start_ms": floor_to(epoch_ms("created_at"), MS_PER_DAY, DAY_OFFSET_MS)})
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
     """Each order once, with category and price present, plus ``cents`` and the local
     ``day_start_ms``."""
-    return (orders.where(F.col("category").isNotNull() & F.col("price").isNotNull())
-            .dropDuplicates(["order_id"])
-            .withColumns({"cents": cents("price"),
-                          "day_start_ms": floor_to(epoch_ms("created_at"), MS_PER_DAY, DAY_OFFSET_MS)}))
+    kept = orders.where(F.col("category").isNotNull() & F.col("price").isNotNull())
+    return with_cents_and_day(kept.dropDuplicates(["order_id"]))
 
 
 def day_category_totals(orders: DataFrame) -> DataFrame:
@@ -211,3 +215,8 @@ SELECT make_timestamp(tick_ms * 1000) AS tick, rnk::INTEGER AS rnk, category, ce
          row_number() OVER (PARTITION BY tick_ms ORDER BY cents DESC, category) AS rnk
   FROM ({SNAPSHOTS_SQL})) WHERE rnk <= 3
 """
+
+DAY_CATEGORY_TOTALS_SQL = f"""
+SELECT day_start_ms, category, sum(cents)::BIGINT AS cents, count(*)::BIGINT AS orders
+FROM ({CLEAN_ORDERS_SQL}) GROUP BY day_start_ms, category
+"""
