@@ -133,3 +133,38 @@ def pair_means_stream(stream: DataFrame, size: int = 2) -> DataFrame:
 
     return keyed_fold(stream, ["k"], ["seq"], step, "k bigint, block int, avg_v double",
                       "n bigint, partial bigint")
+
+
+def state_machine_stream(stream: DataFrame, keys: list[str], order: list[str],
+                         init: Callable[[tuple], tuple], step: Callable[[tuple, object], tuple],
+                         output_schema: str, state_schema: str) -> DataFrame:
+    """Run a caller's per-key state machine over a stream.
+
+    ``step(state, row) -> (state, outputs)`` sees the key's rows one by one in
+    ``order`` (as named tuples) and returns its new state (a tuple matching
+    ``state_schema``) and a list of output tuples (matching ``output_schema``).
+    ``init(key)`` gives a new key's first state. The state is kept in the checkpoint,
+    so it persists across micro-batches and restarts.
+    """
+    names = [part.split()[0] for part in output_schema.split(",")]
+
+    def fold(key, rows, state):
+        current = tuple(state) if state is not None else init(key)
+        out = []
+        for row in rows.itertuples(index=False):
+            current, emitted = step(current, row)
+            out.extend(emitted)
+        return pd.DataFrame.from_records(out, columns=names), tuple(current)
+
+    return keyed_fold(stream, keys, order, fold, output_schema, state_schema)
+
+
+def count_average_step(size: int = 2):
+    """A state machine keeping (count, sum): every ``size``-th value emits the mean of
+    the last ``size`` values and resets; a leftover value stays in state."""
+    def step(state, row):
+        count, total = state[0] + 1, state[1] + int(row.v)
+        if count == size:
+            return (0, 0), [(int(row.k), int(row.seq), total / size)]
+        return (count, total), []
+    return step
