@@ -23,21 +23,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import floor_to
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
+from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, running
 
 ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
 
 
 def stamp(rows: DataFrame, *, time_ms: str, order: str, size_ms: int, delay_ms: int,
           lateness_ms: int = 0, offset_ms: int = 0, initial_max: int | None = None,
-          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+          rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocking: Blocking | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``wm`` and ``status`` to each row.
 
     ``initial_max`` is the largest event time of rows that came before ``rows`` (for
-    example earlier micro-batches of a stream).
+    example earlier micro-batches of a stream). ``blocking`` cuts the arrival order
+    into blocks (see ``operators.running``).
     """
     with_wm = running(rows, [], [order], {"__prev_max": ("max", F.col(time_ms))},
-                      exclusive=True, rows_per_block=rows_per_block)
+                      exclusive=True, rows_per_block=rows_per_block, blocking=blocking)
     start = floor_to(F.col(time_ms), size_ms, offset_ms)
     prev = F.col("__prev_max")
     if initial_max is not None:

@@ -19,26 +19,34 @@ def parse_signal(df: DataFrame, line: str = "line") -> DataFrame:
     A line is good when it has at least three fields (trailing empty fields dropped),
     ``count`` is an int and ``event_ms`` a bigint, both written as an optional sign and
     ASCII digits. ``light_id`` is the first field as written; extra fields are ignored.
+
+    Only the first three fields decide, so the line is cut once at its first three
+    commas (a good line's third field is non-empty, hence it has three fields whatever
+    follows). The full field split runs only to name the reason of a bad line.
     """
-    fields = split_fields(F.col(line))
+    head = F.split(F.col(line), ",", 4)
     parsed = df.withColumns({
-        "__f": fields,
-    }).withColumns({
-        "light_id": field(F.col("__f"), 1),
-        "count": strict_int(field(F.col("__f"), 2), "int"),
-        "event_ms": strict_int(field(F.col("__f"), 3), "bigint"),
-        "__n": F.size("__f"),
+        "light_id": field(head, 1),
+        "count": strict_int(field(head, 2), "int"),
+        "event_ms": strict_int(field(head, 3), "bigint"),
     })
-    reason = (F.when(F.col("__n") < 3, F.lit("fields"))
+    fields = split_fields(F.col(line))
+    reason = (F.when(F.col("count").isNotNull() & F.col("event_ms").isNotNull(), F.lit(None))
+              .when(F.size(fields) < 3, F.lit("fields"))
               .when(F.col("count").isNull(), F.lit("count"))
-              .when(F.col("event_ms").isNull(), F.lit("event_ms")))
-    return parsed.withColumn("reject_reason", reason).drop("__f", "__n")
+              .otherwise(F.lit("event_ms")))
+    return parsed.withColumn("reject_reason", reason)
 
 
 def signal_rows(df: DataFrame, line: str = "line") -> DataFrame:
     """Good signal rows only: input columns except the line, plus light_id, count, event_ms."""
-    parsed = parse_signal(df, line)
-    return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", line)
+    head = F.split(F.col(line), ",", 4)
+    typed = df.withColumns({
+        "light_id": field(head, 1),
+        "count": strict_int(field(head, 2), "int"),
+        "event_ms": strict_int(field(head, 3), "bigint"),
+    })
+    return typed.where(F.col("count").isNotNull() & F.col("event_ms").isNotNull()).drop(line)
 
 
 def signal_rejects(df: DataFrame, line: str = "line") -> DataFrame:

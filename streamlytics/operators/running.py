@@ -43,7 +43,8 @@ class Blocking:
     blocks: int
 
 
-def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocking:
+def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                min_blocks: int = 1) -> Blocking:
     """Choose block width from the range and count of the leading order column.
 
     Runs one small aggregate (a single result row).
@@ -52,7 +53,7 @@ def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER
     if not n or lo is None:
         return Blocking(0, 1, 1)
     lo, hi = int(lo), int(hi)
-    blocks = max(1, -(-n // rows_per_block))
+    blocks = max(1, min_blocks, -(-n // rows_per_block))
     width = max(1, -(-(hi - lo + 1) // blocks))
     return Blocking(lo, width, -(-(hi - lo + 1) // width))
 
@@ -69,13 +70,17 @@ def _combine(kind: str, inner: Column, before: Column) -> Column:
 
 def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
-            blocking: Blocking | None = None) -> DataFrame:
+            blocking: Blocking | None = None, min_blocks: int | None = None) -> DataFrame:
     """Add running aggregate columns.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind one of sum, count,
     min, max. ``order`` lists the ordering columns; the first must be integral and,
     together with the rest, must order each key's rows uniquely. With ``exclusive``
     the frame stops before the current row (aggregates of *earlier* rows).
+
+    Without keys the blocks are also the unit of parallelism, so at least
+    ``min_blocks`` are used (default: the shuffle partition count). ``blocking`` may be
+    planned by the caller, for example from a cheaper scan of the order column.
     """
     keys, order = list(keys), list(order)
     for kind, _ in aggs.values():
@@ -88,7 +93,10 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
     kept = [c for c in df.columns if c not in aggs]
     base = df.withColumns(inputs)
     frame_end = -1 if exclusive else Window.currentRow
-    blocking = blocking or plan_blocks(df, lead, rows_per_block)
+    if blocking is None:
+        if not keys and min_blocks is None:
+            min_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocking = plan_blocks(df, lead, rows_per_block, min_blocks or 1)
 
     if blocking.blocks <= 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)

@@ -14,7 +14,7 @@ from streamlytics.operators import lateness
 from streamlytics.operators.layout import key_partition, rebalance, route, shard_of
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.records import signal_rejects, signal_rows
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK
+from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks
 from streamlytics.operators.windows import sliding_ms, tumbling
 from streamlytics.tables import load
 
@@ -31,28 +31,40 @@ def parsed(spark, base_dir) -> DataFrame:
     return signal_rows(load(spark, base_dir, "signal_lines"))
 
 
+def arrival_blocks(spark, base_dir, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocking:
+    """Blocks of the arrival order, planned from the raw ``seq`` column alone (a pruned
+    scan, no parsing); good rows are a subset, so blocks stay within bounds."""
+    raw = load(spark, base_dir, "signal_lines").select("seq")
+    return plan_blocks(raw, "seq", rows_per_block, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def stamped(rows: DataFrame, lateness_ms: int = LATENESS_MS,
-            rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+            rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocking: Blocking | None = None) -> DataFrame:
     return lateness.stamp(rows, time_ms="event_ms", order="seq", size_ms=WINDOW_MS,
                           delay_ms=DELAY_MS, lateness_ms=lateness_ms,
-                          rows_per_block=rows_per_block)
+                          rows_per_block=rows_per_block, blocking=blocking)
 
 
-def traffic_firings(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def traffic_firings(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                    blocking: Blocking | None = None) -> DataFrame:
     """Firing log per light and 5 s event-time window, with late corrections."""
-    return lateness.firings(stamped(rows, rows_per_block=rows_per_block), ["light_id"], "count", "seq") \
+    st = stamped(rows, rows_per_block=rows_per_block, blocking=blocking)
+    return lateness.firings(st, ["light_id"], "count", "seq") \
         .select("light_id", "window_start_ms", "window_end_ms", "firing", "total")
 
 
-def late_rows(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def late_rows(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+              blocking: Blocking | None = None) -> DataFrame:
     """Rows too late even for the allowed lateness, as parsed."""
-    return lateness.late_side_output(stamped(rows, rows_per_block=rows_per_block)) \
+    st = stamped(rows, rows_per_block=rows_per_block, blocking=blocking)
+    return lateness.late_side_output(st) \
         .select("seq", "light_id", "count", "event_ms")
 
 
-def labelled_output(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+def labelled_output(rows: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                    blocking: Blocking | None = None) -> DataFrame:
     """Main firings and late rows in one table, told apart by ``label``."""
-    st = stamped(rows, rows_per_block=rows_per_block)
+    st = stamped(rows, rows_per_block=rows_per_block, blocking=blocking)
     main = (lateness.firings(st, ["light_id"], "count", "seq")
             .select(F.lit("main").alias("label"), "light_id", "window_start_ms", "window_end_ms",
                     "firing", "total", F.lit(None).cast("bigint").alias("seq"),
@@ -69,9 +81,9 @@ def write_labelled(rows: DataFrame, path: str) -> None:
     labelled_output(rows).write.mode("overwrite").partitionBy("label").parquet(path)
 
 
-def disorder_profile(rows: DataFrame) -> DataFrame:
+def disorder_profile(rows: DataFrame, blocking: Blocking | None = None) -> DataFrame:
     """Per hour of arrival: rows on time, allowed late and too late."""
-    st = stamped(rows)
+    st = stamped(rows, blocking=blocking)
     return (st.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
             .agg(*[F.count(F.when(F.col("status") == s, 1)).alias(s)
                    for s in (lateness.ON_TIME, lateness.ALLOWED_LATE, lateness.TOO_LATE)]))
@@ -129,30 +141,30 @@ def signal_window_sum(spark, base_dir):
 
 def event_window_sum(spark, base_dir):
     """Vehicles per light per 5 s event-time window; late rows dropped (no lateness)."""
-    st = stamped(parsed(spark, base_dir), lateness_ms=0)
+    st = stamped(parsed(spark, base_dir), lateness_ms=0, blocking=arrival_blocks(spark, base_dir))
     return lateness.closed_totals(st, ["light_id"], "count") \
         .select("light_id", "window_start_ms", "window_end_ms", "total")
 
 
 def signal_watermarks(spark, base_dir):
     """Each row's window end, the watermark on its arrival and its status."""
-    return stamped(parsed(spark, base_dir)).select(
+    return stamped(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir)).select(
         "seq", "light_id", "event_ms", "window_end_ms", "wm", "status")
 
 
 def traffic_counts(spark, base_dir):
     """Vehicles per light per 5 s event-time window with corrections for late rows."""
-    return traffic_firings(parsed(spark, base_dir))
+    return traffic_firings(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
 
 
 def traffic_late_rows(spark, base_dir):
     """The traffic job's side output of rows too late for allowed lateness."""
-    return late_rows(parsed(spark, base_dir))
+    return late_rows(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
 
 
 def labelled_traffic_output(spark, base_dir):
     """Main and late traffic outputs in one labelled table."""
-    return labelled_output(parsed(spark, base_dir))
+    return labelled_output(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
 
 
 def sliding_signal_counts(spark, base_dir):
@@ -168,7 +180,7 @@ def daily_top_lights(spark, base_dir):
 
 def signal_disorder_profile(spark, base_dir):
     """Hourly counts of on-time, allowed-late and too-late rows."""
-    return disorder_profile(parsed(spark, base_dir))
+    return disorder_profile(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
 
 
 def key_partitioning(spark, base_dir):
