@@ -202,16 +202,33 @@ def aggregate_udaf(df: DataFrame, keys: list[str], agg: Aggregate) -> DataFrame:
             yield pd.DataFrame.from_records([(*k, *a) for k, a in accs.items()],
                                             columns=[*keys, *acc_names])
 
-    def final(key, parts: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for part in parts[acc_names].itertuples(index=False):
-            acc = agg.merge(acc, tuple(part))
-        return [(*key, *agg.result(acc))]
-
     result_names = [f.name for f in spark.createDataFrame([], agg.result_schema).schema.fields]
+    out_names = [*keys, *result_names]
+    key_count = len(keys)
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Merge each key's partial accumulators; rows arrive sorted by key, and
+        accumulators are plain tuples, so records are merged without per-group frames."""
+        current, acc, out = None, None, []
+        for batch in batches:
+            for record in batch.itertuples(index=False, name=None):
+                key, part = record[:key_count], record[key_count:]
+                if key != current:
+                    if current is not None:
+                        out.append((*current, *agg.result(acc)))
+                    current, acc = key, agg.merge(agg.create(), part)
+                else:
+                    acc = agg.merge(acc, part)
+            if out:
+                yield pd.DataFrame.from_records(out, columns=out_names)
+                out = []
+        if current is not None:
+            yield pd.DataFrame.from_records([(*current, *agg.result(acc))], columns=out_names)
+
     out_schema = f"{key_ddl}, {agg.result_schema}"
     partials = df.mapInPandas(partial, partial_schema)
-    return grouped_map(partials, keys, final, out_schema)
+    return (partials.repartition(*keys).sortWithinPartitions(*keys)
+            .select(*keys, *acc_names).mapInPandas(final, out_schema))
 
 
 def window_udf(df: DataFrame, keys: list[str], time: str, size: str,

@@ -73,15 +73,25 @@ def start_signal_ingest(spark: SparkSession, landing: str, target: str, quaranti
 
 # Running operators with per-key state -------------------------------------------
 
+# Hash buckets of per-key state for the running stream operators (see
+# ``stateful``); a bucket's state holds about keys / STATE_BUCKETS keys.
+STATE_BUCKETS = 256
+
+
 def start_running_word_count(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                             files_per_batch: int | None = None,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             files_per_batch: int | None = None, trigger: dict | None = None,
+                             buckets: int | None = STATE_BUCKETS) -> StreamingQuery:
     """Landed line rows (``line_id, line``) to one row per non-empty token with the
-    word's count so far, continuing across micro-batches and restarts."""
+    word's count so far, continuing across micro-batches and restarts. With
+    ``buckets`` None the state is kept per word, else per hash bucket of words."""
     lines = table_stream(spark, landing, files_per_batch)
     tokens = (lines.select("line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
               .where(F.col("word") != ""))
-    counted = stateful.running_count_stream(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
+    if buckets:
+        counted = stateful.bucketed_running_count(tokens, "word", ["line_id", "pos"],
+                                                  ["line_id", "pos", "word"], buckets)
+    else:
+        counted = stateful.running_count_stream(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
     return _writer(counted, checkpoint, trigger).format("parquet").start(target)
 
 

@@ -168,3 +168,164 @@ def count_average_step(size: int = 2):
             return (0, 0), [(int(row.k), int(row.seq), total / size)]
         return (count, total), []
     return step
+
+
+# Bucketed state -------------------------------------------------------------------
+#
+# With many small keys per micro-batch, one Python call per key dominates. These
+# variants group keys into ``buckets`` hash buckets: one call per bucket, whose state
+# holds the bucket's keys and values as arrays, and the per-key work is vectorised
+# with pandas group operations. A bucket's state grows with (keys / buckets), so
+# raise ``buckets`` with the number of keys.
+
+def _bucket_fold(stream: DataFrame, keys: list[str], order: list[str], buckets: int,
+                 step: Callable[[pd.DataFrame, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]],
+                 output_schema: str, state_fields: list[tuple[str, str]]) -> DataFrame:
+    """``step(rows, previous) -> (output, new_state)``; rows are sorted by keys then
+    order; ``previous`` / ``new_state`` are frames with one row per key (columns: the
+    keys and the ``state_fields``)."""
+    from pyspark.sql import functions as F
+
+    types = dict(stream.dtypes)
+    state_cols = [(k, types[k]) for k in keys] + state_fields
+    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in state_cols)
+    names = [name for name, _ in state_cols]
+    bucketed = stream.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+    def apply(_bucket, chunks, state):
+        rows = _gather(chunks, keys + order)
+        if rows.empty:
+            return
+        if state.exists:
+            previous = pd.DataFrame({n: list(v) for n, v in zip(names, state.get)})
+        else:
+            previous = pd.DataFrame({n: pd.Series(dtype="object") for n in names})
+        out, new_state = step(rows.drop(columns="__bucket"), previous)
+        state.update(tuple(_plain(new_state[n], kind) for n, kind in state_cols))
+        if len(out):
+            yield out
+
+    return bucketed.groupBy("__bucket").applyInPandasWithState(
+        apply, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+_NUMPY_KINDS = {"bigint": "int64", "int": "int32", "double": "float64"}
+
+
+def _plain(column: pd.Series, kind: str) -> list:
+    """A state column as a list of plain Python values."""
+    if kind in _NUMPY_KINDS:
+        return column.astype(_NUMPY_KINDS[kind]).tolist()
+    return [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in column]
+
+
+def _previous(rows: pd.DataFrame, previous: pd.DataFrame, key: str, column: str, default):
+    lookup = dict(zip(previous[key], previous[column])) if len(previous) else {}
+    return rows[key].map(lookup).fillna(default) if lookup else pd.Series(default, index=rows.index)
+
+
+def bucketed_running_count(stream: DataFrame, key: str, order: list[str], out_cols: list[str],
+                           buckets: int, name: str = "count") -> DataFrame:
+    """``running_count_stream`` with bucketed state."""
+    types = dict(stream.dtypes)
+
+    def step(rows, previous):
+        before = _previous(rows, previous, key, "n", 0).astype("int64")
+        rows[name] = before + rows.groupby(key, sort=False).cumcount() + 1
+        totals = rows.groupby(key, sort=False)[name].max()
+        merged = dict(zip(previous[key], previous["n"])) if len(previous) else {}
+        merged.update(totals.to_dict())
+        new_state = pd.DataFrame({key: list(merged), "n": list(merged.values())})
+        return rows[out_cols + [name]], new_state
+
+    output = ", ".join(f"{c} {types[c]}" for c in out_cols) + f", {name} bigint"
+    return _bucket_fold(stream, [key], order, buckets, step, output, [("n", "bigint")])
+
+
+def bucketed_course_totals(stream: DataFrame, buckets: int) -> DataFrame:
+    """``course_totals_stream`` with bucketed state."""
+    def step(rows, previous):
+        g = rows.groupby("student_id", sort=False)
+        n = _previous(rows, previous, "student_id", "n", 0).astype("int64") + g.cumcount() + 1
+        total = _previous(rows, previous, "student_id", "total", 0).astype("int64") \
+            + g["score"].cumsum().astype("int64")
+        first = n == 1
+        out = pd.DataFrame({"seq": rows["seq"].astype("int64"),
+                            "student_id": rows["student_id"].astype("int64"),
+                            "course": rows["course"].where(first, "Sum"),
+                            "score": total.where(~first, rows["score"].astype("int64"))})
+        last = pd.DataFrame({"student_id": rows["student_id"], "n": n, "total": total}) \
+            .groupby("student_id", sort=False).last()
+        merged = previous.set_index("student_id")[["n", "total"]] if len(previous) else last.iloc[0:0]
+        merged = pd.concat([merged[~merged.index.isin(last.index)], last])
+        return out, merged.reset_index()
+
+    return _bucket_fold(stream, ["student_id"], ["seq"], buckets, step,
+                        "seq bigint, student_id bigint, course string, score bigint",
+                        [("n", "bigint"), ("total", "bigint")])
+
+
+def bucketed_best_record(stream: DataFrame, buckets: int) -> DataFrame:
+    """``best_record_stream`` with bucketed state: the state's best record of each key
+    leads the key's rows, then a grouped running maximum picks the earliest record
+    holding each new maximum."""
+    def step(rows, previous):
+        batch = rows[["student_id", "seq", "course", "score"]].assign(__carried=False)
+        if len(previous):
+            carried = previous.rename(columns={"best_seq": "seq", "best_course": "course",
+                                               "best_score": "score"})
+            carried = carried[carried["student_id"].isin(batch["student_id"])].assign(__carried=True)
+            batch = pd.concat([carried, batch], ignore_index=True)
+            batch = batch.sort_values(["student_id", "__carried", "seq"], ascending=[True, False, True],
+                                      kind="mergesort", ignore_index=True)
+        score = batch["score"].astype("int64")
+        g = score.groupby(batch["student_id"], sort=False)
+        earlier = g.cummax().groupby(batch["student_id"], sort=False).shift()
+        fresh = earlier.isna() | (score > earlier)
+        pick = pd.Series(np.where(fresh, np.arange(len(batch)), np.nan)) \
+            .groupby(batch["student_id"].to_numpy(), sort=False).ffill().astype("int64").to_numpy()
+        best = pd.DataFrame({"student_id": batch["student_id"].astype("int64"),
+                             "seq": batch["seq"].astype("int64"),
+                             "best_seq": batch["seq"].to_numpy()[pick].astype("int64"),
+                             "best_course": batch["course"].to_numpy()[pick],
+                             "best_score": score.to_numpy()[pick].astype("int32"),
+                             "__carried": batch["__carried"]})
+        out = best[~best["__carried"]].drop(columns="__carried")
+        last = best.groupby("student_id", sort=False)[["best_seq", "best_course", "best_score"]].last()
+        kept = previous.set_index("student_id") if len(previous) else last.iloc[0:0]
+        merged = pd.concat([kept[~kept.index.isin(last.index)], last]).reset_index()
+        return out[["seq", "student_id", "best_seq", "best_course", "best_score"]], merged
+
+    return _bucket_fold(stream, ["student_id"], ["seq"], buckets, step,
+                        "seq bigint, student_id bigint, best_seq bigint, best_course string, best_score int",
+                        [("best_seq", "bigint"), ("best_course", "string"), ("best_score", "int")])
+
+
+def bucketed_pair_means(stream: DataFrame, buckets: int, size: int = 2) -> DataFrame:
+    """``pair_means_stream`` with bucketed state (count and partial sum per key)."""
+    def step(rows, previous):
+        g = rows.groupby("k", sort=False)
+        n0 = _previous(rows, previous, "k", "n", 0).astype("int64")
+        s0 = _previous(rows, previous, "k", "partial", 0).astype("int64")
+        position = n0 + g.cumcount() + 1
+        block = (position - 1) // size + 1
+        # the carried partial sum belongs to the key's first block of this batch
+        first_of_key = g.cumcount() == 0
+        value = rows["v"].astype("int64") + s0.where(first_of_key & (n0 % size != 0), 0)
+        frame = pd.DataFrame({"k": rows["k"].astype("int64"), "block": block, "value": value,
+                              "total": n0 + g["v"].transform("size")})
+        sums = frame.groupby(["k", "block"], sort=False).agg(s=("value", "sum"), total=("total", "first"))
+        sums = sums.reset_index()
+        full = sums[sums["block"] * size <= sums["total"]]
+        out = pd.DataFrame({"k": full["k"].astype("int64"), "block": full["block"].astype("int32"),
+                            "avg_v": full["s"].astype("float64") / size})
+        tail = sums.groupby("k", sort=False).last()
+        last = pd.DataFrame({"n": tail["total"].astype("int64"),
+                             "partial": np.where(tail["total"] % size != 0, tail["s"], 0).astype("int64")},
+                            index=tail.index)
+        kept = previous.set_index("k") if len(previous) else last.iloc[0:0]
+        merged = pd.concat([kept[~kept.index.isin(last.index)], last]).reset_index()
+        return out, merged
+
+    return _bucket_fold(stream, ["k"], ["seq"], buckets, step, "k bigint, block int, avg_v double",
+                        [("n", "bigint"), ("partial", "bigint")])
