@@ -102,6 +102,11 @@ def topic_line_decode(spark, base_dir):
     return decode_lines(_records(spark, base_dir), LINES_TOPIC)
 
 
+def topic_undecodable_values(spark, base_dir):
+    """Quarantine of the lines topic: positions whose value is not valid UTF-8."""
+    return undecodable(_records(spark, base_dir), LINES_TOPIC).select(*RECORD_COLUMNS)
+
+
 def topic_word_count(spark, base_dir):
     """Word count over the lines topic, once per position."""
     return topic_token_counts(_records(spark, base_dir), LINES_TOPIC)
@@ -146,3 +151,8 @@ SELECT topic, partition, count(DISTINCT "offset")::BIGINT AS records, count(*)::
        count(DISTINCT "offset") FILTER (WHERE value IS NOT NULL AND TRY(decode(value)) IS NULL)::BIGINT AS bad_utf8
 FROM topic_messages GROUP BY topic, partition
 """
+
+UNDECODABLE_SQL = f"""
+SELECT * FROM ({DEDUP_RECORDS_SQL})
+WHERE topic = 'feed.lines' AND value IS NOT NULL AND TRY(decode(value)) IS NULL
+"""

@@ -102,6 +102,16 @@ def hot_keys(rows: DataFrame) -> DataFrame:
                             F.row_number().over(ranked).alias("rnk"))
 
 
+def lateness_per_light(rows: DataFrame, blocking: Blocking | None = None) -> DataFrame:
+    """Per light: good rows, rows allowed late, rows too late and the late share."""
+    st = stamped(rows, blocking=blocking)
+    counts = st.groupBy("light_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("status") == lateness.ALLOWED_LATE, 1)).alias("allowed_late"),
+        F.count(F.when(F.col("status") == lateness.TOO_LATE, 1)).alias("too_late"))
+    return counts.withColumn("late_share", (F.col("allowed_late") + F.col("too_late")) / F.col("rows"))
+
+
 def busiest_per_day(rows: DataFrame, k: int = 5) -> DataFrame:
     """The k lights with the largest vehicle totals per UTC day of event time."""
     daily = (rows.withColumn("day", F.to_date(F.timestamp_millis("event_ms")))
@@ -118,10 +128,16 @@ def signal_line_parse(spark, base_dir):
 
 
 def signal_line_quarantine(spark, base_dir):
-    """Malformed signal lines with the reason."""
+    """Malformed signal lines, unchanged, with the reason: too few fields, or a count
+    or event time that is not an integer."""
     return signal_rejects(load(spark, base_dir, "signal_lines"))
 
 
+def late_rows_per_light(spark, base_dir):
+    """Per light, how many of its rows arrived allowed late or too late."""
+    return lateness_per_light(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
+
+
 def write_parsed_signals(spark, base_dir, typed_path: str, quarantine_path: str) -> None:
     """Write the typed table and the quarantine table."""
     signal_line_parse(spark, base_dir).write.mode("overwrite").parquet(typed_path)
@@ -308,3 +324,24 @@ FROM ({SIGNAL_ROWS_SQL}) GROUP BY light_id
 """
 
 SIGNAL_LAYOUT_ROWS_SQL = f"SELECT seq, light_id, count, event_ms FROM ({SIGNAL_ROWS_SQL})"
+
+QUARANTINE_SQL = """
+SELECT seq, received_at, line,
+       CASE WHEN len(f) < 3 THEN 'fields'
+            WHEN NOT coalesce(regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL, false)
+            THEN 'count' ELSE 'event_ms' END AS reject_reason
+FROM (SELECT seq, received_at, line,
+             CASE WHEN line = '' THEN ['']
+                  WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+      FROM signal_lines)
+WHERE seq NOT IN (SELECT seq FROM (""" + SIGNAL_ROWS_SQL + """))
+"""
+
+LATENESS_PER_LIGHT_SQL = f"""
+SELECT light_id, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE status = 'allowed_late')::BIGINT AS allowed_late,
+       count(*) FILTER (WHERE status = 'too_late')::BIGINT AS too_late,
+       count(*) FILTER (WHERE status <> 'on_time') / count(*) AS late_share
+FROM ({STAMPED_SQL}) GROUP BY light_id
+"""

@@ -20,6 +20,9 @@ CASES = [
     (words.repeated_text_lines, words.REPEATED_LINES_SQL),
     (words.compacted_text_lines, words.ALL_TEXT_LINES_SQL),
     (traffic.signal_line_parse, traffic.SIGNAL_PARSE_SQL),
+    (traffic.signal_line_quarantine, traffic.QUARANTINE_SQL),
+    (traffic.late_rows_per_light, traffic.LATENESS_PER_LIGHT_SQL),
+    (topics.topic_undecodable_values, topics.UNDECODABLE_SQL),
     (traffic.hot_key_report, traffic.HOT_KEYS_SQL),
     (traffic.signal_window_sum, traffic.ARRIVAL_WINDOW_TOTALS_SQL),
     (traffic.event_window_sum, traffic.CLOSED_WINDOW_TOTALS_SQL),
