@@ -38,6 +38,16 @@ def ms_to_ts(ms) -> Column:
     return F.timestamp_millis(_col(ms))
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), 86_400_000_000).cast("int"))
+
+
+def utc_date_of_ms(ms) -> Column:
+    """The UTC calendar date of an epoch-millisecond value."""
+    return F.date_from_unix_date(floor_div(_col(ms), MS_PER_DAY).cast("int"))
+
+
 def cents(price) -> Column:
     """A price with at most two decimals as exact integer cents."""
     return F.round(_col(price) * 100).cast("long")

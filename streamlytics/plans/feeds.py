@@ -79,7 +79,7 @@ def write_feed_rejects(spark, base_dir, quarantine_path: str) -> None:
     feed_line_rejects(spark, base_dir).write.mode("overwrite").parquet(quarantine_path)
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 # Feed lines split into fields (trailing empty fields dropped) with the typed value.
 FEED_FIELDS_SQL = """

@@ -149,7 +149,7 @@ def route_partition_profile(spark, base_dir):
     return partition_profile(routed_scores(_scores(spark, base_dir)))
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 KEY_TOTALS_SQL = "SELECT k, sum(v)::BIGINT AS total, count(*)::BIGINT AS rows FROM key_values GROUP BY k"
 

@@ -153,7 +153,7 @@ def sales_dashboard(spark, base_dir):
     return dashboard(_orders(spark, base_dir))
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 # Each order once, with integer cents and the local (UTC+8) day start in epoch ms.
 CLEAN_ORDERS_SQL = """

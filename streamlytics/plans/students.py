@@ -25,7 +25,7 @@ def replicated_students(spark, base_dir, copies: int = 3):
     return replicate(load(spark, base_dir, "students").select("id", "name", "age"), copies)
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 AGE_PROFILE_SQL = "SELECT age, count(*)::BIGINT AS students, count(name)::BIGINT AS named FROM students GROUP BY age"
 

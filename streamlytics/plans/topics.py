@@ -122,7 +122,7 @@ def topic_partition_summary(spark, base_dir):
     return partition_health(_records(spark, base_dir))
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 DEDUP_RECORDS_SQL = """
 SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset", timestamp, timestampType

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlytics.functions.timecols import utc_date_of_ms
 from streamlytics.operators import lateness
 from streamlytics.operators.layout import key_partition, rebalance, route, shard_of
 from streamlytics.operators.ranking import top_k
@@ -114,7 +115,7 @@ def lateness_per_light(rows: DataFrame, blocking: Blocking | None = None) -> Dat
 
 def busiest_per_day(rows: DataFrame, k: int = 5) -> DataFrame:
     """The k lights with the largest vehicle totals per UTC day of event time."""
-    daily = (rows.withColumn("day", F.to_date(F.timestamp_millis("event_ms")))
+    daily = (rows.withColumn("day", utc_date_of_ms("event_ms"))
              .groupBy("day", "light_id").agg(F.sum("count").alias("total")))
     return top_k(daily, ["day"], [F.desc("total"), F.asc("light_id")], k) \
         .select("day", "rnk", "light_id", "total")
@@ -219,7 +220,7 @@ def random_signal_shards(spark, base_dir, shards: int = 32, seed: int = SHARD_SE
 
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 # Good signal rows: at least 3 fields after dropping trailing empty ones, integer
 # count and event time written as sign and ASCII digits.

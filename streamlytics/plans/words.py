@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlytics.functions.text import space_tokens, word_list
+from streamlytics.functions.timecols import utc_date
 from streamlytics.operators.layout import compact
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
@@ -85,7 +86,7 @@ def source_stats(lines: DataFrame) -> DataFrame:
 
 def daily_vocabulary(lines: DataFrame) -> DataFrame:
     """Per UTC day of arrival: word occurrences and distinct words."""
-    dated = lines.withColumn("day", F.to_date("arrived_at"))
+    dated = lines.withColumn("day", utc_date("arrived_at"))
     days = dated.select("day").distinct()
     stats = _word_stats(dated, "day")
     return (days.join(stats, "day", "left")
@@ -169,7 +170,7 @@ def write_compacted(spark, base_dir, path: str, partitions: int = 4) -> None:
     compacted_text_lines(spark, base_dir, partitions).write.mode("overwrite").parquet(path)
 
 
-# DuckDB reference SQL over the same tables, used by the tests ----------------------
+# DuckDB SQL of the expected results over the same tables, used by the tests
 
 # Space tokens per line with JVM split semantics.
 LINE_TOKENS_SQL = """

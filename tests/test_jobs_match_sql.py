@@ -1,4 +1,4 @@
-"""Every batch job equals its DuckDB reference SQL on the sf0.01 tables."""
+"""Every batch job equals the DuckDB SQL of its expected result on the sf0.01 tables."""
 
 from __future__ import annotations
 

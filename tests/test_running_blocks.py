@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows
 
 
 def _sequential(rows):
-    """Reference model: walk rows in seq order keeping per-key state."""
+    """Sequential model: walk rows in seq order keeping per-key state."""
     state, out = {}, {}
     for seq, k, v in rows:
         s, c, mx, mn = state.get(k, (None, 0, None, None))
