@@ -82,19 +82,20 @@ def read_newest_version(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
 
 
-def write_in_groups(df: DataFrame, target: str, batch_id: int, size: int, order) -> int:
+def write_in_groups(df: DataFrame, target: str, batch_id: int, size: int, order,
+                    tasks: int | None = None) -> None:
     """Deliver one micro-batch to ``target`` in groups of at most ``size`` rows.
 
-    Rows are numbered in ``order`` and group g holds rows ``g*size .. g*size+size-1``;
-    each group is one file of the batch's folder, so only the last group may be
-    short. Re-running the batch rewrites the same folder. Returns the group count.
+    Rows are numbered in ``order`` and group g holds rows ``g*size .. g*size+size-1``.
+    Whole groups are spread over at most ``tasks`` tasks (default: the shuffle
+    partition count) and sorted by group, and the writer starts a new file every
+    ``size`` rows, so every file is exactly one group and only the micro-batch's last
+    group may be short. Re-running the batch rewrites the same folder.
     """
-    n = df.count()
-    if n == 0:
-        return 0
-    groups = -(-n // size)
+    spark = df.sparkSession
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = row_index(df, order, name="__i")
-    grouped = numbered.withColumn("__g", F.floor(F.col("__i") / size).cast("int"))
-    (grouped.repartitionById(groups, F.col("__g")).drop("__i", "__g")
-     .write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}"))
-    return groups
+    grouped = numbered.withColumn("__g", F.floor(F.col("__i") / size).cast("long"))
+    (grouped.repartition(tasks, "__g").sortWithinPartitions("__g", "__i").drop("__i", "__g")
+     .write.mode("overwrite").option("maxRecordsPerFile", size)
+     .parquet(f"{target}/{BATCH}={batch_id}"))

@@ -158,11 +158,15 @@ def test_upserted_key_totals_equal_batch(spark, tmp_path):
 def test_groups_of_at_most_100_rows_and_retry(spark, tmp_path):
     df = spark.range(250).select(F.col("id").alias("order_id"), F.lit("x").alias("category"))
     store = str(tmp_path / "store")
-    assert sinks.write_in_groups(df, store, 0, 100, ["order_id"]) == 3
-    assert sinks.write_in_groups(df, store, 0, 100, ["order_id"]) == 3  # the same batch again
+    sinks.write_in_groups(df, store, 0, 100, ["order_id"], tasks=2)
+    sinks.write_in_groups(df, store, 0, 100, ["order_id"], tasks=2)  # the same batch again
     files = sorted(p for p in os.listdir(os.path.join(store, "batch_id=0")) if p.endswith(".parquet"))
-    sizes = sorted(pq.read_table(os.path.join(store, "batch_id=0", p)).num_rows for p in files)
-    assert sizes == [50, 100, 100]
+    tables = [pq.read_table(os.path.join(store, "batch_id=0", p)) for p in files]
+    assert sorted(t.num_rows for t in tables) == [50, 100, 100]
+    # each file holds one run of consecutive ids: one group
+    for t in tables:
+        ids = sorted(t.column("order_id").to_pylist())
+        assert ids == list(range(ids[0], ids[0] + len(ids))) and ids[0] % 100 == 0
     assert sinks.read_log(spark, store).count() == 250
 
 
