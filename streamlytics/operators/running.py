@@ -50,6 +50,12 @@ def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER
     Runs one small aggregate (a single result row).
     """
     lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()
+    return plan_blocks_from(lo, hi, n, min_blocks, rows_per_block)
+
+
+def plan_blocks_from(lo, hi, n, min_blocks: int = 1,
+                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocking:
+    """Blocking from known smallest and largest order values and row count."""
     if not n or lo is None:
         return Blocking(0, 1, 1)
     lo, hi = int(lo), int(hi)

@@ -7,7 +7,8 @@ micro-batch is classified with the batch classifier (``operators.lateness.stamp`
 seeded with the largest event time of all earlier batches, and the per-window state
 lives in versioned tables below ``state_root``:
 
-* ``meta``     the largest event time seen so far (one row);
+* ``meta``     the largest event time seen so far (a small JSON document per
+               version, written atomically without a Spark job);
 * ``windows``  open windows: on-time total, firings so far, allowed-late total.
 
 Batch n reads version n-1 and writes version n, so a retried batch recomputes the same
@@ -25,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.operators import lateness
 from streamlytics.operators.records import signal_rows
+from streamlytics.operators.running import plan_blocks_from
 from streamlytics.streaming import sinks
 from streamlytics.streaming.jobs import _writer, table_stream
 
 WIN = ["light_id", "window_start_ms", "window_end_ms"]
-META_SCHEMA = "max_event_ms bigint"
 WINDOWS_SCHEMA = ("light_id string, window_start_ms bigint, window_end_ms bigint, "
                   "on_total bigint, firings int, late_total bigint")
 
@@ -43,14 +44,18 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
     """Classify one micro-batch of raw signal lines and update state and outputs."""
     spark = batch.sparkSession
     meta_root, windows_root = f"{state_root}/meta", f"{state_root}/windows"
-    prev_meta = sinks.read_version_before(spark, meta_root, batch_id, META_SCHEMA).first()
-    prev_max = prev_meta.max_event_ms if prev_meta else None
+    prev_meta = sinks.newest_json_before(spark, meta_root, batch_id)
+    prev_max = prev_meta["max_event_ms"] if prev_meta else None
 
     good = signal_rows(batch).persist()
     try:
+        # one pass gives the arrival-order blocks and the batch's largest event time
+        lo, hi, n, batch_max = good.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1)),
+                                        F.max("event_ms")).first()
+        blocking = plan_blocks_from(lo, hi, n, int(spark.conf.get("spark.sql.shuffle.partitions")))
         stamped = lateness.stamp(good, time_ms="event_ms", order="seq", size_ms=size_ms,
                                  delay_ms=delay_ms, lateness_ms=lateness_ms,
-                                 initial_max=prev_max).persist()
+                                 initial_max=prev_max, blocking=blocking).persist()
         state = sinks.read_version_before(spark, windows_root, batch_id, WINDOWS_SCHEMA)
 
         on_batch = (stamped.where(F.col("status") == lateness.ON_TIME)
@@ -86,7 +91,6 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
         sinks.write_batch(stamped.where(F.col("status") == lateness.TOO_LATE)
                           .select("seq", "light_id", "count", "event_ms"), late_table, batch_id)
 
-        batch_max = good.agg(F.max("event_ms")).first()[0]
         new_max = max(v for v in (prev_max, batch_max) if v is not None) \
             if (prev_max is not None or batch_max is not None) else None
         keep = merged
@@ -95,8 +99,7 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
             keep = merged.where(F.lit(wm) < F.col("window_end_ms") - 1 + F.lit(lateness_ms))
         sinks.write_version(keep.select(*[c.split()[0] for c in WINDOWS_SCHEMA.split(", ")]),
                             windows_root, batch_id)
-        sinks.write_version(spark.createDataFrame([(new_max,)], META_SCHEMA).coalesce(1),
-                            meta_root, batch_id)
+        sinks.write_small_json(spark, f"{meta_root}/v={batch_id}.json", {"max_event_ms": new_max})
         merged.unpersist()
         stamped.unpersist()
     finally:

@@ -82,6 +82,50 @@ def read_newest_version(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
 
 
+def write_small_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Write a small JSON document (a scalar of job state) through the cluster's file
+    system. A retried batch overwrites its own version; later batches read only
+    versions of batches that completed, so a torn write is never read."""
+    import json
+
+    p, fs = _jvm_fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(value).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_json(spark: SparkSession, path: str) -> dict | None:
+    import json
+
+    p, fs = _jvm_fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
+
+
+def newest_json_before(spark: SparkSession, root: str, batch_id: int) -> dict | None:
+    """The newest ``v=<n>.json`` below ``root`` with n < batch_id."""
+    p, fs = _jvm_fs(spark, root)
+    if not fs.exists(p):
+        return None
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name.endswith(".json"):
+            n = int(name[2:-5])
+            if n < batch_id:
+                found.append(n)
+    return read_small_json(spark, f"{root}/v={max(found)}.json") if found else None
+
+
 def write_in_groups(df: DataFrame, target: str, batch_id: int, size: int, order,
                     tasks: int | None = None) -> None:
     """Deliver one micro-batch to ``target`` in groups of at most ``size`` rows.
