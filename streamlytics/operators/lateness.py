@@ -28,6 +28,19 @@ from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, run
 ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
 
 
+def assign_watermark(rows: DataFrame, *, time_ms: str, order: str, delay_ms: int,
+                     initial_max: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     blocking: Blocking | None = None, name: str = "wm") -> DataFrame:
+    """Add the watermark each row sees on arrival: the largest ``time_ms`` of earlier
+    rows (over all keys) less ``delay_ms`` less 1; null for the first row."""
+    with_wm = running(rows, [], [order], {"__prev_max": ("max", F.col(time_ms))},
+                      exclusive=True, rows_per_block=rows_per_block, blocking=blocking)
+    prev = F.col("__prev_max")
+    if initial_max is not None:
+        prev = F.greatest(prev, F.lit(initial_max).cast("bigint"))
+    return with_wm.withColumn(name, prev - F.lit(delay_ms + 1)).drop("__prev_max")
+
+
 def stamp(rows: DataFrame, *, time_ms: str, order: str, size_ms: int, delay_ms: int,
           lateness_ms: int = 0, offset_ms: int = 0, initial_max: int | None = None,
           rows_per_block: int = DEFAULT_ROWS_PER_BLOCK, blocking: Blocking | None = None) -> DataFrame:
@@ -37,22 +50,17 @@ def stamp(rows: DataFrame, *, time_ms: str, order: str, size_ms: int, delay_ms:
     example earlier micro-batches of a stream). ``blocking`` cuts the arrival order
     into blocks (see ``operators.running``).
     """
-    with_wm = running(rows, [], [order], {"__prev_max": ("max", F.col(time_ms))},
-                      exclusive=True, rows_per_block=rows_per_block, blocking=blocking)
+    with_wm = assign_watermark(rows, time_ms=time_ms, order=order, delay_ms=delay_ms,
+                               initial_max=initial_max, rows_per_block=rows_per_block,
+                               blocking=blocking)
     start = floor_to(F.col(time_ms), size_ms, offset_ms)
-    prev = F.col("__prev_max")
-    if initial_max is not None:
-        prev = F.greatest(prev, F.lit(initial_max).cast("bigint"))
-    wm = prev - F.lit(delay_ms + 1)
     last = F.col("window_end_ms") - 1
     status = (F.when(F.col("wm").isNull() | (F.col("wm") < last), F.lit(ON_TIME))
               .when(F.col("wm") < last + F.lit(lateness_ms), F.lit(ALLOWED_LATE))
               .otherwise(F.lit(TOO_LATE)))
     return (with_wm
-            .withColumns({"window_start_ms": start, "window_end_ms": start + F.lit(size_ms),
-                          "wm": wm})
-            .withColumn("status", status)
-            .drop("__prev_max"))
+            .withColumns({"window_start_ms": start, "window_end_ms": start + F.lit(size_ms)})
+            .withColumn("status", status))
 
 
 def firings(stamped: DataFrame, keys, value: str, order: str) -> DataFrame:

@@ -49,6 +49,12 @@ def shard_of(column, shards: int, seed: int) -> Column:
     return F.floor(h * F.lit(shards) / F.lit(_HASH_MODULUS).cast("decimal(19,0)")).cast("int")
 
 
+def random_shards(df: DataFrame, shards: int, id_col: str, seed: int, name: str = "shard") -> DataFrame:
+    """Each row in one of ``shards`` pseudo-random shards, from its id and a seed only,
+    and placed in that shard's partition."""
+    return route(df.withColumn(name, shard_of(id_col, shards, seed)), shards, name)
+
+
 def route(df: DataFrame, partitions: int, partition_col: str) -> DataFrame:
     """Place each row in the partition numbered by ``partition_col``."""
     return df.repartitionById(partitions, F.col(partition_col))

@@ -22,9 +22,3 @@ def top_k(df: DataFrame, groups, order, k: int, rank: str = "rnk") -> DataFrame:
 def with_group_total(df: DataFrame, groups, value: str, name: str = "total") -> DataFrame:
     """Add the group's total of ``value`` to each row."""
     return df.withColumn(name, F.sum(value).over(Window.partitionBy(*groups)))
-
-
-def dense_rank_all(df: DataFrame, order, rank: str = "rnk") -> DataFrame:
-    """Rank every row 1, 2, 3, ... in ``order``. Meant for already aggregated, small
-    inputs (one row per key); the window has no partition."""
-    return df.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

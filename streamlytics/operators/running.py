@@ -139,3 +139,70 @@ def row_index(df: DataFrame, order, *, rows_per_block: int = DEFAULT_ROWS_PER_BL
     moving all rows through one task."""
     out = running(df, [], order, {name: ("count", F.lit(1))}, rows_per_block=rows_per_block)
     return out.withColumn(name, F.col(name) - 1)
+
+
+# Named running operators ------------------------------------------------------------
+#
+# Each emits one row per input row; ``order`` must order each key's rows uniquely.
+
+def running_sum(df: DataFrame, keys, value: str, order, name: str | None = None, **kw) -> DataFrame:
+    """The key's sum of ``value`` so far (nulls skipped; null while none seen)."""
+    return running(df, keys, order, {name or f"running_{value}": ("sum", F.col(value))}, **kw)
+
+
+def running_max(df: DataFrame, keys, value: str, order, name: str | None = None, **kw) -> DataFrame:
+    """The key's largest ``value`` so far."""
+    return running(df, keys, order, {name or f"max_{value}": ("max", F.col(value))}, **kw)
+
+
+def running_min(df: DataFrame, keys, value: str, order, name: str | None = None, **kw) -> DataFrame:
+    """The key's smallest ``value`` so far."""
+    return running(df, keys, order, {name or f"min_{value}": ("min", F.col(value))}, **kw)
+
+
+def _record_so_far(df, keys, value, order, cols, prefix, largest, **kw):
+    lead = list(order)[0]
+    tie = (-F.col(lead)) if largest else F.col(lead)
+    rec = F.struct(F.col(value).alias("__v"), tie.alias("__t"), *[F.col(c).alias(c) for c in cols])
+    out = running(df.where(F.col(value).isNotNull()), keys, order,
+                  {"__rec": ("max" if largest else "min", rec)}, **kw)
+    return out.select(*df.columns, *[F.col(f"__rec.{c}").alias(f"{prefix}_{c}") for c in cols])
+
+
+def running_max_by(df: DataFrame, keys, value: str, order, cols, prefix: str = "best", **kw) -> DataFrame:
+    """After every row (null ``value`` rows left out), the whole record (``cols``) with
+    the largest ``value`` so far; the earliest record wins ties."""
+    return _record_so_far(df, keys, value, order, cols, prefix, True, **kw)
+
+
+def running_min_by(df: DataFrame, keys, value: str, order, cols, prefix: str = "worst", **kw) -> DataFrame:
+    """After every row, the whole record with the smallest ``value`` so far; the
+    earliest record wins ties."""
+    return _record_so_far(df, keys, value, order, cols, prefix, False, **kw)
+
+
+def running_reduce(df: DataFrame, keys, order, sums, label: str | None = None,
+                   label_value: str = "Sum", **kw) -> DataFrame:
+    """A running fold that adds ``sums`` columns: a key's first row passes unchanged;
+    every later row carries the totals so far and, if given, ``label`` set to
+    ``label_value``."""
+    aggs = {f"__s_{c}": ("sum", F.col(c)) for c in sums}
+    aggs["__n"] = ("count", F.lit(1))
+    out = running(df, keys, order, aggs, **kw)
+    first = F.col("__n") == 1
+    replaced = {c: F.when(first, F.col(c).cast("bigint")).otherwise(F.col(f"__s_{c}")) for c in sums}
+    if label:
+        replaced[label] = F.when(first, F.col(label)).otherwise(F.lit(label_value))
+    return out.withColumns(replaced).select(*df.columns)
+
+
+def count_window_avg(df: DataFrame, keys, value: str, order, size: int = 2,
+                     name: str = "avg", **kw) -> DataFrame:
+    """Per key, the mean of every ``size`` consecutive non-null values, numbered by
+    ``block``; an incomplete last block gives nothing."""
+    kept = df.where(F.col(value).isNotNull())
+    numbered = running(kept, keys, order, {"__n": ("count", F.lit(1))}, **kw)
+    block = (F.floor((F.col("__n") - 1) / size) + 1).cast("int")
+    return (numbered.withColumn("block", block).groupBy(*keys, "block")
+            .agg(F.count(F.lit(1)).alias("__size"), F.avg(value).alias(name))
+            .where(F.col("__size") == size).drop("__size"))

@@ -11,21 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.functions.timecols import epoch_ms, floor_to
+from streamlytics.functions.timecols import floor_to
 from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
 
 
-def tumbling(df: DataFrame, keys, time: str, size: str, aggs, offset: str | None = None) -> DataFrame:
-    """Aggregate per key and tumbling window of a timestamp column.
+def window_agg(df: DataFrame, keys, time: str, size: str, aggs, slide: str | None = None,
+               offset: str | None = None) -> DataFrame:
+    """Aggregate per key and time window of a timestamp column.
 
-    ``aggs`` maps output names to aggregate columns. Output: keys, ``window_start``,
-    ``window_end``, then the aggregates.
+    Tumbling when ``slide`` is None, sliding otherwise; ``offset`` shifts the window
+    starts (``"-8 hours"`` gives days starting at midnight UTC+8). Windows are aligned
+    to the epoch and half-open. ``aggs`` maps output names to aggregate columns.
+    Output: keys, ``window_start``, ``window_end``, then the aggregates. Works on
+    streams too (add ``withWatermark`` to bound the state).
     """
-    w = F.window(time, size, size, offset) if offset else F.window(time, size)
+    if slide or offset:
+        w = F.window(time, size, slide or size, offset)
+    else:
+        w = F.window(time, size)
     return (df.groupBy(*keys, w.alias("__w")).agg(*[c.alias(n) for n, c in aggs.items()])
             .select(*keys, F.col("__w.start").alias("window_start"),
-                    F.col("__w.end").alias("window_end"),
-                    *aggs))
+                    F.col("__w.end").alias("window_end"), *aggs))
+
+
+def tumbling(df: DataFrame, keys, time: str, size: str, aggs, offset: str | None = None) -> DataFrame:
+    """Aggregate per key and tumbling window of a timestamp column (see ``window_agg``)."""
+    return window_agg(df, keys, time, size, aggs, offset=offset)
+
+
+def session_window_agg(df: DataFrame, keys, time: str, gap: str, aggs) -> DataFrame:
+    """Spark's native session windows (rows up to ``gap`` apart share a session), for
+    streams with a watermark; in batch ``sessions`` splits hot keys into blocks."""
+    w = F.session_window(time, gap)
+    return (df.groupBy(*keys, w.alias("__s")).agg(*[c.alias(n) for n, c in aggs.items()])
+            .select(*keys, F.col("__s.start").alias("session_start"),
+                    F.col("__s.end").alias("session_end"), *aggs))
 
 
 def tumbling_ms(df: DataFrame, keys, time_ms: str, size_ms: int, aggs, offset_ms: int = 0) -> DataFrame:
@@ -80,8 +100,6 @@ def sessions(df: DataFrame, keys, time: str, gap_seconds: int, order: str,
 
 
 def with_window_ms(df: DataFrame, time_ms: str, size_ms: int, offset_ms: int = 0) -> DataFrame:
+    """Add the bounds of the tumbling window holding each row's epoch-ms time."""
     start = floor_to(F.col(time_ms), size_ms, offset_ms)
     return df.withColumns({"window_start_ms": start, "window_end_ms": start + F.lit(size_ms)})
-
-
-__all__ = ["tumbling", "tumbling_ms", "sliding_ms", "sessions", "with_window_ms", "epoch_ms"]

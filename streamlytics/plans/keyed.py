@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlytics.operators.layout import partition_profile, route
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
+from streamlytics.operators.running import (DEFAULT_ROWS_PER_BLOCK, count_window_avg, running, running_max_by,
+                                            running_min_by, running_reduce)
 from streamlytics.tables import load
 
 
@@ -29,43 +30,26 @@ def count_window_means(pairs: DataFrame, size: int = 2,
                        rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Per key, the mean of each consecutive block of ``size`` non-null values in
     arrival order; a final incomplete block gives nothing."""
-    kept = pairs.where(F.col("v").isNotNull()).select("seq", "k", "v")
-    numbered = running(kept, ["k"], ["seq"], {"__n": ("count", F.lit(1))},
-                       rows_per_block=rows_per_block)
-    block = (F.floor((F.col("__n") - 1) / size) + 1).cast("int")
-    return (numbered.withColumn("block", block)
-            .groupBy("k", "block")
-            .agg(F.count(F.lit(1)).alias("__size"), F.avg("v").alias("avg_v"))
-            .where(F.col("__size") == size)
-            .select("k", "block", "avg_v"))
+    return count_window_avg(pairs.select("seq", "k", "v"), ["k"], "v", ["seq"], size, "avg_v",
+                            rows_per_block=rows_per_block).select("k", "block", "avg_v")
 
 
 def course_totals(scores: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Per student: the first row as is, later rows relabelled ``Sum`` with the total so far."""
     kept = scores.where(F.col("score").isNotNull()).select("seq", "student_id", "course", "score")
-    run = running(kept, ["student_id"], ["seq"],
-                  {"__sum": ("sum", F.col("score")), "__n": ("count", F.lit(1))},
-                  rows_per_block=rows_per_block)
-    first = F.col("__n") == 1
-    return run.select("seq", "student_id",
-                      F.when(first, F.col("course")).otherwise(F.lit("Sum")).alias("course"),
-                      F.when(first, F.col("score").cast("bigint")).otherwise(F.col("__sum")).alias("score"))
+    return running_reduce(kept, ["student_id"], ["seq"], ["score"], label="course",
+                          rows_per_block=rows_per_block)
 
 
 def record_so_far(scores: DataFrame, best: bool, prefix: str,
                   rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Per student, after every record, the whole record with the highest (``best``)
     or lowest score so far; the earliest record wins ties."""
-    kept = scores.where(F.col("score").isNotNull()).select("seq", "student_id", "course", "score")
-    if best:
-        rec = F.struct(F.col("score").alias("s"), (-F.col("seq")).alias("q"), F.col("course").alias("c"))
-        kind, seq_out = "max", -F.col("__r.q")
-    else:
-        rec = F.struct(F.col("score").alias("s"), F.col("seq").alias("q"), F.col("course").alias("c"))
-        kind, seq_out = "min", F.col("__r.q")
-    out = running(kept, ["student_id"], ["seq"], {"__r": (kind, rec)}, rows_per_block=rows_per_block)
-    return out.select("seq", "student_id", seq_out.alias(f"{prefix}_seq"),
-                      F.col("__r.c").alias(f"{prefix}_course"), F.col("__r.s").alias(f"{prefix}_score"))
+    kept = scores.select("seq", "student_id", "course", "score")
+    pick = running_max_by if best else running_min_by
+    out = pick(kept, ["student_id"], "score", ["seq"], ["seq", "course", "score"], prefix,
+               rows_per_block=rows_per_block)
+    return out.select("seq", "student_id", f"{prefix}_seq", f"{prefix}_course", f"{prefix}_score")
 
 
 # Routing rule of exam rows: exactly 'english' to 0, exactly 'math' to 1, else 2.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import utc_date_of_ms
 from streamlytics.operators import lateness
-from streamlytics.operators.layout import key_partition, rebalance, route, shard_of
+from streamlytics.operators.layout import key_partition, random_shards, rebalance
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.records import signal_rejects, signal_rows
 from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks
@@ -214,9 +214,7 @@ def rebalanced_signals(spark, base_dir, partitions: int = 16):
 
 def random_signal_shards(spark, base_dir, shards: int = 32, seed: int = SHARD_SEED):
     """Each signal row in one of 32 reproducible pseudo-random shards (and partitions)."""
-    rows = parsed(spark, base_dir).select("seq", "light_id",
-                                          shard_of("seq", shards, seed).alias("shard"))
-    return route(rows, shards, "shard")
+    return random_shards(parsed(spark, base_dir).select("seq", "light_id"), shards, "seq", seed)
 
 
 

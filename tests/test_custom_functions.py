@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from streamlytics.operators.records import feed_rows, signal_rows
