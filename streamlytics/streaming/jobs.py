@@ -236,3 +236,30 @@ def windowed_words_stream(lines: DataFrame, size: str = "5 seconds", delay: str
 
 def feed_stream(raw: DataFrame, which: str) -> DataFrame:
     return feed_rows(raw, which)
+
+
+# Message-log topic ---------------------------------------------------------------
+
+def topic_token_stream(records: DataFrame, topic: str, dedup_delay: str = "1 hour",
+                       buckets: int | None = STATE_BUCKETS) -> DataFrame:
+    """Records in the message-log schema (a Kafka subscription or landed records) to
+    one row per non-empty token with the word's count so far.
+
+    Positions stored twice are dropped by a streaming de-duplication on
+    ``(partition, offset)`` whose state is bounded by a watermark on the record
+    timestamp: copies arriving up to ``dedup_delay`` behind the newest record are
+    matched in state, later ones are dropped as late. Choose the delay above the
+    source's disorder so that no first delivery is late. Values that are null or not
+    valid UTF-8 are left out.
+    """
+    lines = (records.where(F.col("topic") == topic)
+             .withWatermark("timestamp", dedup_delay)
+             .dropDuplicatesWithinWatermark(["partition", "offset"])
+             .where(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))
+             .select("partition", "offset", F.col("value").cast("string").alias("line")))
+    tokens = (lines.select("partition", "offset", F.posexplode(space_tokens("line")).alias("pos", "word"))
+              .where(F.col("word") != ""))
+    order, out_cols = ["partition", "offset", "pos"], ["partition", "offset", "pos", "word"]
+    if buckets:
+        return stateful.bucketed_running_count(tokens, "word", order, out_cols, buckets)
+    return stateful.running_count_stream(tokens, "word", order, out_cols)

@@ -182,3 +182,27 @@ def test_signal_ingest_splits_typed_and_quarantine(spark, tmp_path):
     bad = sorted(r.seq for r in sinks.read_log(spark, str(tmp_path / "bad")).collect())
     assert typed == [(0, "1", 2, 3), (2, "4", 5, 6)]
     assert bad == [1, 3, 4]
+
+
+def test_topic_word_count_stream_final_counts_equal_batch(spark, tmp_path):
+    from streamlytics.plans import topics
+
+    t = [T0 + dt.timedelta(seconds=i) for i in range(7)]
+    # made-up records: a copy stored twice, a tombstone, undecodable bytes, another topic
+    records = [(b"d1", b"a b a", "feed.lines", 0, 0, t[0]), (None, b"b  c", "feed.lines", 1, 0, t[1]),
+               (b"d1", b"a b a", "feed.lines", 0, 0, t[0]), (b"d2", None, "feed.lines", 0, 1, t[2]),
+               (b"d2", b"\xff\xfe a", "feed.lines", 1, 1, t[3]), (b"d3", b"a z", "feed.audit", 0, 0, t[4]),
+               (b"d1", b"c a ", "feed.lines", 0, 2, t[5]), (None, b"", "feed.lines", 1, 2, t[6])]
+    table = pa.table({"key": pa.array([r[0] for r in records], pa.binary()),
+                      "value": pa.array([r[1] for r in records], pa.binary()),
+                      "topic": pa.array([r[2] for r in records], pa.string()),
+                      "partition": pa.array([r[3] for r in records], pa.int32()),
+                      "offset": pa.array([r[4] for r in records], pa.int64()),
+                      "timestamp": pa.array([r[5] for r in records], pa.timestamp("ms", tz="UTC")),
+                      "timestampType": pa.array([0] * len(records), pa.int32())})
+    land(str(tmp_path / "in"), table, [2, 3, 3])
+    counted = jobs.topic_token_stream(jobs.table_stream(spark, str(tmp_path / "in"), 1), "feed.lines", buckets=2)
+    jobs.start_keyed_fold(counted, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    final = spark.read.parquet(str(tmp_path / "out")).groupBy("word").agg(F.max("count").alias("count"))
+    batch = topics.topic_token_counts(spark.read.parquet(str(tmp_path / "in")), "feed.lines")
+    assert rows_of(final) == rows_of(batch) == [("a", 3), ("b", 2), ("c", 2)]
