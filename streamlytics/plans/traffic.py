@@ -29,6 +29,7 @@ SHARD_SEED = 42
 
 
 def parsed(spark, base_dir) -> DataFrame:
+    """Good signal rows of the folder's ``signal_lines`` table."""
     return signal_rows(load(spark, base_dir, "signal_lines"))
 
 
