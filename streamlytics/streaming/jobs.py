@@ -190,20 +190,26 @@ def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, repo
               .dropDuplicatesWithinWatermark(["order_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        fresh = (sales_plans.with_cents_and_day(batch)
-                 .groupBy("day_start_ms", "category")
-                 .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("orders")))
-        before = sinks.read_version_before(spark_, totals_root, batch_id, TOTALS_SCHEMA)
-        merged = (before.unionByName(fresh).groupBy("day_start_ms", "category")
-                  .agg(F.sum("cents").alias("cents"), F.sum("orders").alias("orders")))
-        sinks.write_version(merged.coalesce(1), totals_root, batch_id)
-        current = spark_.read.schema(TOTALS_SCHEMA).parquet(f"{totals_root}/v={batch_id}")
-        sinks.write_version(sales_plans.rank_totals(current).coalesce(1), report_root, batch_id)
+        merge_sales_batch(batch, batch_id, totals_root, report_root)
 
     return _writer(orders, checkpoint, trigger).foreachBatch(write).start()
 
 
+def merge_sales_batch(batch: DataFrame, batch_id: int, totals_root: str, report_root: str) -> None:
+    """Merge one micro-batch of de-duplicated orders into the day-to-date totals
+    (version n = version n-1 plus the batch) and re-rank the top 3 report."""
+    spark = batch.sparkSession
+    fresh = (sales_plans.with_cents_and_day(batch)
+             .groupBy("day_start_ms", "category")
+             .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("orders")))
+    before = sinks.read_version_before(spark, totals_root, batch_id, TOTALS_SCHEMA)
+    merged = (before.unionByName(fresh).groupBy("day_start_ms", "category")
+              .agg(F.sum("cents").alias("cents"), F.sum("orders").alias("orders")))
+    sinks.write_version(merged, totals_root, batch_id)
+    current = spark.read.schema(TOTALS_SCHEMA).parquet(f"{totals_root}/v={batch_id}")
+    sinks.write_version(sales_plans.rank_totals(current), report_root, batch_id)
+
+
 def read_sales_totals(spark: SparkSession, totals_root: str) -> DataFrame:
     return sinks.read_newest_version(spark, totals_root, TOTALS_SCHEMA)
 

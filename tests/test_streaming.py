@@ -206,3 +206,25 @@ def test_topic_word_count_stream_final_counts_equal_batch(spark, tmp_path):
     final = spark.read.parquet(str(tmp_path / "out")).groupBy("word").agg(F.max("count").alias("count"))
     batch = topics.topic_token_counts(spark.read.parquet(str(tmp_path / "in")), "feed.lines")
     assert rows_of(final) == rows_of(batch) == [("a", 3), ("b", 2), ("c", 2)]
+
+
+def test_retried_batches_write_nothing_twice(spark, tmp_path):
+    """Each foreachBatch step run twice for the same batch id leaves one result."""
+    trace = spark.createDataFrame(trace_table().to_pandas())
+    first, second = trace.where("seq <= 6"), trace.where("seq > 6")
+    paths = dict(firings_table=str(tmp_path / "firings"), late_table=str(tmp_path / "late"),
+                 state_root=str(tmp_path / "state"), size_ms=5000, delay_ms=3000, lateness_ms=3000)
+    for batch_id, batch in [(0, first), (0, first), (1, second), (1, second)]:
+        live.process_batch(batch, batch_id, **paths)
+    rows = signal_rows(trace)
+    assert rows_of(live.read_firings(spark, paths["firings_table"])) == rows_of(traffic.traffic_firings(rows))
+    assert rows_of(live.read_late_rows(spark, paths["late_table"])) == rows_of(traffic.late_rows(rows))
+
+    orders = spark.createDataFrame(orders_table().to_pandas())
+    clean = orders.where("category IS NOT NULL AND price IS NOT NULL").dropDuplicates(["order_id"])
+    a, b = clean.where("order_id <= 3"), clean.where("order_id > 3")
+    for batch_id, batch in [(0, a), (0, a), (1, b), (1, b)]:
+        jobs.merge_sales_batch(batch, batch_id, str(tmp_path / "totals"), str(tmp_path / "report"))
+    assert rows_of(jobs.read_sales_totals(spark, str(tmp_path / "totals"))) == \
+        rows_of(sales.day_category_totals(orders))
+    assert rows_of(jobs.read_sales_report(spark, str(tmp_path / "report"))) == rows_of(sales.day_top3(orders))
