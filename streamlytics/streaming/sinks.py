@@ -8,7 +8,7 @@ batch id and overwrites its own folder: running a batch twice leaves one copy.
 * ``read_log``         the whole log without the batch column.
 * versioned tables     state that a batch reads (version n-1) and rewrites
                        (version n); a retry reads the same input and writes the
-                       same output.
+                       same output. Old versions this run wrote are pruned.
 * ``write_in_groups``  delivers a batch in groups of at most ``size`` rows, one file
                        per group, the last group possibly short.
 """
@@ -71,8 +71,22 @@ def read_version_before(spark: SparkSession, root: str, batch_id: int, schema) -
     return spark.read.schema(schema).parquet(f"{root}/v={earlier[-1]}")
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+# Versions written by this process, per versioned table: only these may be pruned.
+_WRITTEN: dict[str, set[int]] = {}
+
+
+def write_version(df: DataFrame, root: str, batch_id: int, keep: int = 2) -> None:
+    """Write version ``batch_id`` of a versioned table, then prune versions older than
+    the newest ``keep`` that this same run wrote (a retry of batch n needs only
+    version n-1; versions left by earlier runs are never touched)."""
     df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    mine = _WRITTEN.setdefault(root, set())
+    mine.add(batch_id)
+    for old in sorted(mine)[:-keep]:
+        p, fs = _jvm_fs(df.sparkSession, f"{root}/v={old}")
+        if fs.exists(p):
+            fs.delete(p, True)
+        mine.discard(old)
 
 
 def read_newest_version(spark: SparkSession, root: str, schema) -> DataFrame:
