@@ -117,6 +117,18 @@ def dashboard(orders: DataFrame, k: int = 3) -> DataFrame:
         .select(F.timestamp_millis("tick_ms").alias("tick"), "rnk", "category", "cents", "total_cents")
 
 
+def hourly_category_sales(orders: DataFrame) -> DataFrame:
+    """Per local day, hour and category: the hour's cents and orders, and the
+    category's day-to-date cents at the end of the hour."""
+    clean = clean_orders(orders).withColumn("hour_start_ms", floor_to(epoch_ms("created_at"), MS_PER_HOUR))
+    hourly = clean.groupBy("day_start_ms", "category", "hour_start_ms").agg(
+        F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("orders"))
+    w = Window.partitionBy("day_start_ms", "category").orderBy("hour_start_ms") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hourly.select(F.timestamp_millis("hour_start_ms").alias("hour_start"), "category", "cents",
+                         "orders", F.sum("cents").over(w).alias("day_cents"))
+
+
 # Jobs over a folder of tables -------------------------------------------------------
 
 def _orders(spark, base_dir):
@@ -148,6 +160,11 @@ def category_snapshots(spark, base_dir):
     return category_snapshot_rows(_orders(spark, base_dir))
 
 
+def category_hourly_sales(spark, base_dir):
+    """Sales per local hour and category with the category's day-to-date total."""
+    return hourly_category_sales(_orders(spark, base_dir))
+
+
 def sales_dashboard(spark, base_dir):
     """Each second: day-to-date total and the top 3 categories of the local day."""
     return dashboard(_orders(spark, base_dir))
@@ -220,3 +237,12 @@ DAY_CATEGORY_TOTALS_SQL = f"""
 SELECT day_start_ms, category, sum(cents)::BIGINT AS cents, count(*)::BIGINT AS orders
 FROM ({CLEAN_ORDERS_SQL}) GROUP BY day_start_ms, category
 """
+
+HOURLY_CATEGORY_SALES_SQL = f"""
+SELECT make_timestamp(hour_ms * 1000) AS hour_start, category, cents, orders,
+       sum(cents) OVER (PARTITION BY day_start_ms, category ORDER BY hour_ms
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS day_cents
+FROM (SELECT day_start_ms, category, ms - (ms % 3600000) AS hour_ms, sum(cents)::BIGINT AS cents,
+             count(*)::BIGINT AS orders
+      FROM ({CLEAN_ORDERS_SQL}) GROUP BY ALL)
+"""

@@ -15,7 +15,7 @@ from streamlytics.operators import lateness
 from streamlytics.operators.layout import key_partition, random_shards, rebalance
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.records import signal_rejects, signal_rows
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks
+from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks, running
 from streamlytics.operators.windows import sliding_ms, tumbling
 from streamlytics.tables import load
 
@@ -114,6 +114,18 @@ def lateness_per_light(rows: DataFrame, blocking: Blocking | None = None) -> Dat
     return counts.withColumn("late_share", (F.col("allowed_late") + F.col("too_late")) / F.col("rows"))
 
 
+def outages(rows: DataFrame, gap_ms: int, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
+    """Per light, every stretch of event time longer than ``gap_ms`` with no report:
+    the previous report's time, the next one's, and the silence between them."""
+    timed = rows.select("light_id", "seq", "event_ms")
+    prev = running(timed, ["light_id"], ["event_ms", "seq"], {"__prev": ("max", F.col("event_ms"))},
+                   exclusive=True, rows_per_block=rows_per_block)
+    silence = F.col("event_ms") - F.col("__prev")
+    return (prev.where(silence > gap_ms)
+            .select("light_id", F.col("__prev").alias("gap_start_ms"),
+                    F.col("event_ms").alias("gap_end_ms"), silence.alias("gap_ms")))
+
+
 def busiest_per_day(rows: DataFrame, k: int = 5) -> DataFrame:
     """The k lights with the largest vehicle totals per UTC day of event time."""
     daily = (rows.withColumn("day", utc_date_of_ms("event_ms"))
@@ -135,6 +147,15 @@ def signal_line_quarantine(spark, base_dir):
     return signal_rejects(load(spark, base_dir, "signal_lines"))
 
 
+# A light silent for longer than this (in event time) is reported as an outage.
+OUTAGE_GAP_MS = 10 * 60 * 1000
+
+
+def light_outage_report(spark, base_dir):
+    """Per light, stretches of more than 10 minutes of event time without a report."""
+    return outages(parsed(spark, base_dir), OUTAGE_GAP_MS)
+
+
 def late_rows_per_light(spark, base_dir):
     """Per light, how many of its rows arrived allowed late or too late."""
     return lateness_per_light(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
@@ -345,3 +366,12 @@ SELECT light_id, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE status <> 'on_time') / count(*) AS late_share
 FROM ({STAMPED_SQL}) GROUP BY light_id
 """
+
+OUTAGES_SQL = f"""
+SELECT light_id, prev AS gap_start_ms, event_ms AS gap_end_ms, event_ms - prev AS gap_ms FROM (
+  SELECT light_id, event_ms,
+         max(event_ms) OVER (PARTITION BY light_id ORDER BY event_ms, seq
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM ({SIGNAL_ROWS_SQL}))
+WHERE event_ms - prev > 600000
+"""

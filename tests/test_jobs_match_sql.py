@@ -23,6 +23,8 @@ CASES = [
     (traffic.signal_line_quarantine, traffic.QUARANTINE_SQL),
     (traffic.late_rows_per_light, traffic.LATENESS_PER_LIGHT_SQL),
     (topics.topic_undecodable_values, topics.UNDECODABLE_SQL),
+    (traffic.light_outage_report, traffic.OUTAGES_SQL),
+    (sales.category_hourly_sales, sales.HOURLY_CATEGORY_SALES_SQL),
     (traffic.hot_key_report, traffic.HOT_KEYS_SQL),
     (traffic.signal_window_sum, traffic.ARRIVAL_WINDOW_TOTALS_SQL),
     (traffic.event_window_sum, traffic.CLOSED_WINDOW_TOTALS_SQL),

@@ -83,6 +83,8 @@ SMALL = 500
      words.RUNNING_TOKEN_COUNTS_SQL),
     (lambda s, d: sales.largest_so_far(load(s, d, "shop_orders"), rows_per_block=SMALL),
      sales.LARGEST_SO_FAR_SQL),
+    (lambda s, d: traffic.outages(traffic.parsed(s, d), traffic.OUTAGE_GAP_MS, rows_per_block=SMALL),
+     traffic.OUTAGES_SQL),
 ])
 def test_jobs_with_small_blocks(spark, sf001, duck_sf001, build, sql):
     assert_same_rows(build(spark, sf001), duck_sf001, sql)
