@@ -36,7 +36,8 @@ def table_stream(spark: SparkSession, landing: str, files_per_batch: int | None
     return reader.parquet(landing)
 
 
-def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
+def stream_writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
+    """A ``DataStreamWriter`` with the checkpoint, output mode and trigger set."""
     return (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)))
 
@@ -48,7 +49,7 @@ def start_line_ingest(spark: SparkSession, landing: str, target: str, checkpoint
     """Text files landing in a folder, appended to a table as numbered lines, each
     file exactly once (the file sink commits files and batches atomically)."""
     lines = line_stream(spark, landing, files_per_batch)
-    return _writer(lines, checkpoint, trigger).format("parquet").start(target)
+    return stream_writer(lines, checkpoint, trigger).format("parquet").start(target)
 
 
 def start_signal_ingest(spark: SparkSession, landing: str, target: str, quarantine: str,
@@ -68,7 +69,7 @@ def start_signal_ingest(spark: SparkSession, landing: str, target: str, quaranti
         finally:
             parsed.unpersist()
 
-    return _writer(raw, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(raw, checkpoint, trigger).foreachBatch(write).start()
 
 
 # Running operators with per-key state -------------------------------------------
@@ -92,13 +93,13 @@ def start_running_word_count(spark: SparkSession, landing: str, target: str, che
                                                   ["line_id", "pos", "word"], buckets)
     else:
         counted = stateful.running_count_stream(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
-    return _writer(counted, checkpoint, trigger).format("parquet").start(target)
+    return stream_writer(counted, checkpoint, trigger).format("parquet").start(target)
 
 
 def start_keyed_fold(stream: DataFrame, target: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write the output of a ``stateful`` operator to a table (file sink)."""
-    return _writer(stream, checkpoint, trigger).format("parquet").start(target)
+    return stream_writer(stream, checkpoint, trigger).format("parquet").start(target)
 
 
 # Upserted aggregates ---------------------------------------------------------------
@@ -110,7 +111,7 @@ def start_upserted_aggregate(aggregated: DataFrame, table: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, table, batch_id)
 
-    return _writer(aggregated, checkpoint, trigger, mode="update").foreachBatch(write).start()
+    return stream_writer(aggregated, checkpoint, trigger, mode="update").foreachBatch(write).start()
 
 
 def key_totals_stream(pairs: DataFrame) -> DataFrame:
@@ -159,7 +160,7 @@ def start_signal_window_sums(spark: SparkSession, landing: str, table: str, quar
         finally:
             parsed.unpersist()
 
-    return _writer(raw, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(raw, checkpoint, trigger).foreachBatch(write).start()
 
 
 def read_window_sums(spark: SparkSession, table: str) -> DataFrame:
@@ -192,7 +193,7 @@ def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, repo
     def write(batch: DataFrame, batch_id: int) -> None:
         merge_sales_batch(batch, batch_id, totals_root, report_root)
 
-    return _writer(orders, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(orders, checkpoint, trigger).foreachBatch(write).start()
 
 
 def merge_sales_batch(batch: DataFrame, batch_id: int, totals_root: str, report_root: str) -> None:
@@ -230,7 +231,7 @@ def start_order_delivery(spark: SparkSession, landing: str, store: str, checkpoi
         sinks.write_in_groups(batch, store, batch_id, group_size,
                               ["order_id", "created_at", "category", "price"])
 
-    return _writer(orders, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(orders, checkpoint, trigger).foreachBatch(write).start()
 
 
 # Words -----------------------------------------------------------------------------

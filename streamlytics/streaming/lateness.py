@@ -28,7 +28,7 @@ from streamlytics.operators import lateness
 from streamlytics.operators.records import signal_rows
 from streamlytics.operators.running import plan_blocks_from
 from streamlytics.streaming import sinks
-from streamlytics.streaming.jobs import _writer, table_stream
+from streamlytics.streaming.jobs import stream_writer, table_stream
 
 WIN = ["light_id", "window_start_ms", "window_end_ms"]
 WINDOWS_SCHEMA = ("light_id string, window_start_ms bigint, window_end_ms bigint, "
@@ -118,7 +118,7 @@ def start_traffic_counts(spark: SparkSession, landing: str, firings_table: str,
                       state_root=state_root, size_ms=size_ms, delay_ms=delay_ms,
                       lateness_ms=lateness_ms)
 
-    return _writer(raw, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(raw, checkpoint, trigger).foreachBatch(write).start()
 
 
 def read_firings(spark: SparkSession, firings_table: str) -> DataFrame:
