@@ -87,13 +87,12 @@ def amount_summary(amounts: DataFrame, size: str = "2 minutes") -> DataFrame:
     return aggregate_udaf(framed, ["user_id", "window_start", "window_end"], AMOUNT_SUMMARY)
 
 
-def light_window_report(key, rows: pd.DataFrame):
+def light_window_report(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per light and window: lines, vehicles, busiest report and the median
-    delay between event time and arrival."""
-    light, start, end = key
-    counts = rows["count"].to_numpy()
-    return [(light, start, end, len(rows), int(counts.sum()), int(counts.max()),
-             float(np.median(rows["delay_ms"].to_numpy())))]
+    delay between event time and arrival. Called on many whole windows at a time."""
+    g = rows.groupby(["light_id", "window_start", "window_end"], sort=False)
+    return g.agg(lines=("count", "size"), total=("count", "sum"), max_count=("count", "max"),
+                 median_delay_ms=("delay_ms", "median")).reset_index()
 
 
 def light_reports(rows: DataFrame) -> DataFrame:
@@ -102,7 +101,7 @@ def light_reports(rows: DataFrame) -> DataFrame:
     return window_udf(framed, ["light_id"], "received_at", "5 seconds", light_window_report,
                       "light_id string, window_start timestamp, window_end timestamp, lines bigint, "
                       "total bigint, max_count int, median_delay_ms double",
-                      columns=["received_at", "count", "delay_ms"])
+                      columns=["received_at", "count", "delay_ms"], batched=True)
 
 
 # Jobs over a folder of tables -------------------------------------------------------

@@ -71,3 +71,27 @@ def test_window_report_matches_builtin(spark, sf001):
     got = {(r.light_id, r.window_start): (r.lines, r.total, r.max_count, r.median_delay_ms)
            for r in custom.window_udf_report(spark, sf001).collect()}
     assert got == want
+
+
+def _batches(frame, sizes):
+    start = 0
+    for size in sizes:
+        yield frame.iloc[start:start + size]
+        start += size
+
+
+def test_group_iterators_keep_groups_whole():
+    import pandas as pd
+
+    from streamlytics.operators.custom import iter_complete_groups, iter_sorted_groups
+
+    keys = ["a"] * 5 + ["b"] + [None] * 3 + ["c"] * 2
+    frame = pd.DataFrame({"k": keys, "v": range(len(keys))})
+    for sizes in ([11], [1] * 11, [3, 0, 4, 4], [2, 7, 2], [5, 1, 3, 2]):
+        groups = [(key, list(rows["v"])) for key, rows in iter_sorted_groups(_batches(frame, sizes), ["k"])]
+        assert groups == [(("a",), [0, 1, 2, 3, 4]), (("b",), [5]), ((None,), [6, 7, 8]), (("c",), [9, 10])]
+        chunks = list(iter_complete_groups(_batches(frame, sizes), ["k"]))
+        assert sum(len(c) for c in chunks) == len(frame)
+        seen = [c["k"].tolist() for c in chunks]
+        for k in ("a", "b", None, "c"):
+            assert sum(1 for chunk in seen if k in chunk) == 1, (sizes, seen)
