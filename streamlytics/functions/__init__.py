@@ -5,4 +5,4 @@ from streamlytics.functions.parse import (
     strict_decimal, strict_int)
 from streamlytics.functions.text import explode_tokens, space_tokens, word_list
 from streamlytics.functions.timecols import (
-    block_of, cents, epoch_ms, floor_div, floor_to, ms_to_ts)
+    cents, epoch_ms, floor_div, floor_to, ms_to_ts, utc_date, utc_date_of_ms)

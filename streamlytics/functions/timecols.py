@@ -51,8 +51,3 @@ def utc_date_of_ms(ms) -> Column:
 def cents(price) -> Column:
     """A price with at most two decimals as exact integer cents."""
     return F.round(_col(price) * 100).cast("long")
-
-
-def block_of(value, width: int) -> Column:
-    """Index of the fixed-width block holding ``value`` (exact, any sign)."""
-    return floor_div(value, width)
