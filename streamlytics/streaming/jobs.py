@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlytics.functions.text import space_tokens, word_list
 from streamlytics.operators.records import feed_rows, parse_signal
 from streamlytics.plans import sales as sales_plans
-from streamlytics.sources.files import line_stream
+from streamlytics.sources.files import line_stream, number_split_lines
 from streamlytics.streaming import sinks, stateful
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -46,10 +46,16 @@ def stream_writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: st
 
 def start_line_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                       files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Text files landing in a folder, appended to a table as numbered lines, each
-    file exactly once (the file sink commits files and batches atomically)."""
+    """Text files landing in a folder, appended to a table as numbered lines
+    (``source, line_no, line``), each file exactly once: the source checkpoints the
+    files it delivered and each micro-batch's lines are written under its batch id.
+    Large files are read in splits by many tasks. ``read_log`` reads the table."""
     lines = line_stream(spark, landing, files_per_batch)
-    return stream_writer(lines, checkpoint, trigger).format("parquet").start(target)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(number_split_lines(batch), target, batch_id)
+
+    return stream_writer(lines, checkpoint, trigger).foreachBatch(write).start()
 
 
 def start_signal_ingest(spark: SparkSession, landing: str, target: str, quarantine: str,

@@ -228,3 +228,26 @@ def test_retried_batches_write_nothing_twice(spark, tmp_path):
     assert rows_of(jobs.read_sales_totals(spark, str(tmp_path / "totals"))) == \
         rows_of(sales.day_category_totals(orders))
     assert rows_of(jobs.read_sales_report(spark, str(tmp_path / "report"))) == rows_of(sales.day_top3(orders))
+
+
+def test_line_ingest_numbers_lines_once_across_restart(spark, tmp_path):
+    from streamlytics.sources.files import text_scan
+
+    landing = tmp_path / "landing"
+    texts = {"in/a.txt": "x y\r\n\r\nz", "in/b.txt": "1\r\n2\r\n3\r\n", "c.txt": "\n".join(f"l{i}" for i in range(400))}
+    args = (spark, str(landing), str(tmp_path / "table"), str(tmp_path / "ck"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")  # several splits per file
+    try:
+        for step, names in enumerate([["in/a.txt"], ["in/b.txt", "c.txt"]]):
+            for i, name in enumerate(names):
+                path = landing / name
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes(texts[name].encode("utf-8"))
+                os.utime(path, (1_700_000_000 + 10 * step + i,) * 2)
+            jobs.start_line_ingest(*args, files_per_batch=1).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = rows_of(sinks.read_log(spark, str(tmp_path / "table")).drop(sinks.BATCH))
+    assert got == rows_of(text_scan(spark, str(landing)))
+    assert len(got) == 3 + 3 + 400
