@@ -4,7 +4,8 @@ A micro-batch may be retried after a failure, so every write here is keyed by th
 batch id and overwrites its own folder: running a batch twice leaves one copy.
 
 * ``write_batch``      append-only log: ``<table>/batch_id=<n>/`` per micro-batch.
-* ``read_latest``      merge-on-read upsert view: the newest row per key wins.
+* ``read_latest``      merge-on-read upsert view: the newest row per key wins;
+                       ``compact_log`` snapshots it so reads skip older batches.
 * ``read_log``         the whole log without the batch column.
 * versioned tables     state that a batch reads (version n-1) and rewrites
                        (version n); a retry reads the same input and writes the
@@ -36,14 +37,51 @@ def read_log(spark: SparkSession, table: str, schema=None) -> DataFrame:
     return reader.parquet(table)
 
 
+def _snapshot_root(table: str) -> str:
+    return f"{table.rstrip('/')}__snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, table: str) -> int | None:
+    root = _snapshot_root(table)
+    p, fs = _jvm_fs(spark, root)
+    if not fs.exists(p):
+        return None
+    done = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
 def read_latest(spark: SparkSession, table: str, keys) -> DataFrame:
-    """Upsert view of a log table: per key, the row of the latest batch."""
+    """Upsert view of a log table: per key, the row of the latest batch. Reading
+    starts from the newest snapshot written by ``compact_log``, if any, and only the
+    log partitions written after it."""
     log = read_log(spark, table)
+    upto = _newest_snapshot(spark, table)
+    if upto is not None:
+        snapshot = (spark.read.parquet(f"{_snapshot_root(table)}/upto={upto}")
+                    .withColumn(BATCH, F.lit(upto).cast(log.schema[BATCH].dataType)))
+        log = snapshot.unionByName(log.where(F.col(BATCH) > upto))
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
     return (log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
             .drop("__rn", BATCH))
 
 
+def compact_log(spark: SparkSession, table: str, keys) -> int | None:
+    """Write the current upsert view of ``table`` as a snapshot next to it (stamped
+    with the newest batch id); later reads start from the snapshot instead of the
+    whole log. Returns the batch id covered, or None for an empty log."""
+    log = read_log(spark, table)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    read_latest(spark, table, keys).write.mode("overwrite").parquet(f"{_snapshot_root(table)}/upto={upto}")
+    return int(upto)
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -251,3 +251,22 @@ def test_line_ingest_numbers_lines_once_across_restart(spark, tmp_path):
     got = rows_of(sinks.read_log(spark, str(tmp_path / "table")).drop(sinks.BATCH))
     assert got == rows_of(text_scan(spark, str(landing)))
     assert len(got) == 3 + 3 + 400
+
+
+def test_compacted_upsert_table_keeps_its_answer(spark, tmp_path):
+    table = pa.table({"seq": pa.array(range(12), pa.int64()),
+                      "k": pa.array([1, 2, 1, 3, 1, 2, 3, 3, 1, 4, 2, 1], pa.int64()),
+                      "v": pa.array([1, None, 2, None, 3, 5, None, None, 4, 7, 1, -2], pa.int64())})
+    args = (str(tmp_path / "t"), str(tmp_path / "ck"))
+    nxt = land(str(tmp_path / "in"), table.slice(0, 7), [3, 4])
+    totals = jobs.key_totals_stream(jobs.table_stream(spark, str(tmp_path / "in"), 1))
+    jobs.start_upserted_aggregate(totals, *args).awaitTermination()
+    assert sinks.compact_log(spark, args[0], ["k"]) is not None
+    land(str(tmp_path / "in"), table.slice(7), [2, 3], first=nxt)
+    totals = jobs.key_totals_stream(jobs.table_stream(spark, str(tmp_path / "in"), 1))
+    jobs.start_upserted_aggregate(totals, *args).awaitTermination()
+    got = sinks.read_latest(spark, args[0], ["k"]).select("k", "total", "rows")
+    assert rows_of(got) == rows_of(keyed.totals(spark.createDataFrame(table.to_pandas())))
+    sinks.compact_log(spark, args[0], ["k"])
+    again = sinks.read_latest(spark, args[0], ["k"]).select("k", "total", "rows")
+    assert rows_of(again) == rows_of(got)
