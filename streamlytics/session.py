@@ -36,19 +36,16 @@ def build_session(master: str | None = None, app_name: str = "streamlytics",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that all executors and the driver share: ``spark.checkpoint.dir``, or
+    where that is unset the warehouse folder, which a cluster shares as well.
 
     Streaming checkpoints, versioned state tables and intermediate tables live
     below it, so that any executor and a restarted driver can reach them.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    path = spark.conf.get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) \
+        or spark.sparkContext.getCheckpointDir() \
+        or spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
