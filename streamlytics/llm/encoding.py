@@ -18,6 +18,13 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BETWEEN_SPACES = re.compile(f"[^{WHITE}]+")
 # A byte-level tokenizer joins one space to the word behind it; of a longer run, the last one.
 WITH_SPACE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+# How word tokenizers cut lower-case text, and the same for text of ASCII and Latin-1 letters.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN_PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+# Byte-level models name each byte by a printable character: itself, or one from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 # Pieces that a worker remembers, about 200 bytes each.
 CACHED_PIECES = 500_000
 
@@ -59,20 +66,63 @@ class Encoder:
               and [s["type"] for s in before["pretokenizers"]] == ["Split", "ByteLevel"]
               and before["pretokenizers"][0]["invert"] and before["pretokenizers"][0]["behavior"] == "Removed"):
             self.pieces = BETWEEN_SPACES
+            if before["pretokenizers"][0]["pattern"] == {"Regex": WORD_PATTERN}:
+                self.known = LatinPieces(tokenizer.model, self.special)
+
+    def _cut(self, text: str) -> list[str]:
+        if any(s in text for s in self.special):
+            return [text]
+        if self.pieces is BETWEEN_SPACES and not any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return text.split()  # the same, but for these four characters
+        return self.pieces.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as consecutive 32-bit integers."""
         if self.pieces is None:
             return [array("I", ids).tobytes() for ids in self.batch(texts)]
-        cut = [[t] if any(s in t for s in self.special) else self.pieces.findall(t) for t in texts]
         if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        new = list({p for pieces in cut for p in pieces if p not in self.known})
+            self.known.clear()
+        get, out, later = self.known.__getitem__, [], []
+        for i, text in enumerate(texts):
+            pieces = self._cut(text)
+            try:
+                out.append(b"".join(map(get, pieces)))
+            except KeyError:
+                out.append(b"")
+                later.append((i, pieces))
+        new = list({p for _, pieces in later for p in pieces if p not in self.known})
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             self.known.update((p, array("I", ids).tobytes()) for p, ids in zip(part, self.batch(part)))
-        get = self.known.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in cut]
+        for i, pieces in later:
+            out[i] = b"".join(map(get, pieces))
+        return out
+
+
+class LatinPieces(dict):
+    """Ids of pieces. Pieces of ASCII and Latin-1 letters are cut as ``WORD_PATTERN`` cuts them and
+    their parts go straight to the tokenizer's model; others are missing until they are stored."""
+
+    def __init__(self, model, special: list[str]):
+        super().__init__()
+        self.model, self.special, self.parts = model, special, {}
+
+    def clear(self) -> None:
+        super().clear()
+        self.parts.clear()
+
+    def __missing__(self, piece: str) -> bytes:
+        if not LATIN.fullmatch(piece) or any(s in piece for s in self.special):
+            raise KeyError(piece)
+        low = piece.lower()
+        ids = b"".join([self.parts.get(p) or self._part(p) for p in ([low] if low.isalpha() else LATIN_PARTS.findall(low))])
+        self[piece] = ids
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        named = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
+        ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+        return ids
 
 
 _loaded: dict[str, Encoder] = {}

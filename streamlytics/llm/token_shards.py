@@ -159,13 +159,9 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int | None
      .write.option("compression", "zstd").parquet(path))
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Per document, from the shards: ``id``, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``tokens`` (32-bit little-endian ids)."""
+def _documents(spark: SparkSession, path: str) -> DataFrame:
+    """Unpacked documents with their shard and their place in it."""
     shards = spark.read.parquet(path)
-    before = Window.orderBy("p", "s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = shards.select(F.col("part").alias("p"), F.col("shard").alias("s"), F.col("n_tokens").alias("n")).withColumns(
-        {"offset": F.coalesce(F.sum("n").over(before), F.lit(0))})
     id_type = shards.schema["ids"].dataType.elementType
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +184,26 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                          keys.values.slice(a, m), pa.array(ends[own] - sizes[own]), pa.array(sizes[own].astype(np.int64)), values],
                         ["part", "shard", "id", "at", "n_tokens", "tokens"])
 
-    found = shards.select("part", "shard", "ids", "lengths", "n_tokens", "planes", "ranks").mapInArrow(
+    return shards.select("part", "shard", "ids", "lengths", "n_tokens", "planes", "ranks").mapInArrow(
         documents, f"part int, shard int, id {id_type.simpleString()}, at bigint, n_tokens bigint, tokens binary")
+
+
+def _placed(found: DataFrame, path: str, *columns: str) -> DataFrame:
+    """``found`` with ``start``, from the sizes of the shards before."""
+    offsets = found.sparkSession.read.parquet(path).select(
+        F.col("part").alias("p"), F.col("shard").alias("s"), F.coalesce(F.sum("n_tokens").over(
+            Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
     return (found.join(offsets, (F.col("part") == F.col("p")) & (F.col("shard") == F.col("s")))
-            .select("id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", "tokens"))
+            .select("id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", *columns))
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Per document, from the shards: ``id``, ``start`` (ids of all documents before it),
+    ``n_tokens`` and ``tokens`` (32-bit little-endian ids)."""
+    return _placed(_documents(spark, path), path, "tokens")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_shards`` with the CRC-32 of each document's ids in place of the ids."""
-    return read_shards(spark, path).select("id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    found = _documents(spark, path).select("part", "shard", "id", "at", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    return _placed(found, path, "ids_crc32")
