@@ -109,7 +109,8 @@ class LatinPieces(dict):
 
     def clear(self) -> None:
         super().clear()
-        self.parts.clear()
+        if len(self.parts) > CACHED_PIECES:
+            self.parts.clear()
 
     def __missing__(self, piece: str) -> bytes:
         if not LATIN.fullmatch(piece) or any(s in piece for s in self.special):

@@ -50,7 +50,10 @@ class WaveletMatrix:
             words.view(np.uint8)[:len(plane)] = plane
             in_block = np.bitwise_count(words).reshape(-1, BLOCK // 64).sum(axis=1)
             ranks.append(np.concatenate([[0], np.cumsum(in_block)]).astype(np.uint32).tobytes())
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            moved, zeros = np.empty_like(ids), len(ids) - int(in_block.sum())
+            np.compress(~ones, ids, out=moved[:zeros])
+            np.compress(ones, ids, out=moved[zeros:])
+            ids = moved
         return planes, ranks
 
     def unpack(self) -> np.ndarray:
@@ -59,8 +62,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             ones = np.unpackbits(plane, count=self.n, bitorder="little").view(bool)
             before = np.empty_like(ids)
-            before[~ones] = ids[:zeros]
-            before[ones] = ids[zeros:] | ids.dtype.type(1 << bit)
+            before[np.flatnonzero(~ones)] = ids[:zeros]  # quicker than assigning by a mask
+            before[np.flatnonzero(ones)] = ids[zeros:] | ids.dtype.type(1 << bit)
             ids = before
         return ids
 
