@@ -20,6 +20,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn_rows(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by a hash of ``key``; never more than twice as many."""
+    share = min(1.0, rows / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(1 << 32)) < int((1 << 32) * share)).limit(2 * rows)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only; other letters stay as they are."""
     return (F.when(F.octet_length(text) == F.length(text), F.lower(text))

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlytics.llm.common import drawn_rows
 from streamlytics.llm.encoding import text_slices
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -206,10 +207,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Fit a model on about ``sample_rows`` rows of ``labelled``, drawn by a hash of their id, and
     up to ``SAMPLE_WORDS`` words from a drawn place in each."""
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    n = rows.count()
-    drawn = F.pmod(F.xxhash64(F.lit("train"), id_col), F.lit(1 << 32))
-    chosen = rows.where(drawn < int((1 << 32) * min(1.0, sample_rows / max(1, n)))).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), drawn.alias("draw"))
+    chosen = drawn_rows(rows, sample_rows, id_col).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(1 << 32)).alias("draw"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,8 +219,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 found.append(own[start:start + SAMPLE_WORDS])
             yield pa.RecordBatch.from_arrays([langs, pa.array(found, pa.list_(pa.string()))], ["lang", "words"])
 
-    # A table of few distinct ids could draw more; the limit keeps the bound in any case.
-    sample = chosen.mapInArrow(words, "lang string, words array<string>").limit(2 * sample_rows).collect()
+    sample = chosen.mapInArrow(words, "lang string, words array<string>").collect()
     return fit([(r["lang"], list(r["words"])) for r in sample])
 
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlytics.llm.common import drawn_rows
 from streamlytics.llm.encoding import text_slices
 
 Rule = Callable[[pa.Array], np.ndarray]
@@ -131,7 +132,7 @@ RULES: dict[str, Rule] = {f.__name__: f for f in (odd_word_length, many_symbols,
 
 def plan_order(docs: DataFrame, rules: dict[str, Rule] = RULES, id_col: str = "doc_id", text_col: str = "text",
                sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules``, most rejections per second first, measured on up to ``sample_rows``
+    """Names of ``rules``, most rejections per second first, measured on about ``sample_rows``
     rows drawn by a hash of their id."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +145,7 @@ def plan_order(docs: DataFrame, rules: dict[str, Rule] = RULES, id_col: str = "d
                 spent.append(time.perf_counter() - start)
             yield pa.RecordBatch.from_arrays([pa.array(list(rules)), pa.array(spent), pa.array(out, pa.int64())], ["rule", "spent", "rejected"])
 
-    sample = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col).alias("h")).orderBy("h").limit(sample_rows).select("text")
+    sample = drawn_rows(docs, sample_rows, id_col).select(F.col(text_col).alias("text"))
     found = sample.mapInArrow(measure, "rule string, spent double, rejected bigint").groupBy("rule").agg(
         (F.sum("rejected") / F.sum("spent")).alias("worth"), F.sum("spent").alias("spent")).collect()
     worth = {r["rule"]: (-r["worth"], r["spent"]) for r in found}

@@ -25,6 +25,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlytics.llm.common import drawn_rows
+
 SEPARATOR = b"P*M\x18" + bytes(4)  # magic number and size of an empty skippable frame
 DICTIONARY_MAGIC = b"\x5D*M\x18"
 DICTIONARY_BYTES = 112_640
@@ -91,8 +93,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload"),
                         F.unhex(F.sha1(payload)).alias("sha"))
-    samples = [bytes(r["payload"]) for r in rows.where(F.octet_length("payload").between(1, SAMPLE_BYTES))
-               .select("payload", F.xxhash64("id", "sha").alias("h")).orderBy("h").limit(SAMPLE_RECORDS).collect()]
+    short = pages.where(F.octet_length(payload).between(1, SAMPLE_BYTES))
+    samples = sorted(bytes(r["payload"]) for r in drawn_rows(short, SAMPLE_RECORDS, id_col).select(payload.alias("payload")).collect())
     dictionary = build_dictionary(samples)
     first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy(F.col("sha").alias("same")).agg(F.max("id").alias("keeper"))
     marked = rows.join(first, F.col("sha") == F.col("same"), "left").select(
