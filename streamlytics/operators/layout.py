@@ -46,7 +46,8 @@ def shard_of(column, shards: int, seed: int) -> Column:
     offset = (seed * _SEED_MULTIPLIER) % _HASH_MODULUS
     h = F.pmod(col.cast("decimal(20,0)") * F.lit(_HASH_MULTIPLIER).cast("decimal(19,0)")
                + F.lit(offset).cast("decimal(19,0)"), F.lit(_HASH_MODULUS).cast("decimal(19,0)"))
-    return F.floor(h * F.lit(shards) / F.lit(_HASH_MODULUS).cast("decimal(19,0)")).cast("int")
+    # The division rounds, so the largest hashes could reach the shard count itself.
+    return F.least(F.floor(h * F.lit(shards) / F.lit(_HASH_MODULUS).cast("decimal(19,0)")).cast("int"), F.lit(shards - 1))
 
 
 def random_shards(df: DataFrame, shards: int, id_col: str, seed: int, name: str = "shard") -> DataFrame:

@@ -109,23 +109,28 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
         return base.select(*kept, *[
             _AGG[k](F.col(f"__in{i}")).over(w).alias(n) for i, (n, k) in enumerate(zip(names, kinds))])
 
+    # One struct column holds the keys: it compares nulls as equal, so the window and the
+    # plain equality join below use the same partitioning and rows are shuffled once.
+    key = ["__key"] if keys else []
+    if keys:
+        base = base.withColumn("__key", F.struct(*keys))
     base = base.withColumn("__blk", floor_div(F.col(lead) - F.lit(blocking.origin), blocking.width))
-    w_in = Window.partitionBy(*keys, "__blk").orderBy(*order) \
+    w_in = Window.partitionBy(*key, "__blk").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
-    inner = base.select(*kept, "__blk", *[
+    inner = base.select(*kept, *key, "__blk", *[
         _AGG[k](F.col(f"__in{i}")).over(w_in).alias(f"__r{i}") for i, k in enumerate(kinds)])
 
-    summary = base.groupBy(*keys, "__blk").agg(*[
+    summary = base.groupBy(*key, "__blk").agg(*[
         _AGG[k](F.col(f"__in{i}")).alias(f"__s{i}") for i, k in enumerate(kinds)])
-    w_pre = Window.partitionBy(*keys).orderBy("__blk") \
+    w_pre = Window.partitionBy(*key).orderBy("__blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
-        *[F.col(k).alias(f"__k{j}") for j, k in enumerate(keys)],
+        *[F.col(k).alias("__pkey") for k in key],
         F.col("__blk").alias("__pblk"),
         *[_MERGE[k](F.col(f"__s{i}")).over(w_pre).alias(f"__p{i}") for i, k in enumerate(kinds)])
     if not keys and blocking.blocks <= MAX_BROADCAST_BLOCKS:
         prefix = F.broadcast(prefix)
-    cond = [F.col(k).eqNullSafe(F.col(f"__k{j}")) for j, k in enumerate(keys)]
+    cond = [F.col(k) == F.col("__pkey") for k in key]
     cond.append(F.col("__blk") == F.col("__pblk"))
     joined = inner.join(prefix, on=cond, how="left")
     return joined.select(*kept, *[

@@ -138,3 +138,23 @@ SELECT seq, feed, line, CASE WHEN len(f) < 2 THEN 'fields' ELSE 'number' END AS
 FROM ({FEED_FIELDS_SQL})
 WHERE len(f) < 2 OR (feed = 'scores' AND score IS NULL) OR (feed = 'amounts' AND amount IS NULL)
 """
+
+
+def session_length_profile(spark, base_dir):
+    """Per day of their first line, how many user sessions have each length, in lines and in
+    whole minutes."""
+    found = user_sessions(spark, base_dir).select(
+        F.to_date("session_start").alias("day"), "lines",
+        F.floor((F.unix_micros("session_end") - F.unix_micros("session_start") - 300_000_000) / 60_000_000).alias("minutes"))
+    lengths = F.explode(F.create_map(F.lit("lines"), F.col("lines"), F.lit("minutes"), F.col("minutes")))
+    return (found.select("day", lengths.alias("measure", "length"))
+            .groupBy("day", "measure", "length").agg(F.count(F.lit(1)).alias("sessions")))
+
+
+SESSION_LENGTHS_SQL = f"""
+WITH s AS (SELECT CAST(session_start AS DATE) AS day, lines,
+                  CAST(floor((epoch_us(session_end) - epoch_us(session_start) - 300000000) / 60000000) AS BIGINT) AS minutes
+           FROM ({ACTION_SESSIONS_SQL.strip().rstrip(';')}))
+SELECT day, 'lines' AS measure, lines AS length, count(*) AS sessions FROM s GROUP BY ALL
+UNION ALL SELECT day, 'minutes', minutes, count(*) FROM s GROUP BY ALL
+"""

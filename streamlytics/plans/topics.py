@@ -156,3 +156,22 @@ UNDECODABLE_SQL = f"""
 SELECT * FROM ({DEDUP_RECORDS_SQL})
 WHERE topic = 'feed.lines' AND value IS NOT NULL AND TRY(decode(value)) IS NULL
 """
+
+
+def topic_consumer_lag(spark, base_dir):
+    """Per consumer group and topic partition, how many stored records are still to be read;
+    null where nothing is stored."""
+    commits = load(spark, base_dir, "offset_commits").groupBy("group_id", "topic", "partition").agg(
+        F.max_by("next_offset", "commit_id").alias("next_offset"))
+    newest = load(spark, base_dir, "topic_messages").groupBy("topic", "partition").agg(F.max("offset").alias("newest_offset"))
+    return commits.join(newest, ["topic", "partition"], "left").select(
+        "group_id", "topic", "partition", "next_offset", "newest_offset",
+        (F.col("newest_offset") + 1 - F.col("next_offset")).alias("lag"))
+
+
+CONSUMER_LAG_SQL = """
+SELECT c.group_id, c.topic, c.partition, c.next_offset, m.newest_offset, m.newest_offset + 1 - c.next_offset AS lag
+FROM (SELECT group_id, topic, partition, arg_max(next_offset, commit_id) AS next_offset FROM offset_commits GROUP BY ALL) c
+LEFT JOIN (SELECT topic, partition, max("offset") AS newest_offset FROM topic_messages GROUP BY ALL) m
+  ON c.topic = m.topic AND c.partition = m.partition
+"""

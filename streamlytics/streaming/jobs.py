@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.functions.text import space_tokens, word_list
-from streamlytics.operators.records import feed_rows, parse_signal
+from streamlytics.operators.records import parse_signal
 from streamlytics.plans import sales as sales_plans
 from streamlytics.sources.files import line_stream, number_split_lines
 from streamlytics.streaming import sinks, stateful
@@ -125,22 +125,30 @@ def key_totals_stream(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("k").agg(F.sum("v").alias("total"), F.count(F.lit(1)).alias("rows"))
 
 
-def windowed_count_stream(rows: DataFrame, keys, time: str, size: str, delay: str,
-                          name: str) -> DataFrame:
-    """Rows per key and tumbling processing-time window. Window state is dropped once
-    the watermark (largest time seen less ``delay``) passes the window's end."""
-    return (rows.withWatermark(time, delay)
-            .groupBy(*keys, F.window(time, size).alias("__w"))
-            .agg(F.count(F.lit(1)).alias(name))
-            .select(*keys, F.col("__w.start").alias("window_start"),
-                    F.col("__w.end").alias("window_end"), name))
+# Partial-aggregate logs ------------------------------------------------------------
 
+_PARTIAL = {"count": F.count, "sum": F.sum, "min": F.min}
 
-def read_windowed(spark: SparkSession, table: str, keys) -> DataFrame:
-    return sinks.read_latest(spark, table, [*keys, "window_start"])
 
+def start_window_aggregates(rows: DataFrame, keys, time: str, size: str, aggs: dict, table: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Aggregates per key and tumbling window over a stream. ``aggs``: name to (count, sum or
+    min, column). Each micro-batch writes its partial aggregates under its batch id and
+    ``read_window_aggregates`` merges them, so rows count however late they come."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial = (batch.groupBy(*keys, F.window(time, size).alias("__w"))
+                   .agg(*[_PARTIAL[kind](F.col(c)).alias(name) for name, (kind, c) in aggs.items()]))
+        sinks.write_batch(partial.select(*keys, F.col("__w.start").alias("window_start"),
+                                         F.col("__w.end").alias("window_end"), *aggs), table, batch_id)
+
+    return stream_writer(rows, checkpoint, trigger).foreachBatch(write).start()
+
+
+def read_window_aggregates(spark: SparkSession, table: str, keys, aggs: dict) -> DataFrame:
+    """The current aggregates of a table that ``start_window_aggregates`` writes."""
+    return (sinks.read_log(spark, table).groupBy(*keys, "window_start", "window_end")
+            .agg(*[(F.min if kind == "min" else F.sum)(name).alias(name) for name, (kind, _) in aggs.items()]))
 
-# Partial-aggregate logs ------------------------------------------------------------
 
 def start_signal_window_sums(spark: SparkSession, landing: str, table: str, quarantine: str,
                              checkpoint: str, files_per_batch: int | None = None,
@@ -181,23 +189,30 @@ TOTALS_SCHEMA = "day_start_ms bigint, category string, cents bigint, orders bigi
 
 def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, report_root: str,
                        checkpoint: str, files_per_batch: int | None = None,
-                       trigger: dict | None = None, dedup_delay: str = "1 hour") -> StreamingQuery:
+                       trigger: dict | None = None) -> StreamingQuery:
     """Orders to a keyed table of day-to-date sales per local day and category, merged
     after every micro-batch, and the top 3 report re-ranked from it.
 
-    Orders delivered twice are dropped by a streaming de-duplication on ``order_id``
-    whose state is bounded by a watermark on ``created_at`` (a copy arriving later
-    than ``dedup_delay`` behind the newest order is dropped as late, which is right
-    for a copy). Version n of the totals is version n-1 plus the batch: a retried
-    batch rewrites the same version.
+    Orders delivered twice are dropped by comparing each micro-batch with the ids that
+    earlier ones stored for the same days, so an order counts once however late it or
+    its copy arrives. Version n of the totals is version n-1 plus the batch: a retried
+    batch rewrites the same version and leaves its own stored ids out.
     """
     orders = (table_stream(spark, landing, files_per_batch)
-              .where(F.col("category").isNotNull() & F.col("price").isNotNull())
-              .withWatermark("created_at", dedup_delay)
-              .dropDuplicatesWithinWatermark(["order_id"]))
+              .where(F.col("category").isNotNull() & F.col("price").isNotNull()))
+    stored = f"{totals_root}_orders"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_sales_batch(batch, batch_id, totals_root, report_root)
+        session = batch.sparkSession
+        rows = batch.dropDuplicates(["order_id"]).withColumn("__day", F.to_date("created_at")).persist()
+        try:
+            sinks.write_batch(rows.select("order_id", F.col("__day").alias("day")), stored, batch_id)
+            days = [r[0] for r in rows.select("__day").distinct().collect()]
+            known = (sinks.read_log(session, stored, f"order_id bigint, day date, {sinks.BATCH} bigint")
+                     .where((F.col(sinks.BATCH) < batch_id) & F.col("day").isin(days)).select("order_id"))
+            merge_sales_batch(rows.join(known, "order_id", "left_anti").drop("__day"), batch_id, totals_root, report_root)
+        finally:
+            rows.unpersist()
 
     return stream_writer(orders, checkpoint, trigger).foreachBatch(write).start()
 
@@ -242,32 +257,22 @@ def start_order_delivery(spark: SparkSession, landing: str, store: str, checkpoi
 
 # Words -----------------------------------------------------------------------------
 
-def windowed_words_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "10 minutes") -> DataFrame:
-    exploded = lines.select("arrived_at", F.explode(word_list("line")).alias("word"))
-    return windowed_count_stream(exploded, ["word"], "arrived_at", size, delay, "count")
-
-
-def feed_stream(raw: DataFrame, which: str) -> DataFrame:
-    return feed_rows(raw, which)
+def word_stream(lines: DataFrame) -> DataFrame:
+    """One row per normalised word of a line stream, with the line's arrival."""
+    return lines.select("arrived_at", F.explode(word_list("line")).alias("word"))
 
 
 # Message-log topic ---------------------------------------------------------------
 
-def topic_token_stream(records: DataFrame, topic: str, dedup_delay: str = "1 hour",
-                       buckets: int | None = STATE_BUCKETS) -> DataFrame:
+def topic_token_stream(records: DataFrame, topic: str, buckets: int | None = STATE_BUCKETS) -> DataFrame:
     """Records in the message-log schema (a Kafka subscription or landed records) to
     one row per non-empty token with the word's count so far.
 
-    Positions stored twice are dropped by a streaming de-duplication on
-    ``(partition, offset)`` whose state is bounded by a watermark on the record
-    timestamp: copies arriving up to ``dedup_delay`` behind the newest record are
-    matched in state, later ones are dropped as late. Choose the delay above the
-    source's disorder so that no first delivery is late. Values that are null or not
-    valid UTF-8 are left out.
+    Positions stored twice count once, however far apart the copies arrive: the state
+    keeps every position seen. Values that are null or not valid UTF-8 are left out.
     """
     lines = (records.where(F.col("topic") == topic)
-             .withWatermark("timestamp", dedup_delay)
-             .dropDuplicatesWithinWatermark(["partition", "offset"])
+             .dropDuplicates(["partition", "offset"])
              .where(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))
              .select("partition", "offset", F.col("value").cast("string").alias("line")))
     tokens = (lines.select("partition", "offset", F.posexplode(space_tokens("line")).alias("pos", "word"))

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 
 TABLES = ["text_lines", "topic_messages", "signal_lines", "feed_lines", "shop_orders",
-          "students", "exam_scores", "key_values"]
+          "students", "exam_scores", "key_values", "offset_commits"]
 
 
 def data_dir(scale: str) -> str:

@@ -8,6 +8,9 @@ from streamlytics.plans import feeds, keyed, sales, students, topics, traffic, w
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (feeds.session_length_profile, feeds.SESSION_LENGTHS_SQL),
+    (topics.topic_consumer_lag, topics.CONSUMER_LAG_SQL),
+    (students.student_report_cards, students.REPORT_CARDS_SQL),
     (words.word_count, words.TOKEN_COUNTS_SQL),
     (words.running_word_count, words.RUNNING_TOKEN_COUNTS_SQL),
     (words.split_tokens, words.LINE_TOKENS_SQL),
