@@ -79,11 +79,14 @@ def frame(compressor: zstandard.ZstdCompressor, data: bytes) -> bytes:
 
 
 def build_dictionary(samples: list[bytes]) -> bytes:
-    """A trained dictionary, or the samples themselves where they are too few to train on."""
+    """A trained dictionary, or the samples themselves where they are too few to train on. It never
+    holds the separator, as it stands in the files as it is."""
+    samples = [s.replace(SEPARATOR, b"") for s in samples]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(samples)[-DICTIONARY_BYTES:]
+        dictionary = b"".join(samples)[-DICTIONARY_BYTES:]
+    return b"" if SEPARATOR in dictionary else dictionary
 
 
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0, id_col: str = "page_id",
