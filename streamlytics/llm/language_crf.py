@@ -237,7 +237,8 @@ def language(text: Column, model: LanguageModel) -> Column:
     return F.pandas_udf(of, "lang string, score double")(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is unknown or less likely than ``min_score``."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose language is unknown or, if ``min_score`` is given, less likely
+    than that; texts that mix languages have low scores, so by default only the unknown go."""
     found = docs.select(F.struct(*docs.columns).alias("row"), language(F.col(text_col), model).alias("found"))
     return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
