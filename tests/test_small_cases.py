@@ -85,10 +85,10 @@ def test_record_so_far_ties_go_to_the_earliest(spark):
 
 
 def test_course_totals_relabel_later_rows(spark):
-    rows = [(1, 1, "English", 98), (2, 2, "English", 88), (3, 1, "Math", 78), (4, 2, "Match", 68)]
+    rows = [(1, 7, "history", 41), (2, 9, "physics", 67), (3, 7, "physics", 12), (4, 9, "history", 30), (5, 7, "art", 5)]
     df = spark.createDataFrame(rows, "seq bigint, student_id bigint, course string, score int")
     got = sorted(tuple(r) for r in keyed.course_totals(df).collect())
-    assert got == [(1, 1, "English", 98), (2, 2, "English", 88), (3, 1, "Sum", 176), (4, 2, "Sum", 156)]
+    assert got == [(1, 7, "history", 41), (2, 9, "physics", 67), (3, 7, "Sum", 53), (4, 9, "Sum", 97), (5, 7, "Sum", 58)]
 
 
 def test_pairs_of_values_average(spark):
@@ -145,9 +145,10 @@ def test_sessions_split_on_more_than_the_gap(spark):
     assert got == [("u", t, t + 10 * s, 2), ("u", t + 11 * s, t + 16 * s, 1), ("v", t, t + 5 * s, 1)]
 
 
-# The watermark trace: 5 s windows, 3 s delay, 3 s lateness (id, count, event ms).
-TRACE = [("1001", 3, 1000), ("1001", 2, 2000), ("1002", 2, 2000), ("1002", 3, 3000), ("1001", 5, 5000),
-         ("1001", 3, 8000), ("1001", 2, 4000), ("1001", 3, 12000), ("1001", 2, 3000), ("1001", 2, 4000)]
+# Made-up signals (id, count, event ms) for 5 s windows, 3 s delay and 3 s lateness: two windows
+# get a correction, one row comes too late for it, and one window is never corrected.
+TRACE = [("21", 4, 12500), ("22", 1, 14000), ("21", 6, 17500), ("22", 2, 13000), ("21", 1, 18200),
+         ("21", 7, 11000), ("22", 9, 25500), ("22", 5, 14500), ("21", 3, 19000), ("22", 2, 26500)]
 
 
 def _trace(spark):
@@ -157,22 +158,23 @@ def _trace(spark):
 
 def test_trace_watermarks_and_status(spark):
     st = {r.seq: (r.wm, r.status) for r in traffic.stamped(signal_rows(_trace(spark)), rows_per_block=3).collect()}
-    assert [st[i][0] for i in range(1, 11)] == [None, -2001, -1001, -1001, -1, 1999, 4999, 4999, 8999, 8999]
+    assert [st[i][0] for i in range(1, 11)] == [
+        None, 9499, 10999, 14499, 14499, 15199, 15199, 22499, 22499, 22499]
     statuses = [st[i][1] for i in range(1, 11)]
-    assert statuses == ["on_time"] * 6 + ["allowed_late", "on_time", "too_late", "too_late"]
+    assert statuses == ["on_time"] * 5 + ["allowed_late", "on_time", "too_late", "allowed_late", "on_time"]
 
 
 def test_trace_firings_and_side_output(spark):
     rows = signal_rows(_trace(spark))
     got = sorted(tuple(r) for r in traffic.traffic_firings(rows, rows_per_block=4).collect())
-    assert got == [("1001", 0, 5000, 0, 5), ("1001", 0, 5000, 1, 7), ("1001", 5000, 10000, 0, 8),
-                   ("1001", 10000, 15000, 0, 3), ("1002", 0, 5000, 0, 5)]
+    assert got == [("21", 10000, 15000, 0, 4), ("21", 10000, 15000, 1, 11), ("21", 15000, 20000, 0, 7),
+                   ("21", 15000, 20000, 1, 10), ("22", 10000, 15000, 0, 3), ("22", 25000, 30000, 0, 11)]
     late = sorted(r.seq for r in traffic.late_rows(rows).collect())
-    assert late == [9, 10]
+    assert late == [8]
     no_lateness = traffic.stamped(rows, lateness_ms=0)
     closed = sorted(tuple(r) for r in lateness.closed_totals(no_lateness, ["light_id"], "count").collect())
-    assert closed == [("1001", 0, 5000, 5), ("1001", 5000, 10000, 8), ("1001", 10000, 15000, 3),
-                      ("1002", 0, 5000, 5)]
+    assert closed == [("21", 10000, 15000, 4), ("21", 15000, 20000, 7), ("22", 10000, 15000, 3),
+                      ("22", 25000, 30000, 11)]
     final = {}
     for light, start, end, firing, total in got:
         if firing >= final.get((light, start), (-1, 0))[0]:
