@@ -222,8 +222,9 @@ class Aggregate:
     result_schema: str
 
 
-def aggregate_udaf(df: DataFrame, keys: list[str], agg: Aggregate) -> DataFrame:
-    """Per key: partial accumulators per partition, then merged per key."""
+def aggregate_udaf(df: DataFrame, keys: list[str], agg: Aggregate, held_keys: int = 100_000) -> DataFrame:
+    """Per key: partial accumulators per partition, then merged per key. A task passes its
+    accumulators on once it holds ``held_keys`` of them."""
     spark = df.sparkSession
     key_fields = [f for f in df.schema.fields if f.name in keys]
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
@@ -231,14 +232,19 @@ def aggregate_udaf(df: DataFrame, keys: list[str], agg: Aggregate) -> DataFrame:
     partial_schema = f"{key_ddl}, {agg.acc_schema}"
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def frame():
+            return pd.DataFrame.from_records([(*k, *a) for k, a in accs.items()], columns=[*keys, *acc_names])
+
         accs: dict = {}
         for batch in batches:
             for key, rows in batch.groupby(keys, sort=False, dropna=False):
                 key = key if isinstance(key, tuple) else (key,)
-                accs[key] = agg.add(accs.get(key, agg.create()), rows)
+                accs[key] = agg.add(accs[key] if key in accs else agg.create(), rows)
+            if len(accs) >= held_keys:  # keys seen again start over; the merge adds the parts up
+                yield frame()
+                accs = {}
         if accs:
-            yield pd.DataFrame.from_records([(*k, *a) for k, a in accs.items()],
-                                            columns=[*keys, *acc_names])
+            yield frame()
 
     result_names = [f.name for f in spark.createDataFrame([], agg.result_schema).schema.fields]
     out_names = [*keys, *result_names]

@@ -66,25 +66,17 @@ def stamp(rows: DataFrame, *, time_ms: str, order: str, size_ms: int, delay_ms:
 def firings(stamped: DataFrame, keys, value: str, order: str) -> DataFrame:
     """The firing log: ``keys, window_start_ms, window_end_ms, firing, total``.
 
-    On-time rows are pre-aggregated map-side; only allowed-late rows are sorted, per
-    window. Both sides come out hash-partitioned by (keys, window), so the join adds
-    no further exchange.
+    The watermark never falls, so a window's on-time rows all come before its late ones and
+    one running total per window gives every firing: the rows are read and shuffled once.
     """
-    keys = list(keys)
     win = [*keys, "window_start_ms", "window_end_ms"]
-    on_time = (stamped.where(F.col("status") == ON_TIME)
-               .groupBy(*win).agg(F.sum(value).alias("on_total")))
-    w = Window.partitionBy(*win).orderBy(order)
-    late = (stamped.where(F.col("status") == ALLOWED_LATE)
-            .select(*win, order, value)
-            .withColumns({"firing": F.row_number().over(w),
-                          "late_total": F.sum(value).over(
-                              w.rowsBetween(Window.unboundedPreceding, Window.currentRow))}))
-    corrected = (late.join(on_time, on=win, how="left")
-                 .select(*win, F.col("firing"),
-                         (F.coalesce(F.col("on_total"), F.lit(0)) + F.col("late_total")).alias("total")))
-    first = on_time.select(*win, F.lit(0).alias("firing"), F.col("on_total").alias("total"))
-    return first.unionByName(corrected)
+    rows = stamped.where(F.col("status") != TOO_LATE).withColumn("__late", F.col("status") == ALLOWED_LATE)
+    w = Window.partitionBy(*win).orderBy("__late", order)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log = rows.select(*win, "__late", F.lead("__late", 1, True).over(w).alias("__last"),
+                      F.count_if("__late").over(so_far).cast("int").alias("firing"),
+                      F.sum(value).over(so_far).alias("total"))
+    return log.where(F.col("__late") | F.col("__last")).select(*win, "firing", "total")
 
 
 def closed_totals(stamped: DataFrame, keys, value: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlytics.functions.timecols import utc_date
 from streamlytics.operators.combine import co_map, union_all
-from streamlytics.operators.records import feed_rejects, feed_rows
+from streamlytics.operators.records import FEED_VALUE_KINDS, feed_rejects, feed_rows, parse_feed
+from streamlytics.operators.running import running
 from streamlytics.operators.windows import sessions, tumbling
 from streamlytics.tables import load
 
@@ -69,6 +71,31 @@ def co_mapped_user_feeds(spark, base_dir):
         {"seq": F.col("seq"), "user_id": F.col("user_id"), "item": F.col("score").cast("string")})
 
 
+def transitions(actions: DataFrame, gap_seconds: int = 300, **kw) -> DataFrame:
+    """How often an action follows another of the same user within ``gap_seconds``, and the mean
+    time between the two. Actions are compared in lower case without spaces around them."""
+    timed = actions.select("user_id", "seq", F.unix_micros("received_at").alias("at"), F.lower(F.trim("action")).alias("to_action"))
+    line = F.struct("at", "seq", F.col("to_action").alias("action"))
+    follows = running(timed, ["user_id"], ["at", "seq"], {"before": ("max", line)}, exclusive=True, **kw)
+    gap = F.col("at") - F.col("before.at")
+    return (follows.where(gap <= gap_seconds * 1_000_000).groupBy(F.col("before.action").alias("from_action"), "to_action")
+            .agg(F.count(F.lit(1)).alias("times"), (F.avg(gap) / 1e6).alias("avg_seconds")))
+
+
+def action_transitions(spark, base_dir):
+    """How users go from one action to the next within a session."""
+    return transitions(_feed(spark, base_dir, "actions"))
+
+
+def daily_user_summary(spark, base_dir):
+    """One row per user and day over the actions, scores and amounts feeds, from one scan."""
+    lines = parse_feed(load(spark, base_dir, "feed_lines").where(F.col("feed").isin(*FEED_VALUE_KINDS)))
+    kept = lines.where(F.col("reject_reason").isNull())
+    return kept.groupBy(utc_date("received_at").alias("day"), "user_id").agg(
+        F.count("action").alias("actions"), F.count("score").alias("scores"), F.avg("score").alias("avg_score"),
+        F.count("amount").alias("amounts"), F.sum("amount").alias("total_amount"))
+
+
 def feed_line_rejects(spark, base_dir):
     """Feed lines that cannot be parsed for their feed, with the reason."""
     return feed_rejects(load(spark, base_dir, "feed_lines")).select("seq", "feed", "line", "reason")
@@ -99,6 +126,23 @@ SCORES_SQL = f"SELECT * FROM ({FEED_FIELDS_SQL}) WHERE feed = 'scores' AND len(f
 AMOUNTS_SQL = f"SELECT * FROM ({FEED_FIELDS_SQL}) WHERE feed = 'amounts' AND len(f) >= 2 AND amount IS NOT NULL"
 
 
+TRANSITIONS_SQL = f"""
+SELECT from_action, to_action, count(*)::BIGINT AS times, avg(gap) / 1e6 AS avg_seconds FROM (
+  SELECT lag(a) OVER w AS from_action, a AS to_action, epoch_us(received_at) - lag(epoch_us(received_at)) OVER w AS gap
+  FROM (SELECT *, lower(trim(v)) AS a FROM ({ACTIONS_SQL})) WINDOW w AS (PARTITION BY user_id ORDER BY received_at, seq))
+WHERE gap <= 300000000 GROUP BY from_action, to_action
+"""
+
+DAILY_USERS_SQL = f"""
+SELECT received_at::DATE AS day, user_id, count(*) FILTER (feed = 'actions')::BIGINT AS actions,
+       count(*) FILTER (feed = 'scores')::BIGINT AS scores, avg(score) FILTER (feed = 'scores') AS avg_score,
+       count(*) FILTER (feed = 'amounts')::BIGINT AS amounts, sum(amount) FILTER (feed = 'amounts') AS total_amount
+FROM ({FEED_FIELDS_SQL}) WHERE len(f) >= 2 AND (feed = 'actions' OR feed = 'scores' AND score IS NOT NULL
+                                               OR feed = 'amounts' AND amount IS NOT NULL)
+GROUP BY ALL
+"""
+
+
 def _window_sql(rows_sql: str, size_us: int, agg: str) -> str:
     return f"""
 SELECT user_id, make_timestamp(b * {size_us}) AS window_start, make_timestamp(b * {size_us} + {size_us}) AS window_end,

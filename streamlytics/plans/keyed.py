@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.operators.layout import partition_profile, route
+from streamlytics.operators.layout import route
 from streamlytics.operators.running import (DEFAULT_ROWS_PER_BLOCK, count_window_avg, running, running_max_by,
                                             running_min_by, running_reduce)
 from streamlytics.tables import load
@@ -130,7 +130,7 @@ def route_scores_by_course(spark, base_dir):
 
 def route_partition_profile(spark, base_dir):
     """Rows landed per partition under the course routing rule."""
-    return partition_profile(routed_scores(_scores(spark, base_dir)))
+    return _scores(spark, base_dir).groupBy(course_partition().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 # DuckDB SQL of the expected results over the same tables, used by the tests
@@ -150,6 +150,11 @@ RUNNING_SUM_SQL = _running_value_sql("sum", "running_sum")
 RUNNING_MAX_SQL = _running_value_sql("max", "running_max")
 RUNNING_MIN_SQL = _running_value_sql("min", "running_min")
 
+RUNNING_VALUES_SQL = """
+SELECT seq, k, sum(v) OVER w::BIGINT AS running_sum, max(v) OVER w AS running_max, min(v) OVER w AS running_min
+FROM key_values WINDOW w AS (PARTITION BY k ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 INCREMENTED_VALUES_SQL = "SELECT seq, k, v + 1 AS v_plus_one FROM key_values"
 VALUES_ABOVE_3_SQL = "SELECT seq, k, v FROM key_values WHERE v > 3"
 

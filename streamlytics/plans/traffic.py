@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlytics.functions.timecols import utc_date_of_ms
+from streamlytics.functions.timecols import floor_to, utc_date_of_ms
 from streamlytics.operators import lateness
 from streamlytics.operators.layout import key_partition, random_shards, rebalance
 from streamlytics.operators.ranking import top_k
@@ -24,6 +24,7 @@ from streamlytics.tables import load
 WINDOW_MS = 5000
 DELAY_MS = 3000
 LATENESS_MS = 3000
+HOUR_MS = 3_600_000
 # Seed of the reproducible shard hash.
 SHARD_SEED = 42
 
@@ -94,14 +95,26 @@ def disorder_profile(rows: DataFrame, blocking: Blocking | None = None) -> DataF
 def hot_keys(rows: DataFrame) -> DataFrame:
     """Rows and share per light, ranked by rows (ties by light id).
 
-    The ranking runs on the per-light table (one row per light), not on the input.
+    Lights with equally many rows are ranked among themselves, behind all lights with more;
+    only the table of distinct row counts is ordered as a whole.
     """
     per_light = rows.groupBy("light_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = Window.partitionBy()
-    ranked = Window.orderBy(F.desc("rows"), F.asc("light_id"))
-    return per_light.select("light_id", "rows",
-                            (F.col("rows") / F.sum("rows").over(total)).alias("share"),
-                            F.row_number().over(ranked).alias("rnk"))
+    sizes = per_light.groupBy(F.col("rows").alias("size")).agg(F.count(F.lit(1)).alias("lights"))
+    above = Window.orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = sizes.select("size", F.coalesce(F.sum("lights").over(above), F.lit(0)).alias("ahead"),
+                         F.sum(F.col("size") * F.col("lights")).over(Window.partitionBy()).alias("all"))
+    place = F.row_number().over(Window.partitionBy("rows").orderBy("light_id"))
+    return per_light.join(ahead, F.col("rows") == F.col("size")).select(
+        "light_id", "rows", (F.col("rows") / F.col("all")).alias("share"), (F.col("ahead") + place).cast("int").alias("rnk"))
+
+
+def against_usual(rows: DataFrame) -> DataFrame:
+    """Per light and hour of event time: vehicles, the median over the light's hours, and the
+    difference. A jam, a closure or a faulty sensor shows as a large deviation."""
+    hour = floor_to(F.col("event_ms"), HOUR_MS)
+    totals = rows.groupBy("light_id", hour.alias("hour_start_ms")).agg(F.sum("count").alias("total"))
+    usual = F.median("total").over(Window.partitionBy("light_id"))
+    return totals.withColumn("usual", usual).withColumn("deviation", F.col("total") - F.col("usual"))
 
 
 def lateness_per_light(rows: DataFrame, blocking: Blocking | None = None) -> DataFrame:
@@ -156,6 +169,11 @@ def light_outage_report(spark, base_dir):
     return outages(parsed(spark, base_dir), OUTAGE_GAP_MS)
 
 
+def traffic_against_usual(spark, base_dir):
+    """Per light and hour, vehicles counted compared with the light's usual hour."""
+    return against_usual(parsed(spark, base_dir))
+
+
 def late_rows_per_light(spark, base_dir):
     """Per light, how many of its rows arrived allowed late or too late."""
     return lateness_per_light(parsed(spark, base_dir), blocking=arrival_blocks(spark, base_dir))
@@ -344,6 +362,13 @@ SELECT light_id, count(*)::BIGINT AS rows, count(*) / sum(count(*)) OVER () AS s
 FROM ({SIGNAL_ROWS_SQL}) GROUP BY light_id
 """
 
+AGAINST_USUAL_SQL = f"""
+SELECT *, total - usual AS deviation FROM (
+  SELECT *, median(total) OVER (PARTITION BY light_id)::DOUBLE AS usual FROM (
+    SELECT light_id, event_ms - ((event_ms % 3600000) + 3600000) % 3600000 AS hour_start_ms, sum(count)::BIGINT AS total
+    FROM ({SIGNAL_ROWS_SQL}) GROUP BY ALL))
+"""
+
 SIGNAL_LAYOUT_ROWS_SQL = f"SELECT seq, light_id, count, event_ms FROM ({SIGNAL_ROWS_SQL})"
 
 QUARANTINE_SQL = """

@@ -45,15 +45,17 @@ def stream_writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: st
 # Ingest ---------------------------------------------------------------------------
 
 def start_line_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                      files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = None, trigger: dict | None = None,
+                      final_line: bool = False) -> StreamingQuery:
     """Text files landing in a folder, appended to a table as numbered lines
     (``source, line_no, line``), each file exactly once: the source checkpoints the
     files it delivered and each micro-batch's lines are written under its batch id.
-    Large files are read in splits by many tasks. ``read_log`` reads the table."""
+    Large files are read in splits by many tasks; ``final_line`` as in ``sources.files``.
+    ``read_log`` reads the table."""
     lines = line_stream(spark, landing, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(number_split_lines(batch), target, batch_id)
+        sinks.write_batch(number_split_lines(batch, final_line), target, batch_id)
 
     return stream_writer(lines, checkpoint, trigger).foreachBatch(write).start()
 
@@ -245,7 +247,7 @@ def start_order_delivery(spark: SparkSession, landing: str, store: str, checkpoi
                          group_size: int = 100, files_per_batch: int | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Deliver every order row to a store folder in groups of ``group_size`` rows
-    (one file per group), rows unchanged, copies kept."""
+    (a Parquet row group each), rows unchanged, copies kept."""
     orders = table_stream(spark, landing, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -10,8 +10,8 @@ batch id and overwrites its own folder: running a batch twice leaves one copy.
 * versioned tables     state that a batch reads (version n-1) and rewrites
                        (version n); a retry reads the same input and writes the
                        same output. Old versions this run wrote are pruned.
-* ``write_in_groups``  delivers a batch in groups of at most ``size`` rows, one file
-                       per group, the last group possibly short.
+* ``write_in_groups``  delivers a batch in groups of at most ``size`` rows, one Parquet
+                       row group each, the last group possibly short.
 """
 
 from __future__ import annotations
@@ -184,14 +184,14 @@ def write_in_groups(df: DataFrame, target: str, batch_id: int, size: int, order,
 
     Rows are numbered in ``order`` and group g holds rows ``g*size .. g*size+size-1``.
     Whole groups are spread over at most ``tasks`` tasks (default: the shuffle
-    partition count) and sorted by group, and the writer starts a new file every
-    ``size`` rows, so every file is exactly one group and only the micro-batch's last
-    group may be short. Re-running the batch rewrites the same folder.
+    partition count) and sorted by group. Each group is a Parquet row group, so files
+    follow the tasks, not the rows, and only the micro-batch's last group may be short.
+    Re-running the batch rewrites the same folder.
     """
     spark = df.sparkSession
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = row_index(df, order, name="__i")
     grouped = numbered.withColumn("__g", F.floor(F.col("__i") / size).cast("long"))
     (grouped.repartition(tasks, "__g").sortWithinPartitions("__g", "__i").drop("__i", "__g")
-     .write.mode("overwrite").option("maxRecordsPerFile", size)
+     .write.mode("overwrite").option("parquet.block.row.count.limit", size)
      .parquet(f"{target}/{BATCH}={batch_id}"))

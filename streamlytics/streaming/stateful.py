@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
@@ -184,8 +185,6 @@ def _bucket_fold(stream: DataFrame, keys: list[str], order: list[str], buckets:
     """``step(rows, previous) -> (output, new_state)``; rows are sorted by keys then
     order; ``previous`` / ``new_state`` are frames with one row per key (columns: the
     keys and the ``state_fields``)."""
-    from pyspark.sql import functions as F
-
     types = dict(stream.dtypes)
     state_cols = [(k, types[k]) for k in keys] + state_fields
     state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in state_cols)
@@ -265,10 +264,12 @@ def bucketed_course_totals(stream: DataFrame, buckets: int) -> DataFrame:
                         [("n", "bigint"), ("total", "bigint")])
 
 
-def bucketed_best_record(stream: DataFrame, buckets: int) -> DataFrame:
+def bucketed_best_record(stream: DataFrame, buckets: int, largest: bool = True) -> DataFrame:
     """``best_record_stream`` with bucketed state: the state's best record of each key
     leads the key's rows, then a grouped running maximum picks the earliest record
-    holding each new maximum."""
+    holding each new maximum. Without ``largest``, the record with the lowest score."""
+    sign = 1 if largest else -1
+
     def step(rows, previous):
         batch = rows[["student_id", "seq", "course", "score"]].assign(__carried=False)
         if len(previous):
@@ -278,7 +279,7 @@ def bucketed_best_record(stream: DataFrame, buckets: int) -> DataFrame:
             batch = pd.concat([carried, batch], ignore_index=True)
             batch = batch.sort_values(["student_id", "__carried", "seq"], ascending=[True, False, True],
                                       kind="mergesort", ignore_index=True)
-        score = batch["score"].astype("int64")
+        score = batch["score"].astype("int64") * sign
         g = score.groupby(batch["student_id"], sort=False)
         earlier = g.cummax().groupby(batch["student_id"], sort=False).shift()
         fresh = earlier.isna() | (score > earlier)
@@ -288,7 +289,7 @@ def bucketed_best_record(stream: DataFrame, buckets: int) -> DataFrame:
                              "seq": batch["seq"].astype("int64"),
                              "best_seq": batch["seq"].to_numpy()[pick].astype("int64"),
                              "best_course": batch["course"].to_numpy()[pick],
-                             "best_score": score.to_numpy()[pick].astype("int32"),
+                             "best_score": (score * sign).to_numpy()[pick].astype("int32"),
                              "__carried": batch["__carried"]})
         out = best[~best["__carried"]].drop(columns="__carried")
         last = best.groupby("student_id", sort=False)[["best_seq", "best_course", "best_score"]].last()
@@ -329,3 +330,31 @@ def bucketed_pair_means(stream: DataFrame, buckets: int, size: int = 2) -> DataF
 
     return _bucket_fold(stream, ["k"], ["seq"], buckets, step, "k bigint, block int, avg_v double",
                         [("n", "bigint"), ("partial", "bigint")])
+
+
+def bucketed_running_values(stream: DataFrame, buckets: int) -> DataFrame:
+    """After every row (``seq, k, v``), the sum, largest and smallest value of its key so far;
+    null values are skipped, and a key without any other value yet has nulls."""
+    low, high = np.iinfo("int64").min, np.iinfo("int64").max
+    parts = {"running_sum": (0, "cumsum", np.add), "running_max": (low, "cummax", np.maximum), "running_min": (high, "cummin", np.minimum)}
+
+    def step(rows, previous):
+        keys = rows["k"].astype("int64")
+        known = previous.set_index("k")
+
+        def upto(values, name, start, fold, merge):
+            before = known[name].reindex(keys, fill_value=start).to_numpy("int64")
+            return merge(getattr(pd.Series(values).groupby(keys.to_numpy()), fold)().to_numpy("int64"), before)
+
+        seen, v = rows["seen"].to_numpy("int64"), rows["v"].to_numpy("int64")
+        n = upto(seen, "n", 0, "cumsum", np.add)
+        found = {name: upto(np.where(seen > 0, v, start), name, start, fold, merge) for name, (start, fold, merge) in parts.items()}
+        state = pd.DataFrame({"k": keys, "n": n, **found}).groupby("k", sort=False, as_index=False).last()
+        kept = previous[~previous["k"].isin(state["k"])]
+        out = pd.DataFrame({"seq": rows["seq"], "k": keys, **{
+            name: pd.arrays.IntegerArray(values, n == 0) for name, values in found.items()}})
+        return out, pd.concat([kept, state]) if len(kept) else state
+
+    rows = stream.select("seq", "k", F.coalesce("v", F.lit(0)).cast("bigint").alias("v"), F.col("v").isNotNull().cast("int").alias("seen"))
+    return _bucket_fold(rows, ["k"], ["seq"], buckets, step, "seq bigint, k bigint, running_sum bigint, running_max bigint, running_min bigint",
+                        [("n", "bigint"), *[(name, "bigint") for name in parts]])

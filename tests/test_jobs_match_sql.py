@@ -11,6 +11,9 @@ CASES = [
     (feeds.session_length_profile, feeds.SESSION_LENGTHS_SQL),
     (topics.topic_consumer_lag, topics.CONSUMER_LAG_SQL),
     (students.student_report_cards, students.REPORT_CARDS_SQL),
+    (feeds.action_transitions, feeds.TRANSITIONS_SQL),
+    (feeds.daily_user_summary, feeds.DAILY_USERS_SQL),
+    (traffic.traffic_against_usual, traffic.AGAINST_USUAL_SQL),
     (words.word_count, words.TOKEN_COUNTS_SQL),
     (words.running_word_count, words.RUNNING_TOKEN_COUNTS_SQL),
     (words.split_tokens, words.LINE_TOKENS_SQL),

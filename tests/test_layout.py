@@ -7,6 +7,7 @@ import collections
 
 from pyspark.sql import functions as F
 
+from streamlytics.operators.layout import partition_profile
 from streamlytics.plans import keyed, students, traffic, words
 
 
@@ -55,6 +56,7 @@ def test_route_rule_places_rows(spark, sf001):
     assert bad == 0
     profile = {r.partition: r.rows for r in keyed.route_partition_profile(spark, sf001).collect()}
     assert sum(profile.values()) == routed.count()
+    assert profile == {r.partition: r.rows for r in partition_profile(routed.drop("partition")).collect()}
 
 
 def test_replicas_land_in_their_partition(spark, sf001):

@@ -161,9 +161,11 @@ def test_groups_of_at_most_100_rows_and_retry(spark, tmp_path):
     sinks.write_in_groups(df, store, 0, 100, ["order_id"], tasks=2)
     sinks.write_in_groups(df, store, 0, 100, ["order_id"], tasks=2)  # the same batch again
     files = sorted(p for p in os.listdir(os.path.join(store, "batch_id=0")) if p.endswith(".parquet"))
-    tables = [pq.read_table(os.path.join(store, "batch_id=0", p)) for p in files]
+    assert len(files) <= 2  # files follow the tasks
+    stored = [pq.ParquetFile(os.path.join(store, "batch_id=0", p)) for p in files]
+    tables = [f.read_row_group(i) for f in stored for i in range(f.num_row_groups)]
     assert sorted(t.num_rows for t in tables) == [50, 100, 100]
-    # each file holds one run of consecutive ids: one group
+    # each row group holds one run of consecutive ids
     for t in tables:
         ids = sorted(t.column("order_id").to_pylist())
         assert ids == list(range(ids[0], ids[0] + len(ids))) and ids[0] % 100 == 0
