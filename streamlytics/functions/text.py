@@ -37,9 +37,3 @@ def word_list(line) -> Column:
     """Array of the line's normalised lower-case words, empty strings removed."""
     parts = F.split(F.lower(_col(line)), NON_WORD, -1)
     return F.filter(parts, lambda w: w != "")
-
-
-def explode_tokens(df, line_col: str, out_col: str, pos_col: str = "pos", tokens=space_tokens):
-    """One row per token with its 0-based position; other columns are kept."""
-    rest = [c for c in df.columns if c != line_col]
-    return df.select(*rest, F.posexplode(tokens(line_col)).alias(pos_col, out_col))

@@ -1,4 +1,4 @@
-"""Top-k per group and group totals.
+"""Top-k per group.
 
 ``top_k`` filters ``row_number() <= k`` over a ranking window; Catalyst turns that into
 a ``WindowGroupLimit`` so each task keeps only k rows per group before and after the
@@ -17,8 +17,3 @@ def top_k(df: DataFrame, groups, order, k: int, rank: str = "rnk") -> DataFrame:
     break every tie for a stable answer."""
     w = Window.partitionBy(*groups).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
-
-
-def with_group_total(df: DataFrame, groups, value: str, name: str = "total") -> DataFrame:
-    """Add the group's total of ``value`` to each row."""
-    return df.withColumn(name, F.sum(value).over(Window.partitionBy(*groups)))

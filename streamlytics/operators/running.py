@@ -17,6 +17,7 @@ fits in one block the plan is a single window.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,34 +35,60 @@ _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 _MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
+# Shares of the rows at which the order column is looked up before it is cut; closer
+# together at both ends, where single values may lie far from the others.
+SHARES = sorted({i / 16 for i in range(1, 16)} | {s for k in range(5, 14) for s in (2.0 ** -k, 1 - 2.0 ** -k)})
+
+
 @dataclass(frozen=True)
 class Blocking:
-    """How the leading order column is cut: ``block = floor((order - origin) / width)``."""
+    """How the leading order column is cut: ``blocks`` of equal ``width`` from ``origin`` on, up
+    to where ``later`` takes over and numbers on."""
 
     origin: int
     width: int
     blocks: int
+    later: Blocking | None = None
+
+    @property
+    def total(self) -> int:
+        return self.blocks + (self.later.total if self.later else 0)
+
+    def number(self, order: Column, first: int = 0) -> Column:
+        """The block of each row, rising with ``order``."""
+        own = floor_div(order - F.lit(self.origin), self.width) + F.lit(first)
+        if not self.later:
+            return own
+        return F.when(order < self.later.origin, own).otherwise(self.later.number(order, first + self.blocks))
 
 
 def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 min_blocks: int = 1) -> Blocking:
-    """Choose block width from the range and count of the leading order column.
+    """Cut the leading order column into blocks of about as many rows each.
 
     Runs one small aggregate (a single result row).
     """
-    lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()
-    return plan_blocks_from(lo, hi, n, min_blocks, rows_per_block)
+    lo, hi, n, values = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1)), F.percentile_approx(lead, SHARES, 1 << 15)).first()
+    return plan_blocks_from(lo, hi, n, min_blocks, rows_per_block, values)
 
 
-def plan_blocks_from(lo, hi, n, min_blocks: int = 1,
-                     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> Blocking:
-    """Blocking from known smallest and largest order values and row count."""
+def plan_blocks_from(lo, hi, n, min_blocks: int = 1, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     values=None) -> Blocking:
+    """Blocking from known smallest and largest order values and row count, and the order
+    column's ``values`` at SHARES of the rows; without them blocks have equal width."""
     if not n or lo is None:
         return Blocking(0, 1, 1)
     lo, hi = int(lo), int(hi)
     blocks = max(1, min_blocks, -(-n // rows_per_block))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return Blocking(lo, width, -(-(hi - lo + 1) // width))
+    starts = [(lo, 0.0)]
+    for value, share in zip(values or [], SHARES):
+        if value > starts[-1][0] and share - starts[-1][1] >= 1 / blocks:
+            starts.append((int(value), share))
+    found = None
+    for (start, share), (end, end_share) in reversed(list(zip(starts, [*starts[1:], (hi + 1, 1.0)]))):
+        width = max(1, -(-(end - start) // math.ceil(blocks * (end_share - share))))
+        found = Blocking(start, width, -(-(end - start) // width), found)
+    return found
 
 
 def _combine(kind: str, inner: Column, before: Column) -> Column:
@@ -104,7 +131,7 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
             min_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocking = plan_blocks(df, lead, rows_per_block, min_blocks or 1)
 
-    if blocking.blocks <= 1:
+    if blocking.total <= 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return base.select(*kept, *[
             _AGG[k](F.col(f"__in{i}")).over(w).alias(n) for i, (n, k) in enumerate(zip(names, kinds))])
@@ -114,7 +141,7 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
     key = ["__key"] if keys else []
     if keys:
         base = base.withColumn("__key", F.struct(*keys))
-    base = base.withColumn("__blk", floor_div(F.col(lead) - F.lit(blocking.origin), blocking.width))
+    base = base.withColumn("__blk", blocking.number(F.col(lead)))
     w_in = Window.partitionBy(*key, "__blk").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
     inner = base.select(*kept, *key, "__blk", *[
@@ -128,7 +155,7 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
         *[F.col(k).alias("__pkey") for k in key],
         F.col("__blk").alias("__pblk"),
         *[_MERGE[k](F.col(f"__s{i}")).over(w_pre).alias(f"__p{i}") for i, k in enumerate(kinds)])
-    if not keys and blocking.blocks <= MAX_BROADCAST_BLOCKS:
+    if not keys and blocking.total <= MAX_BROADCAST_BLOCKS:
         prefix = F.broadcast(prefix)
     cond = [F.col(k) == F.col("__pkey") for k in key]
     cond.append(F.col("__blk") == F.col("__pblk"))

@@ -48,16 +48,6 @@ def session_window_agg(df: DataFrame, keys, time: str, gap: str, aggs) -> DataFr
                     F.col("__s.end").alias("session_end"), *aggs))
 
 
-def tumbling_ms(df: DataFrame, keys, time_ms: str, size_ms: int, aggs, offset_ms: int = 0) -> DataFrame:
-    """Aggregate per key and tumbling window of an epoch-millisecond column."""
-    start = floor_to(F.col(time_ms), size_ms, offset_ms)
-    return (df.withColumn("window_start_ms", start)
-            .groupBy(*keys, "window_start_ms").agg(*[c.alias(n) for n, c in aggs.items()])
-            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
-            .select(*keys, "window_start_ms", "window_end_ms",
-                    *aggs))
-
-
 def sliding_ms(df: DataFrame, keys, time_ms: str, size_ms: int, slide_ms: int, aggs) -> DataFrame:
     """Aggregate per key over windows ``[s, s + size)`` for every ``s`` that is a multiple
     of ``slide``; each row belongs to ``size / slide`` windows (rounded up)."""
@@ -97,9 +87,3 @@ def sessions(df: DataFrame, keys, time: str, gap_seconds: int, order: str,
             .select(*keys, F.timestamp_micros("__session").alias("session_start"),
                     F.timestamp_micros(F.col("__last") + F.lit(gap_us)).alias("session_end"),
                     "lines"))
-
-
-def with_window_ms(df: DataFrame, time_ms: str, size_ms: int, offset_ms: int = 0) -> DataFrame:
-    """Add the bounds of the tumbling window holding each row's epoch-ms time."""
-    start = floor_to(F.col(time_ms), size_ms, offset_ms)
-    return df.withColumns({"window_start_ms": start, "window_end_ms": start + F.lit(size_ms)})

@@ -55,6 +55,12 @@ def topic_token_counts(records: DataFrame, topic: str) -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def committed_offsets(commits: DataFrame) -> DataFrame:
+    """Per consumer group and topic partition, the offset that the group reads next: that of its
+    latest commit, also where an earlier one was higher."""
+    return commits.groupBy("group_id", "topic", "partition").agg(F.max_by("next_offset", "commit_id").alias("next_offset"))
+
+
 def hourly_device_counts(records: DataFrame) -> DataFrame:
     """Messages per topic, device and epoch-aligned hour, once per position."""
     rows = dedup_positions(records.select(*POSITION, "key", "timestamp"))
@@ -161,8 +167,7 @@ WHERE topic = 'feed.lines' AND value IS NOT NULL AND TRY(decode(value)) IS NULL
 def topic_consumer_lag(spark, base_dir):
     """Per consumer group and topic partition, how many stored records are still to be read;
     null where nothing is stored."""
-    commits = load(spark, base_dir, "offset_commits").groupBy("group_id", "topic", "partition").agg(
-        F.max_by("next_offset", "commit_id").alias("next_offset"))
+    commits = committed_offsets(load(spark, base_dir, "offset_commits"))
     newest = load(spark, base_dir, "topic_messages").groupBy("topic", "partition").agg(F.max("offset").alias("newest_offset"))
     return commits.join(newest, ["topic", "partition"], "left").select(
         "group_id", "topic", "partition", "next_offset", "newest_offset",

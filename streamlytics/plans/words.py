@@ -8,7 +8,7 @@ all words costs one partial row per task, not a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.text import space_tokens, word_list
@@ -64,6 +64,18 @@ def top_words(lines: DataFrame, size: str = "1 hour", k: int = 10) -> DataFrame:
         .select("window_start", "rnk", "word", "count")
 
 
+def growing_words(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per hour of arrival, the k words whose use grew most over the hour before, ties by word.
+
+    A word has one row per hour, so comparing its hours never gathers its occurrences."""
+    counted = windowed_words(lines, "1 hour")
+    hours = Window.partitionBy("word").orderBy("window_start")
+    before = F.when(F.lag("window_end").over(hours) == F.col("window_start"), F.lag("count").over(hours))
+    grown = counted.withColumn("growth", F.col("count") - F.coalesce(before, F.lit(0))).where("growth > 0")
+    return top_k(grown, ["window_start"], [F.desc("growth"), F.asc("word")], k) \
+        .select("window_start", "rnk", "word", "count", "growth")
+
+
 def _word_stats(lines: DataFrame, group: str) -> DataFrame:
     """Per group: lines, word occurrences and distinct words (exact, two-level)."""
     per_word = (lines.select(group, F.explode(word_list("line")).alias("word"))
@@ -145,6 +157,11 @@ def window_top_words(spark, base_dir):
     return top_words(_lines(spark, base_dir), "1 hour", 10)
 
 
+def trending_words(spark, base_dir):
+    """Per hour of arrival, the 10 words whose use grew most over the hour before."""
+    return growing_words(_lines(spark, base_dir), 10)
+
+
 def words_per_source(spark, base_dir):
     """Lines, distinct line numbers, words and distinct words per landed file."""
     return source_stats(_lines(spark, base_dir))
@@ -218,6 +235,14 @@ SELECT window_start, rnk::INTEGER AS rnk, word, count FROM (
   GROUP BY b, word) WHERE rnk <= 10
 """
 
+GROWING_WORDS_SQL = f"""
+WITH hourly AS (SELECT epoch_us(arrived_at) // 3600000000 AS h, word, count(*)::BIGINT AS count FROM ({LINE_WORDS_SQL}) GROUP BY ALL)
+SELECT make_timestamp(h * 3600000000) AS window_start, rnk::INTEGER AS rnk, word, count, growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY growth DESC, word) AS rnk FROM (
+    SELECT a.h, a.word, a.count, a.count - coalesce(b.count, 0) AS growth
+    FROM hourly a LEFT JOIN hourly b ON a.word = b.word AND b.h = a.h - 1) WHERE growth > 0) WHERE rnk <= 10
+"""
+
 SOURCE_STATS_SQL = f"""
 SELECT s.source, s.lines, s.distinct_lines, coalesce(w.words, 0)::BIGINT AS words,
        coalesce(w.distinct_words, 0)::BIGINT AS distinct_words

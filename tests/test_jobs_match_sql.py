@@ -21,6 +21,7 @@ CASES = [
     (words.normalized_word_count, words.WORD_COUNTS_SQL),
     (words.windowed_word_count, words.WINDOWED_WORD_COUNTS_SQL),
     (words.window_top_words, words.HOURLY_TOP_WORDS_SQL),
+    (words.trending_words, words.GROWING_WORDS_SQL),
     (words.words_per_source, words.SOURCE_STATS_SQL),
     (words.distinct_words_per_day, words.DAILY_VOCABULARY_SQL),
     (words.repeated_text_lines, words.REPEATED_LINES_SQL),

@@ -46,6 +46,17 @@ def test_late_rows_reach_their_window(spark, tmp_path):
         ("a", 9, 2, 3, 8), ("a", 12, 1, 7, 7), ("b", 1, 1, None, None)}
 
 
+def test_topic_words_count_each_position_once_from_the_given_offsets(spark, tmp_path):
+    schema = "topic string, partition int, offset bigint, value binary"
+    first = [("lines", 0, 5, b"a b"), ("lines", 0, 3, b"early"), ("other", 0, 6, b"a"), ("lines", 1, 0, b"a  a\tb")]
+    second = [("lines", 0, 5, b"a b"), ("lines", 0, 4, b"b"), ("lines", 0, 7, None), ("lines", 0, 8, b"\xff"), ("lines", 0, 9, b"")]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={i}")
+        records = jobs.table_stream(spark, str(tmp_path / "in"), 1)
+        jobs.start_topic_word_count(records, "lines", {0: 4}, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert dict(map(tuple, jobs.read_topic_word_count(spark, str(tmp_path / "table")).collect())) == {"a": 2, "b": 2, "a\tb": 1}
+
+
 def test_largest_hash_stays_in_the_last_shard(spark):
     row = spark.range(1).select(*[shard_of(F.lit(670803588491370468), 32, seed).alias(f"s{seed}") for seed in range(50)]).first()
     assert all(0 <= shard < 32 for shard in row)

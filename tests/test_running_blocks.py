@@ -4,6 +4,7 @@ span many blocks, and jobs built on it keep their answers with small blocks."""
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,11 +57,17 @@ def test_exclusive_global_prefix(spark, rows_per_block):
         best = t if best is None else max(best, t)
 
 
-def test_blocks_cover_the_range(spark):
-    df = spark.createDataFrame([(i * 100,) for i in range(1000)], "seq long")
-    b = plan_blocks(df, "seq", rows_per_block=64)
-    assert b.blocks >= 16 and b.origin == 0
-    assert (99900 - b.origin) // b.width == b.blocks - 1
+# Order values made up for the test: evenly spread, one far below, one far above, and dense at one end.
+@pytest.mark.parametrize("values", [
+    [i * 100 for i in range(5000)], [0, *range(10**9, 10**9 + 4999)], [*range(4999), 10**12], [i**3 for i in range(5000)]])
+def test_blocks_hold_near_equal_rows(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "seq long")
+    b = plan_blocks(df, "seq", rows_per_block=100)
+    rows = [(r.seq, r.block) for r in df.select("seq", b.number(F.col("seq")).alias("block")).collect()]
+    assert [block for _, block in sorted(rows)] == sorted(block for _, block in rows)
+    assert min(block for _, block in rows) == 0 and max(block for _, block in rows) == b.total - 1
+    assert b.origin == min(values) and b.total <= 120
+    assert max(Counter(block for _, block in rows).values()) <= 200
 
 
 def test_row_index_is_dense(spark):
