@@ -31,8 +31,9 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 20
 # Most blocks for which the global prefix table is broadcast (a few MB at most).
 MAX_BROADCAST_BLOCKS = 200_000
 
-_AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+# Aggregates that combine from parts, and what combines them.
+AGGREGATES = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+MERGES = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
 
 # Shares of the rows at which the order column is looked up before it is cut; closer
@@ -117,7 +118,7 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
     """
     keys, order = list(keys), list(order)
     for kind, _ in aggs.values():
-        if kind not in _AGG:
+        if kind not in AGGREGATES:
             raise ValueError(f"unsupported running aggregate {kind!r}")
     lead = order[0]
     names = list(aggs)
@@ -134,7 +135,7 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
     if blocking.total <= 1:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return base.select(*kept, *[
-            _AGG[k](F.col(f"__in{i}")).over(w).alias(n) for i, (n, k) in enumerate(zip(names, kinds))])
+            AGGREGATES[k](F.col(f"__in{i}")).over(w).alias(n) for i, (n, k) in enumerate(zip(names, kinds))])
 
     # One struct column holds the keys: it compares nulls as equal, so the window and the
     # plain equality join below use the same partitioning and rows are shuffled once.
@@ -145,16 +146,16 @@ def running(df: DataFrame, keys, order, aggs: dict, *, exclusive: bool = False,
     w_in = Window.partitionBy(*key, "__blk").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
     inner = base.select(*kept, *key, "__blk", *[
-        _AGG[k](F.col(f"__in{i}")).over(w_in).alias(f"__r{i}") for i, k in enumerate(kinds)])
+        AGGREGATES[k](F.col(f"__in{i}")).over(w_in).alias(f"__r{i}") for i, k in enumerate(kinds)])
 
     summary = base.groupBy(*key, "__blk").agg(*[
-        _AGG[k](F.col(f"__in{i}")).alias(f"__s{i}") for i, k in enumerate(kinds)])
+        AGGREGATES[k](F.col(f"__in{i}")).alias(f"__s{i}") for i, k in enumerate(kinds)])
     w_pre = Window.partitionBy(*key).orderBy("__blk") \
         .rowsBetween(Window.unboundedPreceding, -1)
     prefix = summary.select(
         *[F.col(k).alias("__pkey") for k in key],
         F.col("__blk").alias("__pblk"),
-        *[_MERGE[k](F.col(f"__s{i}")).over(w_pre).alias(f"__p{i}") for i, k in enumerate(kinds)])
+        *[MERGES[k](F.col(f"__s{i}")).over(w_pre).alias(f"__p{i}") for i, k in enumerate(kinds)])
     if not keys and blocking.total <= MAX_BROADCAST_BLOCKS:
         prefix = F.broadcast(prefix)
     cond = [F.col(k) == F.col("__pkey") for k in key]

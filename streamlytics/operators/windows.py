@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import floor_to
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
+from streamlytics.operators.running import AGGREGATES, DEFAULT_ROWS_PER_BLOCK, MERGES, running
 
 
 def window_agg(df: DataFrame, keys, time: str, size: str, aggs, slide: str | None = None,
@@ -50,14 +50,17 @@ def session_window_agg(df: DataFrame, keys, time: str, gap: str, aggs) -> DataFr
 
 def sliding_ms(df: DataFrame, keys, time_ms: str, size_ms: int, slide_ms: int, aggs) -> DataFrame:
     """Aggregate per key over windows ``[s, s + size)`` for every ``s`` that is a multiple
-    of ``slide``; each row belongs to ``size / slide`` windows (rounded up)."""
+    of ``slide``. ``aggs`` maps output names to ``(kind, column)`` as in ``running``.
+
+    Rows are first aggregated per key and slide; only these sums, not the rows, are copied
+    into the ``size / slide`` windows that hold them."""
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
-    n = size_ms // slide_ms
-    last = floor_to(F.col(time_ms), slide_ms)
-    starts = F.sequence(last - F.lit((n - 1) * slide_ms), last, F.lit(slide_ms))
-    return (df.withColumn("window_start_ms", F.explode(starts))
-            .groupBy(*keys, "window_start_ms").agg(*[c.alias(n) for n, c in aggs.items()])
+    panes = df.groupBy(*keys, floor_to(F.col(time_ms), slide_ms).alias("__pane")).agg(
+        *[AGGREGATES[kind](c).alias(n) for n, (kind, c) in aggs.items()])
+    starts = F.sequence(F.col("__pane") - F.lit(size_ms - slide_ms), F.col("__pane"), F.lit(slide_ms))
+    return (panes.withColumn("window_start_ms", F.explode(starts))
+            .groupBy(*keys, "window_start_ms").agg(*[MERGES[kind](n).alias(n) for n, (kind, _) in aggs.items()])
             .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
             .select(*keys, "window_start_ms", "window_end_ms",
                     *aggs))

@@ -227,7 +227,7 @@ def labelled_traffic_output(spark, base_dir):
 def sliding_signal_counts(spark, base_dir):
     """Vehicles and lines per light over 1-minute event-time windows sliding by 10 s."""
     return sliding_ms(parsed(spark, base_dir), ["light_id"], "event_ms", 60_000, 10_000,
-                      {"total": F.sum("count"), "lines": F.count(F.lit(1))})
+                      {"total": ("sum", F.col("count")), "lines": ("count", F.lit(1))})
 
 
 def daily_top_lights(spark, base_dir):

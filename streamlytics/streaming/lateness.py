@@ -99,7 +99,7 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
             keep = merged.where(F.lit(wm) < F.col("window_end_ms") - 1 + F.lit(lateness_ms))
         sinks.write_version(keep.select(*[c.split()[0] for c in WINDOWS_SCHEMA.split(", ")]),
                             windows_root, batch_id)
-        sinks.write_small_json(spark, f"{meta_root}/v={batch_id}.json", {"max_event_ms": new_max})
+        sinks.write_small_json(spark, meta_root, batch_id, {"max_event_ms": new_max})
         merged.unpersist()
         stamped.unpersist()
     finally:

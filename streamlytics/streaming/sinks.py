@@ -118,10 +118,15 @@ def write_version(df: DataFrame, root: str, batch_id: int, keep: int = 2) -> Non
     the newest ``keep`` that this same run wrote (a retry of batch n needs only
     version n-1; versions left by earlier runs are never touched)."""
     df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    _prune(df.sparkSession, root, batch_id, keep)
+
+
+def _prune(spark: SparkSession, root: str, batch_id: int, keep: int = 2, suffix: str = "") -> None:
+    """Note version ``batch_id`` as written and delete older ones of this run but ``keep``."""
     mine = _WRITTEN.setdefault(root, set())
     mine.add(batch_id)
     for old in sorted(mine)[:-keep]:
-        p, fs = _jvm_fs(df.sparkSession, f"{root}/v={old}")
+        p, fs = _jvm_fs(spark, f"{root}/v={old}{suffix}")
         if fs.exists(p):
             fs.delete(p, True)
         mine.discard(old)
@@ -134,18 +139,20 @@ def read_newest_version(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
 
 
-def write_small_json(spark: SparkSession, path: str, value: dict) -> None:
-    """Write a small JSON document (a scalar of job state) through the cluster's file
-    system. A retried batch overwrites its own version; later batches read only
-    versions of batches that completed, so a torn write is never read."""
+def write_small_json(spark: SparkSession, root: str, batch_id: int, value: dict) -> None:
+    """Write a small JSON document (a scalar of job state) as version ``batch_id`` below
+    ``root``, through the cluster's file system; older versions go as in ``write_version``.
+    A retried batch overwrites its own version; later batches read only versions of
+    batches that completed, so a torn write is never read."""
     import json
 
-    p, fs = _jvm_fs(spark, path)
+    p, fs = _jvm_fs(spark, f"{root}/v={batch_id}.json")
     out = fs.create(p, True)
     try:
         out.write(bytearray(json.dumps(value).encode("utf-8")))
     finally:
         out.close()
+    _prune(spark, root, batch_id, suffix=".json")
 
 
 def read_small_json(spark: SparkSession, path: str) -> dict | None:
