@@ -4,7 +4,7 @@ Each line points to the first document that holds it, so a document is compared
 first holders of its lines only: one partner per line, however many documents repeat it.
 A pair is aligned with a patience diff: lines that occur once in both documents and stand in
 the same order are anchors, and the other shared lines are matched between them. Runs of
-matched lines with at least ``min_words`` words are deleted from the later document.
+matched lines are deleted from the later document, or only those of ``min_words`` words or more.
 
 Earlier and later go by id, then by a hash of the text. Lines are compared without white
 space at their ends; blank lines neither match nor interrupt a run, and go with it.
@@ -28,8 +28,6 @@ from pyspark.sql import functions as F
 
 from streamlytics.llm.common import written
 
-MIN_WORDS = 10
-
 
 def numbered_lines(text: str) -> list[tuple[int, bytes, bool]]:
     """Each line that isn't blank: its number among those, a 128-bit hash of the line and of how
@@ -93,7 +91,7 @@ def cut_runs(text: str, aligned: set[int], min_words: int) -> tuple[str, int]:
     return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text",
+def remove_repeated_passages(docs: DataFrame, min_words: int = 0, id_col: str = "doc_id", text_col: str = "text",
                              count_col: str | None = None) -> DataFrame:
     """``docs`` with passages of earlier documents deleted from the texts; with ``count_col``, also
     the number of deleted lines."""

@@ -178,6 +178,9 @@ def test_repeated_passages(spark, empty):
     made = [(1, f"{one}\nx"), (2, f"new\n{one.replace(chr(10), chr(10) * 2)}\nend"), (3, f"{two}\n{one}"), (4, two), (5, None)]
     out = dict(map(tuple, line_dedup.remove_repeated_passages(spark.createDataFrame(made, "doc_id int, text string")).collect()))
     assert out == {1: f"{one}\nx", 2: "new\nend", 3: two, 4: "", 5: None}
+    short = spark.createDataFrame([(1, "a b\nc"), (2, "d\na b")], "doc_id int, text string")
+    assert dict(map(tuple, line_dedup.remove_repeated_passages(short).collect())) == {1: "a b\nc", 2: "d"}
+    assert dict(map(tuple, line_dedup.remove_repeated_passages(short, min_words=3).collect())) == {1: "a b\nc", 2: "d\na b"}
     assert line_dedup.align([(0, 5, True), (1, 0, True), (2, 1, True), (3, 2, False)]) == [1, 2, 3]
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
