@@ -1,8 +1,10 @@
 """Repeated passages, found by aligning documents line by line.
 
-Each line points to the first document that holds it, so a document is compared with the
-first holders of its lines only: one partner per line, however many documents repeat it.
-A pair is aligned with a patience diff: lines that occur once in both documents and stand in
+Each line, each two consecutive lines and each whole text point to the first document that
+holds them, and a document is compared with these documents only, however many repeat it. Two
+lines in a row lead to a document that has them in this order, where the first holder of the
+single lines may have them in another.
+A pair is aligned with a patience diff: passages that occur once in both documents and stand in
 the same order are anchors, and the other shared lines are matched between them. Runs of
 matched lines are deleted from the later document, or only those of ``min_words`` words or more.
 
@@ -29,19 +31,23 @@ from pyspark.sql import functions as F
 from streamlytics.llm.common import written
 
 
-def numbered_lines(text: str) -> list[tuple[int, bytes, bool]]:
-    """Each line that isn't blank: its number among those, a 128-bit hash of the line and of how
-    often it came before, and whether the text has it once."""
-    lines = [s.encode() for line in text.split("\n") if (s := line.strip())]
-    total, seen, out = Counter(lines), Counter(), []
-    for i, line in enumerate(lines):
-        out.append((i, xxhash.xxh3_128_digest(line, seen[line]), total[line] == 1))
-        seen[line] += 1
+def numbered_passages(text: str) -> list[tuple[int, int, bytes, bool]]:
+    """Each line that isn't blank, each two in a row and all of them: the first one's number among
+    those lines, how many there are, a 128-bit hash of the passage and of how often it came before,
+    and whether the text has it once."""
+    lines, out = [s.encode() for line in text.split("\n") if (s := line.strip())], []
+    for size in sorted({1, 2, len(lines)}):
+        passages = [b"\n".join(lines[i:i + size]) for i in range(len(lines) - size + 1)] if lines else []
+        total, seen = Counter(passages), Counter()
+        for i, passage in enumerate(passages):
+            out.append((i, size, xxhash.xxh3_128_digest(passage, seen[passage]), total[passage] == 1))
+            seen[passage] += 1
     return out
 
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest choice of pairs (sorted by the first number) that rises in both numbers."""
+    """The longest choice of pairs that rises in both numbers. They are sorted by the first number
+    and, where that is equal, by the second one downwards, so that no line is chosen twice."""
     tails, ends, before = [], [], []
     for i, (_, b) in enumerate(pairs):
         at = bisect_left(tails, b)
@@ -57,7 +63,7 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def align(matches: list[tuple[int, int, bool]]) -> list[int]:
     """Patience diff over shared lines (number in the later text, in the earlier one, whether once
     in both): the later text's lines that are aligned."""
-    matches = sorted(matches)
+    matches = sorted(set(matches), key=lambda m: (m[0], -m[1]))
     anchors = [(-1, -1), *_in_order([(a, b) for a, b, once in matches if once]), (1 << 60, 1 << 60)]
     aligned, i = [a for a, _ in anchors[1:-1]], 0
     rest = [(a, b) for a, b, once in matches if not once]
@@ -98,25 +104,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 0, id_col: str =
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"))
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [(row, *line) for row, text in enumerate(part.column(2).to_pylist()) for line in numbered_lines(text or "")]
-                row, number, line, once = zip(*found) if found else ((), (), (), ())
+                found = [(row, *own) for row, text in enumerate(part.column(2).to_pylist()) for own in numbered_passages(text or "")]
+                row, number, size, passage, once = zip(*found) if found else ((), (), (), (), ())
                 owner = pa.array(row, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(owner), part.column(1).take(owner), pa.array(number, pa.int32()), pa.array(line, pa.binary()), pa.array(once, pa.bool_())],
-                    ["id", "h", "number", "line", "once"])
+                    [part.column(0).take(owner), part.column(1).take(owner), pa.array(number, pa.int32()), pa.array(size, pa.int32()),
+                     pa.array(passage, pa.binary()), pa.array(once, pa.bool_())],
+                    ["id", "h", "number", "size", "passage", "once"])
 
-    found = written(texts.mapInArrow(lines, f"id {kind}, h bigint, number int, line binary, once boolean"), "lines")
-    first = found.groupBy(F.col("line").alias("shared")).agg(F.min(F.struct("id", "h", "number", "once")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = found.join(first, F.col("line") == F.col("shared")).where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h") == F.col("first.h"))))
+    found = written(texts.mapInArrow(passages, f"id {kind}, h bigint, number int, size int, passage binary, once boolean"), "passages")
+    first = found.groupBy(F.col("passage").alias("shared")).agg(F.min(F.struct("id", "h", "number", "once")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = found.join(first, F.col("passage") == F.col("shared")).where(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("h") == F.col("first.h"))))
     shared = pairs.groupBy("id", "h", F.col("first.id").alias("first_id"), F.col("first.h").alias("first_h")).agg(
-        F.collect_set(F.struct("number", F.col("first.number").alias("at"), (F.col("once") & F.col("first.once")).alias("once"))).alias("matches"))
+        F.collect_set(F.struct("number", "size", F.col("first.number").alias("at"), (F.col("once") & F.col("first.once")).alias("once"))).alias("matches"))
 
     def aligned(matches: pd.Series) -> pd.Series:
-        return pd.Series([align([(m["number"], m["at"], m["once"]) for m in row]) for row in matches])
+        return pd.Series([align([(m["number"] + i, m["at"] + i, m["once"]) for m in row for i in range(m["size"])]) for row in matches])
 
     runs = shared.select("id", "h", F.pandas_udf(aligned, "array<int>")("matches").alias("aligned")).groupBy(
         F.struct("id", "h").alias("later")).agg(F.flatten(F.collect_list("aligned")).alias("aligned"))

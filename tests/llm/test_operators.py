@@ -181,6 +181,10 @@ def test_repeated_passages(spark, empty):
     short = spark.createDataFrame([(1, "a b\nc"), (2, "d\na b")], "doc_id int, text string")
     assert dict(map(tuple, line_dedup.remove_repeated_passages(short).collect())) == {1: "a b\nc", 2: "d"}
     assert dict(map(tuple, line_dedup.remove_repeated_passages(short, min_words=3).collect())) == {1: "a b\nc", 2: "d\na b"}
+    # The first document has the lines in another order, so only a later one shows each text whole.
+    moved = [(1, "b\na"), (2, "a\nb"), (3, "a\nb"), (4, "f\ng\nd\ne"), (5, "x\nd\ne\nf\ng"), (6, "d\ne\nf\ng"), (7, "d\ne\nf\ng")]
+    out = dict(map(tuple, line_dedup.remove_repeated_passages(spark.createDataFrame(moved, "doc_id int, text string")).collect()))
+    assert out[3] == out[7] == ""
     assert line_dedup.align([(0, 5, True), (1, 0, True), (2, 1, True), (3, 2, False)]) == [1, 2, 3]
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
