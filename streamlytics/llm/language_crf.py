@@ -10,6 +10,9 @@ probability over its words.
 Training uses a bounded sample of labelled rows. As each has one language, runs of words from
 different rows are joined to sequences that switch.
 
+Scripts without spaces write long runs of letters; such a run counts as several words of up to
+``PIECE`` letters, so all of it is scored.
+
 Chains are cut every ``CHAIN`` words, which bounds memory; no word is left out.
 
 Defined cases: texts that are null or hold no letter, and all texts if there is nothing to
@@ -32,7 +35,8 @@ from pyspark.sql import functions as F
 from streamlytics.llm.common import drawn_rows
 from streamlytics.llm.encoding import text_slices
 
-WORD = re.compile(r"[^\W\d_]+")
+PIECE = 28
+WORD = re.compile(rf"[^\W\d_]{{1,{PIECE}}}")
 UNKNOWN = "und"
 CHAIN = 128
 # Labelled rows to learn from (about as many are drawn), and words taken of each.
@@ -47,7 +51,7 @@ def features(word: str) -> list[int]:
     w = f"^{word}$".encode()
     parts = [b"w" + w, *[b"p" + w[:k] for k in (2, 3, 4)], *[b"s" + w[-k:] for k in (2, 3, 4)],
              *[w[i:i + 2] for i in range(len(w) - 1)], *[w[i:i + 3] for i in range(len(w) - 2)]]
-    return [zlib.crc32(p) % FEATURES for p in parts[:64]]
+    return [zlib.crc32(p) % FEATURES for p in parts]
 
 
 def _sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -151,7 +155,7 @@ class LanguageModel:
         return back.transpose(1, 0, 2)
 
     def label_words(self, text: str) -> list[tuple[str, str]]:
-        """Each word with its most likely language."""
+        """Each word, or piece of a long one, with its most likely language."""
         words = WORD.findall(text)
         rows, out = self._rows([[w.lower() for w in words]]), []
         for a in range(0, len(words), CHAIN):
