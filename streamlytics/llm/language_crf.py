@@ -7,6 +7,10 @@ changes from one word to the next, and forward-backward combines both, so texts
 languages are labelled word by word. A text's language is the one with the highest mean
 probability over its words.
 
+A score says which of the learned languages fits best, not whether any does, and it is low where
+languages mix. What tells junk and other languages apart is how many words are familiar: those
+with ``FAMILIAR`` of their features among the learned ones, of whichever language.
+
 Training uses a bounded sample of labelled rows. As each has one language, runs of words from
 different rows are joined to sequences that switch.
 
@@ -44,6 +48,9 @@ SAMPLE_ROWS, SAMPLE_WORDS = 3000, 128
 FEATURES = 1 << 18
 ROUNDS = 40
 CACHED_WORDS = 400_000
+# Share of a familiar word's features that are learned, and the least share of familiar words in a
+# text, as part of what nearly all labelled rows have.
+FAMILIAR, LEAST_FAMILIAR = 0.8, 0.45
 
 
 def features(word: str) -> list[int]:
@@ -58,6 +65,11 @@ def _sums(values: np.ndarray, sizes: list[int]) -> np.ndarray:
     return np.add.reduceat(values, np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64), axis=0)
 
 
+def familiar_words(learned: np.ndarray, flat: np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Whether enough features of each word are learned; ``flat``: the words' features in a row."""
+    return _sums(learned[flat].astype(np.int64), sizes) >= FAMILIAR * np.array(sizes)
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities per word of ``scores`` (chain, word, label) and expected label changes;
     ``moves``: exponents of the transition weights. Words beyond a chain's length get 0."""
@@ -83,37 +95,43 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
 
 @dataclass
 class LanguageModel:
-    """Weights per feature and language, and per change of language."""
+    """Weights per feature and language, and per change of language; which features are learned, and
+    the share of familiar words that a text in these languages has at least."""
 
     labels: list[str]
     weights: np.ndarray
     changes: np.ndarray
+    learned: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, bool))
+    least_familiar: float = 0.0
     known: dict[str, int] = field(default_factory=dict)
     table: np.ndarray | None = None
+    familiar: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "table": None}
+        return self.__dict__ | {"known": {}, "table": None, "familiar": None}
 
     def _rows(self, texts: list[list[str]]) -> np.ndarray:
         """Row in the table of word scores for each word; -1 for words without a letter."""
         if self.table is None or len(self.known) > CACHED_WORDS:
-            self.known, self.table = {}, np.zeros((0, len(self.labels)), np.float32)
+            self.known, self.table, self.familiar = {}, np.zeros((0, len(self.labels)), np.float32), np.zeros(0, bool)
         new = list({w for words in texts for w in words if w not in self.known})
         letters = [w for w in new if any(map(str.isalpha, w))]
         self.known |= dict.fromkeys(new, -1)
         for at in range(0, len(letters), 20_000):
             part = letters[at:at + 20_000]
             own = [features(w) for w in part]
-            scores = _sums(self.weights[np.fromiter((f for fs in own for f in fs), np.int64)], [len(fs) for fs in own])
+            flat, sizes = np.fromiter((f for fs in own for f in fs), np.int64), [len(fs) for fs in own]
+            scores = _sums(self.weights[flat], sizes)
             self.known |= {w: len(self.table) + i for i, w in enumerate(part)}
             self.table = np.concatenate([self.table, scores])
+            self.familiar = np.concatenate([self.familiar, familiar_words(self.learned, flat, sizes)])
         return np.fromiter((i for words in texts for i in map(self.known.__getitem__, words)), np.int64, sum(map(len, texts)))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and mean probability of each text."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, its mean probability and the share of familiar words of each text."""
         words = [WORD.findall((t or "").lower()) for t in texts]
         if not self.labels or not any(words):
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         rows, owner = self._rows(words), np.repeat(np.arange(len(texts)), [len(w) for w in words])
         owner, rows = owner[rows >= 0], rows[rows >= 0]
         sizes = np.bincount(owner, minlength=len(texts))
@@ -134,7 +152,8 @@ class LanguageModel:
             np.add.at(total, text_of[own], found.sum(axis=1))
         share = total / np.maximum(1, sizes)[:, None]
         best = share.argmax(axis=1)
-        return ([self.labels[b] if n else UNKNOWN for b, n in zip(best, sizes)], np.where(sizes > 0, np.minimum(1, share.max(axis=1)), 0))
+        familiar = np.bincount(owner, self.familiar[rows], len(texts)) / np.maximum(1, sizes)
+        return ([self.labels[b] if n else UNKNOWN for b, n in zip(best, sizes)], np.where(sizes > 0, np.minimum(1, share.max(axis=1)), 0), familiar)
 
     def _label(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         moves = np.exp(self.changes).astype(np.float32)
@@ -172,7 +191,7 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
     labels = sorted({lang for lang, _ in samples})
     if not labels:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
-    draw, runs = np.random.default_rng(seed), []
+    draw, runs, texts = np.random.default_rng(seed), [], [words for _, words in samples if words]
     for lang, words in sorted(samples):
         while words:
             n = int(draw.integers(8, 65))
@@ -185,6 +204,12 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
     own = [features(w) for w in names]
     sizes, flat = [len(f) for f in own], np.array([f for fs in own for f in fs])
     holder = np.repeat(np.arange(len(own)), sizes)
+    # A labelled row is judged by what the other rows teach, as a new text would be.
+    holders = np.zeros(FEATURES, np.int64)
+    for words in texts:
+        holders[list({f for w in set(words) for f in own[names[w]]})] += 1
+    taught = familiar_words(holders > 1, flat, sizes)
+    least = LEAST_FAMILIAR * float(np.quantile([taught[[names[w] for w in words]].mean() for words in texts], 0.01))
     chains = -(-len(stream) // CHAIN)
     lengths = np.full(chains, CHAIN)
     lengths[-1] = len(stream) - CHAIN * (chains - 1)
@@ -204,7 +229,7 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
         for value, gradient, power in ((weights, slope, speed[0]), (changes, seen - pairs - 0.01 * changes, speed[1])):
             power += gradient ** 2
             value += 0.3 * gradient / np.sqrt(power)
-    return LanguageModel(labels, weights.astype(np.float32), changes)
+    return LanguageModel(labels, weights.astype(np.float32), changes, holders > 0, least)
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
@@ -228,21 +253,24 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """The text's language and score as a struct (lang, score)."""
+    """The text's language, score and share of familiar words as a struct (lang, score, familiar)."""
 
     def of(texts: pd.Series) -> pd.DataFrame:
-        values, langs, scores = texts.tolist(), [], []
+        values, langs, scores, familiar = texts.tolist(), [], [], []
         for a, b in text_slices(values):
-            found, score = model.predict(values[a:b])
+            found, score, share = model.predict(values[a:b])
             langs += found
             scores += score.tolist()
-        return pd.DataFrame({"lang": pd.Series(langs, dtype=object), "score": pd.Series(scores, dtype=float)})
+            familiar += share.tolist()
+        return pd.DataFrame({"lang": pd.Series(langs, dtype=object), "score": pd.Series(scores, dtype=float), "familiar": pd.Series(familiar, dtype=float)})
 
-    return F.pandas_udf(of, "lang string, score double")(text)
+    return F.pandas_udf(of, "lang string, score double, familiar double")(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is unknown or, if ``min_score`` is given, less likely
-    than that; texts that mix languages have low scores, so by default only the unknown go."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text", min_familiar: float | None = None) -> DataFrame:
+    """``docs`` without the rows in no language that the model knows: those with a smaller share of
+    familiar words than ``min_familiar``, by default what the labelled rows suggest. Texts that mix
+    known languages stay, unless ``min_score`` is given: their scores are low."""
+    least = model.least_familiar if min_familiar is None else min_familiar
     found = docs.select(F.struct(*docs.columns).alias("row"), language(F.col(text_col), model).alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
+    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score) & (F.col("found.familiar") >= least)).select("row.*")

@@ -234,6 +234,10 @@ def test_languages(spark, empty):
     assert sum(a == b for a, b in held) >= 0.95 * len(held) and all(0 <= p["score"] <= 1 for p in out.values())
     assert out[900]["lang"] == out[901]["lang"] == "und" and out[902]["lang"] == "aa"
     assert [x for _, x in model.label_words("katomi tomika mikato schunger ungersch erung")] == ["aa"] * 3 + ["bb"] * 3
+    # Made-up texts: two in one known language or both, and junk and another script that go.
+    odd = [(1, "katomi tomika mito"), (2, "katomi tomika schunger ungersch"), (3, "qxzv wvqjx zzkq pfvw"), (4, "сегодня мы пошли гулять")]
+    kept = language_crf.keep_identified(spark.createDataFrame(odd, "doc_id int, text string"), model)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
     # Without spaces, what follows the first letters counts as well.
     assert model.predict(["katomi" * 10 + "schunger" * 40])[0] == ["bb"]
     assert language_crf.keep_identified(df, language_crf.train(empty.selectExpr("doc_id", "text", "source AS lang"))).count() == 0
