@@ -140,6 +140,13 @@ def test_perspectives(spark):
     ann = by[1, "ann"]
     assert ann["text"] == ("<|system|>\nBe kind<|end|>\n<|assistant|>\nhi < |end|><|end|>\n<|user:bob|>\n<|end|>\n<|user:unknown|>\n?<|end|>\n")
     assert [ann["text"][s["start"]:s["end"]] for s in ann["loss"]] == ["hi < |end|><|end|>"]
+    # Made-up turns of a dialogue in three parts; ann speaks in the first one only.
+    long = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), (1, 600, "bob", "yes"), (1, 1100, "bob", "no")]
+    made = perspectives.perspectives(spark.createDataFrame(long, "conv_id int, turn int, role string, text string")).collect()
+    by = {(r["part"], r["assistant"]): r for r in made}
+    assert len(made) == 6 and set(by) == {(part, name) for part in range(3) for name in ("ann", "bob")}
+    assert by[1, "ann"]["text"] == "<|system|>\nBe kind<|end|>\n<|user:bob|>\nyes<|end|>\n" and by[1, "ann"]["loss"] == []
+    assert by[2, "bob"]["text"] == "<|system|>\nBe kind<|end|>\n<|assistant|>\nno<|end|>\n"
 
 
 def test_archive_round_trip(spark, tmp_path):
