@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlytics.llm import decontaminate, language_crf, line_dedup, mixing, perspectives, quality_cascade, simhash, token_counts, token_shards, warc
+from streamlytics.llm import (decontaminate, language_crf, license_scan, line_dedup, mixing, perspectives, quality_cascade, simhash, token_counts,
+                              token_shards, vector_codes, warc)
 from streamlytics.session import run_dir
 from streamlytics.tables import load
 
@@ -80,3 +81,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality measures of each document and whether all rules keep it."""
     return quality_cascade.quality_report(load(spark, base_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with the error of the code."""
+    return vector_codes.code_report(load(spark, base_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses that each document names or states."""
+    return license_scan.license_report(load(spark, base_dir, "documents"))
