@@ -36,7 +36,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.llm.common import drawn_rows
 from streamlytics.llm.encoding import text_slices
 
 PIECE = 28
@@ -45,6 +44,8 @@ UNKNOWN = "und"
 CHAIN = 128
 # Labelled rows to learn from (about as many are drawn), and words taken of each.
 SAMPLE_ROWS, SAMPLE_WORDS = 3000, 128
+# Rows to learn from of a language with few.
+LEAST_ROWS = 100
 FEATURES = 1 << 18
 ROUNDS = 40
 CACHED_WORDS = 400_000
@@ -233,11 +234,17 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
 
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit a model on about ``sample_rows`` rows of ``labelled``, drawn by a hash of their id, and
-    up to ``SAMPLE_WORDS`` words from a drawn place in each."""
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = drawn_rows(rows, sample_rows, id_col).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col), F.lit(1 << 32)).alias("draw"))
+    """Fit a model on about ``sample_rows`` rows of ``labelled``, but ``LEAST_ROWS`` or more of each
+    language that has them, drawn by a hash of their id, and up to ``SAMPLE_WORDS`` words from a
+    drawn place in each."""
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.lit("sample"), id_col).alias("place"), F.xxhash64(id_col).alias("draw"))
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    total = sum(counts.values())
+    shares = [(lang, min(1.0, max(sample_rows / total, LEAST_ROWS / n))) for lang, n in counts.items()]
+    cuts = labelled.sparkSession.createDataFrame([(lang, int(share * (1 << 32))) for lang, share in shares], "of string, cut bigint")
+    chosen = rows.join(F.broadcast(cuts), F.col("lang") == F.col("of")).where(F.pmod("place", F.lit(1 << 32)) < F.col("cut")).select(
+        "lang", "text", F.pmod("draw", F.lit(1 << 32)).alias("draw"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,10 +274,17 @@ def language(text: Column, model: LanguageModel) -> Column:
     return F.pandas_udf(of, "lang string, score double, familiar double")(text)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text", min_familiar: float | None = None) -> DataFrame:
-    """``docs`` without the rows in no language that the model knows: those with a smaller share of
-    familiar words than ``min_familiar``, by default what the labelled rows suggest. Texts that mix
-    known languages stay, unless ``min_score`` is given: their scores are low."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.0, text_col: str = "text", min_familiar: float | None = None,
+                    lang_col: str | None = None) -> DataFrame:
+    """``docs`` without texts that have no letter, and without those in no language that the model
+    knows: with a smaller share of familiar words than ``min_familiar``, by default what the
+    labelled rows suggest. Texts that mix known languages stay, unless ``min_score`` is given: their
+    scores are low. Rows that carry a label in ``lang_col`` need no judgement and stay, and so do
+    all texts where the model has learned nothing, as no row was labelled."""
     least = model.least_familiar if min_familiar is None else min_familiar
+    labelled = F.col("row")[lang_col].isNotNull() if lang_col else F.lit(False)
+    if not model.labels:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("row"), language(F.col(text_col), model).alias("found"))
-    return found.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score) & (F.col("found.familiar") >= least)).select("row.*")
+    known = (F.col("found.score") >= min_score) & (F.col("found.familiar") >= least)
+    return found.where((F.col("found.lang") != UNKNOWN) & (labelled | known)).select("row.*")

@@ -114,6 +114,16 @@ def _cuts(rows: DataFrame, quotas: dict[int, tuple]) -> dict[int, int]:
     return {r["p"]: r["cut"] if r["cut"] is not None else (r["slice"] << 48) - 1 for r in cut.collect()}
 
 
+def _closest(rows: DataFrame, patterns: set[int], rests: dict[int, float]) -> dict[int, int]:
+    """Per pattern the hash of the open rows that bring it closest to its quota, if any come closer
+    than what is taken so far."""
+    table = rows.sparkSession.createDataFrame([(p, rests[p]) for p in patterns], "q int, missing double")
+    open_ = rows.join(F.broadcast(table), F.col("pattern") == F.col("q")).where(~F.col("extra") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("missing")))
+    sums = open_.groupBy("q", "missing", "draw").agg(F.sum("size").alias("size")).where(F.col("size") < 2 * F.col("missing"))
+    closest = sums.groupBy("q").agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "draw")).alias("best"))
+    return {r["q"]: r["best"]["draw"] for r in closest.collect()}
+
+
 def mix(docs: DataFrame, weights: dict | None = None, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
     """Per row of ``docs``: ``id``, ``text_hash``, ``sources``, ``size`` in words, ``copies`` to
@@ -133,25 +143,26 @@ def mix(docs: DataFrame, weights: dict | None = None, seed: int = 0, id_col: str
     found = rows.groupBy("sources").agg(F.sum("size").alias("size")).limit(MAX_PATTERNS + 1).collect()
     if len(found) > MAX_PATTERNS:
         raise ValueError(f"more than {MAX_PATTERNS} sets of sources; name the collections that documents come from")
-    patterns = {tuple(r["sources"]): r["size"] for r in found}
-    names = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
-    sizes = {s: sum(n for p, n in patterns.items() if s in p) for s in names}
-    weights = weights or {s: i % 3 + 1 for i, s in enumerate(names)}
-    targets = share_targets(sizes, weights, sum(patterns.values()))
+    names = sorted({s for r in found for s in r["sources"]}, key=lambda s: (s is None, s or ""))
+    number = {s: i for i, s in enumerate(names)}
+    patterns = {tuple(number[s] for s in r["sources"]): r["size"] for r in found}
+    sizes = {i: sum(n for p, n in patterns.items() if i in p) for i in number.values()}
+    targets = share_targets(sizes, {i: weights[s] if weights else i % 3 + 1 for s, i in number.items()}, sum(patterns.values()))
     flow = route(patterns, targets)
 
-    numbers = {p: i for i, p in enumerate(patterns)}
     plans = []
-    for p, i in numbers.items():
+    for i, (p, size) in enumerate(patterns.items()):
         words = sum(flow[p].values())
-        full = min(MAX_PASSES, int(words / patterns[p] + 1e-9)) if patterns[p] else 0
-        plans.append((i, list(p), full, max(0.0, words - full * patterns[p]), sizes[p[0]], targets[p[0]]))
+        full = min(MAX_PASSES, int(words / size + 1e-9)) if size else 0
+        plans.append((i, [names[s] for s in p], full, max(0.0, words - full * size), sizes[p[0]], targets[p[0]]))
     table = F.broadcast(spark.createDataFrame(plans, "pattern int, of array<string>, passes int, rest double, source_size bigint, target double"))
-    known = rows.join(table, F.array_join("sources", "\x00", "\x01") == F.array_join("of", "\x00", "\x01")).drop("of")
+    known = rows.join(table, F.col("sources") == F.col("of")).drop("of")
 
-    # What the last drawn document leaves of a quota is filled with smaller ones behind it.
+    # What the last drawn document leaves of a quota is filled with smaller ones behind it, and in
+    # the end with one that exceeds it if that comes closer.
     quotas = {i: (rest, -(1 << 63), (1 << 63) - 1) for i, _, _, rest, _, _ in plans if rest >= 1}
     rules: dict[int, list] = {i: [] for i in quotas}
+    rests = {i: rest for i, (rest, *_) in quotas.items()}
     for _ in range(FILLS):
         if not quotas:
             break
@@ -161,6 +172,8 @@ def mix(docs: DataFrame, weights: dict | None = None, seed: int = 0, id_col: str
         taken = {r["pattern"]: r["words"] for r in _with_extra(known, rules).where("extra").groupBy("pattern").agg(F.sum("size").alias("words")).collect()}
         rests = {i: rest - taken.get(i, 0) for i, _, _, rest, _, _ in plans}
         quotas = {i: (rests[i], cuts[i], int(rests[i])) for i in cuts if rests[i] >= 1}
+    for i, draw in _closest(_with_extra(known, rules), {i for i in rules if rests[i] >= 1}, rests).items():
+        rules[i].append((draw - 1, draw, (1 << 63) - 1))
     return _with_extra(known, rules).select("id", "text_hash", "sources", "size", (F.col("passes") + F.col("extra").cast("int")).alias("copies"),
                                             "source_size", "target")
 

@@ -180,6 +180,28 @@ def test_mix(docs, rows, empty):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_reaches_targets(spark):
+    # One source has no name, one is named like a separator, and one has three documents only.
+    rng = random.Random(4)
+    made = [(i, "w " * rng.randint(1, 60), source) for i, source in enumerate([None, "\x01", "b", "c"] * 100)]
+    made += [(1000 + i, "w " * n, "few") for i, n in enumerate((420, 198, 827))] + [(2000, "w w", "tiny"), (2001, None, "none")]
+    docs = spark.createDataFrame(made, "doc_id int, text string, source string")
+    report = mixing.mix_report(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    assert len(report) == len(made) and all(r["taken"] % max(1, r["size"]) == 0 and r["taken"] <= 3 * r["size"] for r in report)
+    taken, target = Counter(), {}
+    for r in report:
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    sizes = Counter()
+    for _, text, source in made:
+        sizes[source] += len((text or "").split())
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    assert target == pytest.approx(mixing.share_targets(sizes, {s: i % 3 + 1 for i, s in enumerate(names)}, sum(sizes.values())))
+    assert all(abs(taken[s] - target[s]) <= (1 if s in (None, "\x01", "b", "c") else 210) for s in names), (taken, target)
+    kept = Counter(r["source"] for r in mixing.mixed_documents(docs).collect())
+    assert all(kept[s] for s in names if sizes[s])
+
+
 def test_repeated_passages(spark, empty):
     one, two = "a b c d e f\ng h i j k l", "m n o p q r s t u v"
     made = [(1, f"{one}\nx"), (2, f"new\n{one.replace(chr(10), chr(10) * 2)}\nend"), (3, f"{two}\n{one}"), (4, two), (5, None)]
@@ -247,7 +269,22 @@ def test_languages(spark, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
     # Without spaces, what follows the first letters counts as well.
     assert model.predict(["katomi" * 10 + "schunger" * 40])[0] == ["bb"]
-    assert language_crf.keep_identified(df, language_crf.train(empty.selectExpr("doc_id", "text", "source AS lang"))).count() == 0
+    # Nothing is labelled, so nothing can be told apart.
+    untaught = language_crf.train(empty.selectExpr("doc_id", "text", "source AS lang"))
+    assert language_crf.keep_identified(df, untaught).count() == 81 and language_crf.keep_identified(empty, untaught).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up languages; the rare one has 3 labelled rows in 6,000, another a single one.
+    rng = random.Random(8)
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(40))
+    made = [(i, text(["ka", "to", "mi"]), "aa") for i in range(6000)] + [(7000 + i, text(["sch", "ung", "er"]), "bb") for i in range(3)]
+    made += [(8000, text(["ozh", "vy", "iq"]), "cc"), (8001, text(["sch", "ung", "er"]), None), (8002, "1 2 3", "aa")]
+    docs = spark.createDataFrame(made, "doc_id int, text string, lang string")
+    model = language_crf.train(docs)
+    assert model.labels == ["aa", "bb", "cc"] and model.predict([text(["sch", "ung", "er"])])[0] == ["bb"]
+    gone = docs.exceptAll(language_crf.keep_identified(docs, model, lang_col="lang")).collect()
+    assert [r["doc_id"] for r in gone] == [8002]
 
 
 def test_quality(docs, rows, empty):
