@@ -188,7 +188,7 @@ def session_length_profile(spark, base_dir):
     """Per day of their first line, how many user sessions have each length, in lines and in
     whole minutes."""
     found = user_sessions(spark, base_dir).select(
-        F.to_date("session_start").alias("day"), "lines",
+        utc_date("session_start").alias("day"), "lines",
         F.floor((F.unix_micros("session_end") - F.unix_micros("session_start") - 300_000_000) / 60_000_000).alias("minutes"))
     lengths = F.explode(F.create_map(F.lit("lines"), F.col("lines"), F.lit("minutes"), F.col("minutes")))
     return (found.select("day", lengths.alias("measure", "length"))

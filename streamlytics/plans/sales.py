@@ -8,7 +8,7 @@ Local days start at midnight UTC+8, i.e. 16:00 UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import MS_PER_DAY, MS_PER_HOUR, MS_PER_SECOND, cents, epoch_ms, floor_to
@@ -83,34 +83,46 @@ def largest_so_far(orders: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLO
                       F.col("best.p").alias("best_price"))
 
 
-def snapshots(orders: DataFrame) -> DataFrame:
-    """Every second of each local day, from the second of its first order to the day's
-    end: each category's day-to-date cents, for every category that has sold by then
-    (idle ones keep reporting).
-
-    Sales are first summed per (day, category, second); each such row then covers the
-    ticks up to the category's next selling second, so the output is generated by an
-    ``explode`` bounded by the day length and the number of categories, with no join.
-    """
-    clean = clean_orders(orders).withColumn("sec_ms", floor_to(epoch_ms("created_at"), MS_PER_SECOND))
-    per_sec = clean.groupBy("day_start_ms", "category", "sec_ms").agg(F.sum("cents").alias("c"))
+def second_sums(clean: DataFrame) -> DataFrame:
+    """Clean orders summed per day, category and second."""
+    return (clean.withColumn("sec_ms", floor_to(epoch_ms("created_at"), MS_PER_SECOND))
+            .groupBy("day_start_ms", "category", "sec_ms").agg(F.sum("cents").alias("c")))
+
+
+def second_snapshots(sums: DataFrame, first_ms: Column | None = None, last_ms: int | None = None) -> DataFrame:
+    """Day-to-date cents per category for every second, from sums per second; only the seconds
+    from ``first_ms`` to ``last_ms`` if given.
+
+    Each sum covers the ticks up to the category's next selling second, so the output is
+    generated by an ``explode`` bounded by the day length and the number of categories, with no
+    join."""
     w = Window.partitionBy("day_start_ms", "category").orderBy("sec_ms")
-    cum = per_sec.withColumns({
-        "cents": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "until": F.coalesce(F.lead("sec_ms").over(w), F.col("day_start_ms") + F.lit(MS_PER_DAY))
-        - F.lit(MS_PER_SECOND),
-    })
+    until = F.coalesce(F.lead("sec_ms").over(w), F.col("day_start_ms") + F.lit(MS_PER_DAY)) - F.lit(MS_PER_SECOND)
+    cum = sums.withColumns({"cents": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "until": until})
+    if last_ms is not None:
+        cum = cum.withColumns({"sec_ms": F.greatest("sec_ms", first_ms), "until": F.least("until", F.lit(last_ms))}).where("sec_ms <= until")
     return cum.select("day_start_ms", "category", "cents",
                       F.explode(F.sequence("sec_ms", "until", F.lit(MS_PER_SECOND))).alias("tick_ms"))
 
 
+def snapshots(orders: DataFrame) -> DataFrame:
+    """Every second of each local day, from the second of its first order to the day's
+    end: each category's day-to-date cents, for every category that has sold by then
+    (idle ones keep reporting)."""
+    return second_snapshots(second_sums(clean_orders(orders)))
+
+
 def category_snapshot_rows(orders: DataFrame) -> DataFrame:
     return snapshots(orders).select(F.timestamp_millis("tick_ms").alias("tick"), "category", "cents")
 
 
 def dashboard(orders: DataFrame, k: int = 3) -> DataFrame:
     """Per tick: the day-to-date total over all categories and the top k categories."""
-    snap = snapshots(orders)
+    return ranked_ticks(snapshots(orders), k)
+
+
+def ranked_ticks(snap: DataFrame, k: int = 3) -> DataFrame:
+    """The top k categories of each tick of ``second_snapshots``, with the total of all."""
     per_tick = Window.partitionBy("tick_ms")
     ranked = snap.withColumn("total_cents", F.sum("cents").over(per_tick))
     return top_k(ranked, ["tick_ms"], [F.desc("cents"), F.asc("category")], k) \

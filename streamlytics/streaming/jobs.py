@@ -189,6 +189,24 @@ def read_window_sums(spark: SparkSession, table: str) -> DataFrame:
 TOTALS_SCHEMA = "day_start_ms bigint, category string, cents bigint, orders bigint"
 
 
+def new_orders(batch: DataFrame, stored: str, batch_id: int) -> DataFrame:
+    """The orders of a batch that no earlier batch had, each once, with their local day.
+
+    Order ids are stored in a folder per batch and day, and only those of the batch's own days are
+    read back. Copies of an order are identical, so they fall on one day."""
+    spark = batch.sparkSession
+    rows = sales_plans.clean_orders(batch).persist()
+    try:
+        ids = rows.select("order_id", "day_start_ms")
+        ids.write.mode("overwrite").partitionBy("day_start_ms").parquet(f"{stored}/{sinks.BATCH}={batch_id}")
+        days = [r[0] for r in ids.select("day_start_ms").distinct().collect()]
+    finally:
+        rows.unpersist()
+    known = (sinks.read_log(spark, stored, f"order_id bigint, {sinks.BATCH} bigint, day_start_ms bigint")
+             .where((F.col(sinks.BATCH) < batch_id) & F.col("day_start_ms").isin(days)).select("order_id"))
+    return rows.join(known, "order_id", "left_anti")
+
+
 def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, report_root: str,
                        checkpoint: str, files_per_batch: int | None = None,
                        trigger: dict | None = None) -> StreamingQuery:
@@ -200,31 +218,19 @@ def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, repo
     its copy arrives. Version n of the totals is version n-1 plus the batch: a retried
     batch rewrites the same version and leaves its own stored ids out.
     """
-    orders = (table_stream(spark, landing, files_per_batch)
-              .where(F.col("category").isNotNull() & F.col("price").isNotNull()))
-    stored = f"{totals_root}_orders"
+    orders = table_stream(spark, landing, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = batch.dropDuplicates(["order_id"]).withColumn("__day", F.to_date("created_at")).persist()
-        try:
-            sinks.write_batch(rows.select("order_id", F.col("__day").alias("day")), stored, batch_id)
-            days = [r[0] for r in rows.select("__day").distinct().collect()]
-            known = (sinks.read_log(session, stored, f"order_id bigint, day date, {sinks.BATCH} bigint")
-                     .where((F.col(sinks.BATCH) < batch_id) & F.col("day").isin(days)).select("order_id"))
-            merge_sales_batch(rows.join(known, "order_id", "left_anti").drop("__day"), batch_id, totals_root, report_root)
-        finally:
-            rows.unpersist()
+        merge_sales_batch(new_orders(batch, f"{totals_root}_orders", batch_id), batch_id, totals_root, report_root)
 
     return stream_writer(orders, checkpoint, trigger).foreachBatch(write).start()
 
 
 def merge_sales_batch(batch: DataFrame, batch_id: int, totals_root: str, report_root: str) -> None:
-    """Merge one micro-batch of de-duplicated orders into the day-to-date totals
+    """Merge one micro-batch of ``new_orders`` into the day-to-date totals
     (version n = version n-1 plus the batch) and re-rank the top 3 report."""
     spark = batch.sparkSession
-    fresh = (sales_plans.with_cents_and_day(batch)
-             .groupBy("day_start_ms", "category")
+    fresh = (batch.groupBy("day_start_ms", "category")
              .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("orders")))
     before = sinks.read_version_before(spark, totals_root, batch_id, TOTALS_SCHEMA)
     merged = (before.unionByName(fresh).groupBy("day_start_ms", "category")
