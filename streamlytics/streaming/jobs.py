@@ -272,28 +272,18 @@ def word_stream(lines: DataFrame) -> DataFrame:
 
 # Message-log topic ---------------------------------------------------------------
 
-def start_topic_word_count(records: DataFrame, topic: str, starts: dict[int, int], table: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Word counts over a topic from the offsets ``starts`` (partition to first offset; others
-    are read from their first record).
-
-    The state keeps every position seen, so a record counts once however late its copies
-    arrive. Each micro-batch writes its own counts, which ``read_topic_word_count`` adds up.
-    A restart continues from the checkpoint and needs the same ``starts``.
-    """
-    first = F.lit(0)
-    for partition, offset in sorted(starts.items()):
-        first = F.when(F.col("partition") == partition, offset).otherwise(first)
-    fresh = (records.where((F.col("topic") == topic) & (F.col("offset") >= first))
-             .where(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value").cast("string")))
-             .select("partition", "offset", F.col("value").cast("string").alias("line"))
-             .dropDuplicates(["partition", "offset"]))
+def start_topic_word_count(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Word counts over the records of a topic that is read by offset (``sources.topic_log``).
 
+    The source gives each position to one batch, with its copies if the log stores any, so copies
+    are dropped within the batch and no position is remembered. Each micro-batch writes its own
+    counts, which ``read_topic_word_count`` adds up."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        words = batch.select(F.explode(space_tokens("line")).alias("word")).where(F.col("word") != "")
+        kept = batch.where(F.col("value").isNotNull() & F.is_valid_utf8(F.col("value").cast("string"))).dropDuplicates(["partition", "offset"])
+        words = kept.select(F.explode(space_tokens(F.col("value").cast("string"))).alias("word")).where(F.col("word") != "")
         sinks.write_batch(words.groupBy("word").agg(F.count(F.lit(1)).alias("count")), table, batch_id)
 
-    return stream_writer(fresh, checkpoint, trigger).foreachBatch(write).start()
+    return stream_writer(records, checkpoint, trigger).foreachBatch(write).start()
 
 
 def read_topic_word_count(spark: SparkSession, table: str) -> DataFrame:

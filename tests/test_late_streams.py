@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from streamlytics.operators.layout import shard_of
 from streamlytics.operators.running import Blocking, running_sum
-from streamlytics.streaming import jobs
+from streamlytics.sources import topic_log
+from streamlytics.streaming import jobs, peaks
 
 
 def land(spark, folder, batches, schema):
@@ -47,13 +48,14 @@ def test_late_rows_reach_their_window(spark, tmp_path):
 
 
 def test_topic_words_count_each_position_once_from_the_given_offsets(spark, tmp_path):
-    schema = "topic string, partition int, offset bigint, value binary"
-    first = [("lines", 0, 5, b"a b"), ("lines", 0, 3, b"early"), ("other", 0, 6, b"a"), ("lines", 1, 0, b"a  a\tb")]
-    second = [("lines", 0, 5, b"a b"), ("lines", 0, 4, b"b"), ("lines", 0, 7, None), ("lines", 0, 8, b"\xff"), ("lines", 0, 9, b"")]
+    # Made-up records; position 5 is stored again after it was read.
+    first = [("lines", 0, 5, b"a b"), ("lines", 0, 5, b"a b"), ("lines", 0, 3, b"early"), ("other", 0, 6, b"a"), ("lines", 1, 0, b"a  a\tb")]
+    second = [("lines", 0, 5, b"a b"), ("lines", 0, 6, b"b"), ("lines", 0, 7, None), ("lines", 0, 8, b"\xff"), ("lines", 0, 9, b"")]
     for i, rows in enumerate((first, second)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={i}")
-        records = jobs.table_stream(spark, str(tmp_path / "in"), 1)
-        jobs.start_topic_word_count(records, "lines", {0: 4}, str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+        records = spark.createDataFrame([(None, value, topic, partition, offset, None, 0) for topic, partition, offset, value in rows], topic_log.SCHEMA)
+        topic_log.append_records(records, str(tmp_path / "log"), i)
+        jobs.start_topic_word_count(topic_log.stored_topic_stream(spark, str(tmp_path / "log"), "lines", {0: 4}), str(tmp_path / "table"),
+                                    str(tmp_path / "checkpoint")).awaitTermination()
     assert dict(map(tuple, jobs.read_topic_word_count(spark, str(tmp_path / "table")).collect())) == {"a": 2, "b": 2, "a\tb": 1}
 
 
@@ -76,3 +78,15 @@ def test_keyed_blocks_shuffle_rows_once_for_window_and_join(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_late_lines_correct_the_peak_minute(spark, tmp_path):
+    # Made-up reports: the peak moves to an earlier window of equal sum, then grows; one is at midnight.
+    schema, day = "light_id string, count int, event_ms bigint", 86_400_000
+    seen = []
+    for i, rows in enumerate(([("a", 5, 100_000), ("a", 4, 130_000), ("a", -1, 0), ("b", 1, day - 1)], [("a", 9, 20_000), ("a", 99_999, 5), ("b", 3, day)], [("a", 1, 25_000)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={i}")
+        peaks.start_peak_minutes(jobs.table_stream(spark, str(tmp_path / "in"), 1), str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+        seen.append({(r["light_id"], r["day"].day, r["peak_start_ms"], r["total"]) for r in peaks.read_peak_minutes(spark, str(tmp_path / "table")).collect()})
+    late = {("b", 1, day - 60_000, 1), ("b", 2, day, 3)}
+    assert seen == [{("a", 1, 80_000, 9), ("b", 1, day - 60_000, 1)}, {("a", 1, 0, 9), *late}, {("a", 1, 0, 10), *late}]
