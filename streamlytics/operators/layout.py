@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, row_index
+from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, row_index, running
 
 
 def key_partition(df: DataFrame, keys, partitions: int | None = None) -> DataFrame:
@@ -61,6 +61,25 @@ def route(df: DataFrame, partitions: int, partition_col: str) -> DataFrame:
     return df.repartitionById(partitions, F.col(partition_col))
 
 
+def balanced_shards(df: DataFrame, key: str, order: str, shards: int, name: str = "shard", **kw) -> DataFrame:
+    """Each row in one of ``shards`` shards that hold at most a tenth more rows than the mean, with
+    every key in one shard but for those with more rows than such a tenth.
+
+    All keys are laid on one line, each as long as its rows, and the line is cut evenly: rows of a
+    large key go where they lie, in ``order``, and a small key goes where it begins. So the shard
+    depends on the rows alone, not on how they are split."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 1
+    large = F.col("__n") * (10 * shards) > total
+    line = counts.withColumns({"__large": large, "__lead": F.when(large, 0).otherwise(1 + F.pmod(F.xxhash64(key), F.lit(1 << 32)))})
+    begins = running(line, [], ["__lead", key], {"__at": ("sum", F.col("__n"))}, exclusive=True).select(
+        F.col(key).alias("__key"), "__large", F.coalesce("__at", F.lit(0)).alias("__at"))
+    rows = df.join(begins, F.col(key) == F.col("__key")).drop("__key")
+    ranked = running(rows.where("__large"), [key], [order], {"__i": ("count", F.lit(1))}, **kw)
+    placed = ranked.withColumn("__at", F.col("__at") + F.col("__i") - 1).drop("__i").unionByName(rows.where(~F.col("__large")))
+    return placed.withColumn(name, F.floor(F.col("__at") * shards / F.lit(total)).cast("int")).drop("__at", "__large")
+
+
 def compact(df: DataFrame, partitions: int, order, *,
             rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Exactly ``partitions`` non-empty partitions (when there are enough rows), rows

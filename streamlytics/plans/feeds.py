@@ -87,6 +87,34 @@ def action_transitions(spark, base_dir):
     return transitions(_feed(spark, base_dir, "actions"))
 
 
+FUNNEL = ("view", "add", "buy", "checkout")
+
+
+def funnel(actions: DataFrame, steps: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """Per UTC day and step, the users who did all steps up to it in this order, others in between.
+
+    A user's first view, the first add after it and so on are found one after the other, each as
+    a minimum per user, so no user's lines have to meet in one task."""
+    rows = actions.select(utc_date("received_at").alias("day"), "user_id", F.struct("received_at", "seq").alias("at"), F.lower(F.trim("action")).alias("action"))
+    users = rows.groupBy("day", "user_id").agg(F.lit(0).alias("step"))
+    reached, before = users, None
+    for step, action in enumerate(steps, 1):
+        own = rows.where(F.col("action") == action)
+        if before is not None:
+            own = own.join(before.withColumnRenamed("at", "after"), ["day", "user_id"]).where(F.col("at") > F.col("after"))
+        before = own.groupBy("day", "user_id").agg(F.min("at").alias("at"))
+        reached = reached.unionByName(before.select("day", "user_id", F.lit(step).alias("step")))
+    counts = reached.groupBy("day").pivot("step", list(range(len(steps) + 1))).count().na.fill(0)
+    lines = F.explode(F.array(*[F.struct(F.lit(i).alias("step"), F.lit(action).alias("action"), F.col(str(i)).alias("users"), F.col(str(i - 1)).alias("from"))
+                                for i, action in enumerate(steps, 1)])).alias("s")
+    return counts.select("day", lines).select("day", "s.step", "s.action", "s.users", F.when(F.col("s.from") > 0, F.col("s.users") / F.col("s.from")).alias("rate"))
+
+
+def purchase_funnel(spark, base_dir):
+    """How many users view, then add, then buy, then check out, per day."""
+    return funnel(_feed(spark, base_dir, "actions"))
+
+
 def daily_user_summary(spark, base_dir):
     """One row per user and day over the actions, scores and amounts feeds, from one scan."""
     lines = parse_feed(load(spark, base_dir, "feed_lines").where(F.col("feed").isin(*FEED_VALUE_KINDS)))
@@ -202,3 +230,18 @@ WITH s AS (SELECT CAST(session_start AS DATE) AS day, lines,
 SELECT day, 'lines' AS measure, lines AS length, count(*) AS sessions FROM s GROUP BY ALL
 UNION ALL SELECT day, 'minutes', minutes, count(*) FROM s GROUP BY ALL
 """
+
+FUNNEL_SQL = f"""
+WITH a AS (SELECT received_at::DATE AS day, user_id, (received_at, seq) AS place, lower(trim(v)) AS action FROM ({ACTIONS_SQL})),
+s0 AS (SELECT DISTINCT day, user_id FROM a),
+s1 AS (SELECT day, user_id, min(place) AS place FROM a WHERE action = 'view' GROUP BY ALL),
+s2 AS (SELECT day, user_id, min(a.place) AS place FROM a JOIN s1 USING (day, user_id) WHERE action = 'add' AND a.place > s1.place GROUP BY ALL),
+s3 AS (SELECT day, user_id, min(a.place) AS place FROM a JOIN s2 USING (day, user_id) WHERE action = 'buy' AND a.place > s2.place GROUP BY ALL),
+s4 AS (SELECT day, user_id, min(a.place) AS place FROM a JOIN s3 USING (day, user_id) WHERE action = 'checkout' AND a.place > s3.place GROUP BY ALL),
+n AS (SELECT day, 0 AS step, count(*) AS users FROM s0 GROUP BY day UNION ALL SELECT day, 1, count(*) FROM s1 GROUP BY day
+      UNION ALL SELECT day, 2, count(*) FROM s2 GROUP BY day UNION ALL SELECT day, 3, count(*) FROM s3 GROUP BY day
+      UNION ALL SELECT day, 4, count(*) FROM s4 GROUP BY day),
+grid AS (SELECT day, step, coalesce(users, 0) AS users FROM (SELECT DISTINCT day FROM s0) CROSS JOIN (SELECT unnest(range(5))::INTEGER AS step) LEFT JOIN n USING (day, step))
+SELECT b.day, b.step, ['view', 'add', 'buy', 'checkout'][b.step] AS action, b.users, CASE WHEN p.users > 0 THEN b.users / p.users END AS rate
+FROM grid b JOIN grid p ON b.day = p.day AND b.step = p.step + 1
+"""

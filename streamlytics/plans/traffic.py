@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import floor_to, utc_date_of_ms
 from streamlytics.operators import lateness
-from streamlytics.operators.layout import key_partition, random_shards, rebalance
+from streamlytics.operators.layout import balanced_shards, key_partition, random_shards, rebalance, route
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.records import signal_rejects, signal_rows
 from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks, running
@@ -258,6 +258,30 @@ def random_signal_shards(spark, base_dir, shards: int = 32, seed: int = SHARD_SE
 
 
 
+def balanced_light_shards(spark, base_dir, shards: int = 16):
+    """Signals in shards of nearly equal size that keep each light together, but for the busiest."""
+    rows = parsed(spark, base_dir).select("seq", "light_id", "count", "event_ms")
+    return route(balanced_shards(rows, "light_id", "seq", shards), shards, "shard")
+
+
+def stuck_stretches(signals: DataFrame, least: int = 5, **kw) -> DataFrame:
+    """Stretches of at least ``least`` neighbouring reports of a light with the same count. Reports
+    sent again count once."""
+    order = ["event_ms", "count"]
+    reports = signals.select("light_id", *order).distinct()
+    before = running(reports, ["light_id"], order, {"before": ("max", F.struct(*order))}, exclusive=True, **kw)
+    changed = F.coalesce((F.col("before.count") != F.col("count")).cast("int"), F.lit(1))
+    runs = running(before.select("light_id", *order, changed.alias("changed")), ["light_id"], order, {"run": ("sum", F.col("changed"))}, **kw)
+    return runs.groupBy("light_id", "run").agg(
+        F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"), F.first("count").alias("count"), F.count(F.lit(1)).alias("reports")).where(
+        F.col("reports") >= least).drop("run")
+
+
+def stuck_light_sensors(spark, base_dir):
+    """Stretches in which a light reports the same count over and over."""
+    return stuck_stretches(parsed(spark, base_dir))
+
+
 # DuckDB SQL of the expected results over the same tables, used by the tests
 
 # Good signal rows: at least 3 fields after dropping trailing empty ones, integer
@@ -400,3 +424,10 @@ SELECT light_id, prev AS gap_start_ms, event_ms AS gap_end_ms, event_ms - prev A
   FROM ({SIGNAL_ROWS_SQL}))
 WHERE event_ms - prev > 600000
 """
+
+STUCK_SQL = f"""
+SELECT light_id, min(event_ms) AS from_ms, max(event_ms) AS to_ms, min(count) AS count, count(*)::BIGINT AS reports FROM (
+  SELECT *, row_number() OVER (PARTITION BY light_id ORDER BY event_ms, count) - row_number() OVER (PARTITION BY light_id, count ORDER BY event_ms) AS run
+  FROM (SELECT DISTINCT light_id, count, event_ms FROM ({SIGNAL_ROWS_SQL})))
+GROUP BY light_id, count, run HAVING count(*) >= 5
+"""

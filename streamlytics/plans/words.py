@@ -8,15 +8,18 @@ all words costs one partial row per task, not a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.text import space_tokens, word_list
 from streamlytics.functions.timecols import utc_date
 from streamlytics.operators.layout import compact
+from streamlytics.operators.packing import pack_neighbours
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, running
+from streamlytics.operators.sketches import frequent_items
 from streamlytics.operators.windows import tumbling
+from streamlytics.session import run_dir
 from streamlytics.tables import load
 
 
@@ -187,8 +190,61 @@ def write_compacted(spark, base_dir, path: str, partitions: int = 4) -> None:
     compacted_text_lines(spark, base_dir, partitions).write.mode("overwrite").parquet(path)
 
 
+def phrases(line) -> Column:
+    """Each two neighbouring normalised words of a line, joined by a space."""
+    words = word_list(line)
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), pairs), F.slice(words, F.lit(2), pairs), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def frequent_phrases(spark, base_dir, share: float = 0.001):
+    """Phrases that make up a thousandth of a day's text or more, counted to within a twenty-thousandth."""
+    found = frequent_items(_lines(spark, base_dir), utc_date("arrived_at"), phrases("line"), share, share / 20)
+    return found.select(F.col("group").alias("day"), F.col("item").alias("phrase"), "count", F.col("total").alias("day_phrases"))
+
+
+# Merged text files hold about this many bytes, and what exceeds the second number is written in parts.
+MERGED_BYTES, PART_BYTES = 1 << 20, 1 << 27
+
+
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """Lines and bytes of each landed file, with a byte for every line's end."""
+    return lines.groupBy("source").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+
+
+def write_merged_files(lines: DataFrame, manifest: DataFrame, path: str) -> None:
+    """Write the lines as text, a folder ``merged_file=N`` for each merged file, by source and line.
+    Only a landed file of more than PART_BYTES comes in several parts, each written by a task."""
+    ids = lines.groupBy(F.col("source").alias("of")).agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
+    places = manifest.join(ids, F.col("source") == F.col("of")).select("of", "merged_file", "first", "last", F.ceil(F.col("bytes") / PART_BYTES).alias("parts"))
+    part = F.floor((F.col("line_id") - F.col("first")) * F.col("parts") / (F.col("last") - F.col("first") + 1)).cast("int")
+    (lines.join(places, F.col("source") == F.col("of")).select("merged_file", part.alias("part"), "source", "line_id", "line")
+     .repartition("merged_file", "part").sortWithinPartitions("merged_file", "part", "source", "line_id")
+     .select("merged_file", "part", "line").write.partitionBy("merged_file", "part").text(path))
+
+
+def landed_file_compaction(spark, base_dir, path: str | None = None):
+    """Merge landed text files into files of about 1 MiB; returns which went where."""
+    lines = _lines(spark, base_dir)
+    packed = run_dir(spark, "merged_files")
+    pack_neighbours(file_sizes(lines), "source", "bytes", MERGED_BYTES, "merged_file").write.parquet(f"{packed}/manifest")
+    manifest = spark.read.parquet(f"{packed}/manifest")
+    write_merged_files(lines, manifest, path or f"{packed}/files")
+    return manifest
+
+
 # DuckDB SQL of the expected results over the same tables, used by the tests
 
+FILE_SIZES_SQL = "SELECT source, count(*)::BIGINT AS lines, sum(strlen(line) + 1)::BIGINT AS bytes FROM text_lines GROUP BY source"
+
+# Exact counts of all phrases per day.
+PHRASE_COUNTS_SQL = r"""
+SELECT day, phrase, count(*)::BIGINT AS count, sum(count(*)) OVER (PARTITION BY day)::BIGINT AS day_phrases
+FROM (SELECT day, unnest(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS phrase
+      FROM (SELECT arrived_at::DATE AS day, list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda x: x <> '') AS w FROM text_lines))
+GROUP BY day, phrase
+"""
+
 # Space tokens per line with JVM split semantics.
 LINE_TOKENS_SQL = """
 SELECT line_id, unnest(range(len(toks)))::INTEGER AS pos, unnest(toks) AS token

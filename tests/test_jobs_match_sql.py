@@ -8,6 +8,8 @@ from streamlytics.plans import feeds, keyed, sales, students, topics, traffic, w
 from tests.conftest import assert_same_rows
 
 CASES = [
+    (feeds.purchase_funnel, feeds.FUNNEL_SQL),
+    (traffic.stuck_light_sensors, traffic.STUCK_SQL),
     (feeds.session_length_profile, feeds.SESSION_LENGTHS_SQL),
     (topics.topic_consumer_lag, topics.CONSUMER_LAG_SQL),
     (students.student_report_cards, students.REPORT_CARDS_SQL),
