@@ -202,13 +202,13 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
     names: dict[str, int] = {}
     word = np.array([names.setdefault(w, len(names)) for _, w in stream])
     truth = np.array([label for label, _ in stream])
-    own = [features(w) for w in names]
-    sizes, flat = [len(f) for f in own], np.array([f for fs in own for f in fs])
-    holder = np.repeat(np.arange(len(own)), sizes)
+    own = [np.array(features(w), np.int32) for w in names]
+    sizes, flat = [len(f) for f in own], np.concatenate(own) if own else np.zeros(0, np.int32)
+    holder = np.repeat(np.arange(len(own), dtype=np.int32), sizes)
     # A labelled row is judged by what the other rows teach, as a new text would be.
     holders = np.zeros(FEATURES, np.int64)
     for words in texts:
-        holders[list({f for w in set(words) for f in own[names[w]]})] += 1
+        holders[np.unique(np.concatenate([own[names[w]] for w in set(words)]))] += 1
     taught = familiar_words(holders > 1, flat, sizes)
     least = LEAST_FAMILIAR * float(np.quantile([taught[[names[w] for w in words]].mean() for words in texts], 0.01))
     chains = -(-len(stream) // CHAIN)
@@ -217,6 +217,8 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
     k = len(labels)
     weights, changes = np.zeros((FEATURES, k)), np.zeros((k, k))
     inside = (np.arange(len(stream) - 1) + 1) % CHAIN != 0
+    count = len(own)
+    del own
     seen = np.bincount((truth[:-1] * k + truth[1:])[inside], minlength=k * k).reshape(k, k)
     right = np.eye(k)[truth]
     speed = [np.full_like(weights, 1e-8), np.full_like(changes, 1e-8)]
@@ -225,7 +227,7 @@ def fit(samples: list[tuple[str, list[str]]], rounds: int = ROUNDS, seed: int =
         scores[:len(stream)] = _sums(weights[flat], sizes)[word]
         found, pairs = forward_backward(scores.reshape(chains, CHAIN, k), lengths, np.exp(changes))
         miss = right - found.reshape(-1, k)[:len(stream)]
-        per_word = np.stack([np.bincount(word, miss[:, j], len(own)) for j in range(k)], axis=1)
+        per_word = np.stack([np.bincount(word, miss[:, j], count) for j in range(k)], axis=1)
         slope = np.stack([np.bincount(flat, per_word[holder, j], FEATURES) for j in range(k)], axis=1) - 0.01 * weights
         for value, gradient, power in ((weights, slope, speed[0]), (changes, seen - pairs - 0.01 * changes, speed[1])):
             power += gradient ** 2
