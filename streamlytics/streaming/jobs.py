@@ -227,10 +227,10 @@ def start_sales_totals(spark: SparkSession, landing: str, totals_root: str, repo
 
 
 def merge_sales_batch(batch: DataFrame, batch_id: int, totals_root: str, report_root: str) -> None:
-    """Merge one micro-batch of ``new_orders`` into the day-to-date totals
+    """Merge one micro-batch of de-duplicated orders into the day-to-date totals
     (version n = version n-1 plus the batch) and re-rank the top 3 report."""
     spark = batch.sparkSession
-    fresh = (batch.groupBy("day_start_ms", "category")
+    fresh = (sales_plans.with_cents_and_day(batch).groupBy("day_start_ms", "category")
              .agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("orders")))
     before = sinks.read_version_before(spark, totals_root, batch_id, TOTALS_SCHEMA)
     merged = (before.unionByName(fresh).groupBy("day_start_ms", "category")
