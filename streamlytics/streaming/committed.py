@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from streamlytics.plans.topics import is_utf8
 from streamlytics.sources.topic_log import file_system
 from streamlytics.streaming.jobs import stream_writer
-from streamlytics.streaming.stretches import keyed_state
+from streamlytics.streaming.stateful import keyed_state
 
 
 @dataclass

@@ -82,8 +82,8 @@ def start_signal_ingest(spark: SparkSession, landing: str, target: str, quaranti
 
 # Running operators with per-key state -------------------------------------------
 
-# Hash buckets of per-key state for the running stream operators (see
-# ``stateful``); a bucket's state holds about keys / STATE_BUCKETS keys.
+# Hash buckets of keys for the running stream operators (see ``stateful``): each
+# micro-batch makes one Python call per bucket.
 STATE_BUCKETS = 256
 
 
@@ -92,7 +92,7 @@ def start_running_word_count(spark: SparkSession, landing: str, target: str, che
                              buckets: int | None = STATE_BUCKETS) -> StreamingQuery:
     """Landed line rows (``line_id, line``) to one row per non-empty token with the
     word's count so far, continuing across micro-batches and restarts. With
-    ``buckets`` None the state is kept per word, else per hash bucket of words."""
+    ``buckets`` None there is one Python call per word, else per hash bucket of words."""
     lines = table_stream(spark, landing, files_per_batch)
     tokens = (lines.select("line_id", F.posexplode(space_tokens("line")).alias("pos", "word"))
               .where(F.col("word") != ""))
@@ -101,13 +101,14 @@ def start_running_word_count(spark: SparkSession, landing: str, target: str, che
                                                   ["line_id", "pos", "word"], buckets)
     else:
         counted = stateful.running_count_stream(tokens, "word", ["line_id", "pos"], ["line_id", "pos", "word"])
-    return stream_writer(counted, checkpoint, trigger).format("parquet").start(target)
+    return start_keyed_fold(counted, target, checkpoint, trigger)
 
 
 def start_keyed_fold(stream: DataFrame, target: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Write the output of a ``stateful`` operator to a table (file sink)."""
-    return stream_writer(stream, checkpoint, trigger).format("parquet").start(target)
+    with stateful.keyed_state(stream.sparkSession):
+        return stream_writer(stream, checkpoint, trigger).format("parquet").start(target)
 
 
 # Upserted aggregates ---------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamlytics.functions.timecols import MS_PER_DAY, floor_to
 from streamlytics.streaming import sinks
 from streamlytics.streaming.jobs import stream_writer
-from streamlytics.streaming.stretches import keyed_state
+from streamlytics.streaming.stateful import keyed_state
 
 # What a faulty sensor reports.
 FAULT_COUNT = 99_999

@@ -14,11 +14,13 @@ A key's rows in one micro-batch are bounded by the batch size (``maxFilesPerTrig
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
@@ -171,41 +173,64 @@ def count_average_step(size: int = 2):
     return step
 
 
-# Bucketed state -------------------------------------------------------------------
+# Bucketed keys --------------------------------------------------------------------
 #
 # With many small keys per micro-batch, one Python call per key dominates. These
-# variants group keys into ``buckets`` hash buckets: one call per bucket, whose state
-# holds the bucket's keys and values as arrays, and the per-key work is vectorised
-# with pandas group operations. A bucket's state grows with (keys / buckets), so
-# raise ``buckets`` with the number of keys.
+# variants group keys into ``buckets`` hash buckets: one call per bucket, in which the
+# per-key work is vectorised with pandas group operations. The state is a map with an
+# entry per key, and a micro-batch reads and writes the entries of its own keys only,
+# however many keys there are. It needs ``keyed_state`` around the start of the query.
+
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, which map state and timers need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
+class _BucketStep(StatefulProcessor):
+    """Calls ``step`` with a bucket's rows of one micro-batch and the state of their keys."""
+
+    def __init__(self, step: Callable, keys: list[tuple[str, str]], fields: list[tuple[str, str]], order: list[str]):
+        self.step, self.types, self.order = step, keys + fields, order
+        self.keys = [name for name, _ in keys]
+        self.key_schema, self.value_schema = (", ".join(map(" ".join, part)) for part in (keys, fields))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.known = handle.getMapState("known", self.key_schema, self.value_schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        rows = _gather(rows, self.keys + self.order)
+        if rows.empty:
+            return
+        own = rows[self.keys].drop_duplicates()
+        found = [(k, self.known.getValue(k)) for k in zip(*(_plain(own[name], kind) for name, kind in self.types[:len(self.keys)]))]
+        previous = pd.DataFrame([(*k, *value) for k, value in found if value], columns=[name for name, _ in self.types])
+        out, state = self.step(rows, previous)
+        for record in zip(*(_plain(state[name], kind) for name, kind in self.types)):
+            self.known.updateValue(record[:len(self.keys)], record[len(self.keys):])
+        if len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
 
 def _bucket_fold(stream: DataFrame, keys: list[str], order: list[str], buckets: int,
                  step: Callable[[pd.DataFrame, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]],
                  output_schema: str, state_fields: list[tuple[str, str]]) -> DataFrame:
     """``step(rows, previous) -> (output, new_state)``; rows are sorted by keys then
-    order; ``previous`` / ``new_state`` are frames with one row per key (columns: the
-    keys and the ``state_fields``)."""
+    order; ``previous`` / ``new_state`` are frames with one row for each key of these
+    rows that has state (columns: the keys and the ``state_fields``)."""
     types = dict(stream.dtypes)
-    state_cols = [(k, types[k]) for k in keys] + state_fields
-    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in state_cols)
-    names = [name for name, _ in state_cols]
     bucketed = stream.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-
-    def apply(_bucket, chunks, state):
-        rows = _gather(chunks, keys + order)
-        if rows.empty:
-            return
-        if state.exists:
-            previous = pd.DataFrame({n: list(v) for n, v in zip(names, state.get)})
-        else:
-            previous = pd.DataFrame({n: pd.Series(dtype="object") for n in names})
-        out, new_state = step(rows.drop(columns="__bucket"), previous)
-        state.update(tuple(_plain(new_state[n], kind) for n, kind in state_cols))
-        if len(out):
-            yield out
-
-    return bucketed.groupBy("__bucket").applyInPandasWithState(
-        apply, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    return bucketed.groupBy("__bucket").transformWithStateInPandas(
+        _BucketStep(step, [(k, types[k]) for k in keys], state_fields, order), output_schema, "append", "none")
 
 
 _NUMPY_KINDS = {"bigint": "int64", "int": "int32", "double": "float64"}
@@ -232,10 +257,7 @@ def bucketed_running_count(stream: DataFrame, key: str, order: list[str], out_co
         before = _previous(rows, previous, key, "n", 0).astype("int64")
         rows[name] = before + rows.groupby(key, sort=False).cumcount() + 1
         totals = rows.groupby(key, sort=False)[name].max()
-        merged = dict(zip(previous[key], previous["n"])) if len(previous) else {}
-        merged.update(totals.to_dict())
-        new_state = pd.DataFrame({key: list(merged), "n": list(merged.values())})
-        return rows[out_cols + [name]], new_state
+        return rows[out_cols + [name]], totals.rename("n").reset_index()
 
     output = ", ".join(f"{c} {types[c]}" for c in out_cols) + f", {name} bigint"
     return _bucket_fold(stream, [key], order, buckets, step, output, [("n", "bigint")])
@@ -255,9 +277,7 @@ def bucketed_course_totals(stream: DataFrame, buckets: int) -> DataFrame:
                             "score": total.where(~first, rows["score"].astype("int64"))})
         last = pd.DataFrame({"student_id": rows["student_id"], "n": n, "total": total}) \
             .groupby("student_id", sort=False).last()
-        merged = previous.set_index("student_id")[["n", "total"]] if len(previous) else last.iloc[0:0]
-        merged = pd.concat([merged[~merged.index.isin(last.index)], last])
-        return out, merged.reset_index()
+        return out, last.reset_index()
 
     return _bucket_fold(stream, ["student_id"], ["seq"], buckets, step,
                         "seq bigint, student_id bigint, course string, score bigint",
@@ -275,8 +295,7 @@ def bucketed_best_record(stream: DataFrame, buckets: int, largest: bool = True)
         if len(previous):
             carried = previous.rename(columns={"best_seq": "seq", "best_course": "course",
                                                "best_score": "score"})
-            carried = carried[carried["student_id"].isin(batch["student_id"])].assign(__carried=True)
-            batch = pd.concat([carried, batch], ignore_index=True)
+            batch = pd.concat([carried.assign(__carried=True), batch], ignore_index=True)
             batch = batch.sort_values(["student_id", "__carried", "seq"], ascending=[True, False, True],
                                       kind="mergesort", ignore_index=True)
         score = batch["score"].astype("int64") * sign
@@ -293,9 +312,7 @@ def bucketed_best_record(stream: DataFrame, buckets: int, largest: bool = True)
                              "__carried": batch["__carried"]})
         out = best[~best["__carried"]].drop(columns="__carried")
         last = best.groupby("student_id", sort=False)[["best_seq", "best_course", "best_score"]].last()
-        kept = previous.set_index("student_id") if len(previous) else last.iloc[0:0]
-        merged = pd.concat([kept[~kept.index.isin(last.index)], last]).reset_index()
-        return out[["seq", "student_id", "best_seq", "best_course", "best_score"]], merged
+        return out[["seq", "student_id", "best_seq", "best_course", "best_score"]], last.reset_index()
 
     return _bucket_fold(stream, ["student_id"], ["seq"], buckets, step,
                         "seq bigint, student_id bigint, best_seq bigint, best_course string, best_score int",
@@ -324,9 +341,7 @@ def bucketed_pair_means(stream: DataFrame, buckets: int, size: int = 2) -> DataF
         last = pd.DataFrame({"n": tail["total"].astype("int64"),
                              "partial": np.where(tail["total"] % size != 0, tail["s"], 0).astype("int64")},
                             index=tail.index)
-        kept = previous.set_index("k") if len(previous) else last.iloc[0:0]
-        merged = pd.concat([kept[~kept.index.isin(last.index)], last]).reset_index()
-        return out, merged
+        return out, last.reset_index()
 
     return _bucket_fold(stream, ["k"], ["seq"], buckets, step, "k bigint, block int, avg_v double",
                         [("n", "bigint"), ("partial", "bigint")])
@@ -350,10 +365,9 @@ def bucketed_running_values(stream: DataFrame, buckets: int) -> DataFrame:
         n = upto(seen, "n", 0, "cumsum", np.add)
         found = {name: upto(np.where(seen > 0, v, start), name, start, fold, merge) for name, (start, fold, merge) in parts.items()}
         state = pd.DataFrame({"k": keys, "n": n, **found}).groupby("k", sort=False, as_index=False).last()
-        kept = previous[~previous["k"].isin(state["k"])]
         out = pd.DataFrame({"seq": rows["seq"], "k": keys, **{
             name: pd.arrays.IntegerArray(values, n == 0) for name, values in found.items()}})
-        return out, pd.concat([kept, state]) if len(kept) else state
+        return out, state
 
     rows = stream.select("seq", "k", F.coalesce("v", F.lit(0)).cast("bigint").alias("v"), F.col("v").isNotNull().cast("int").alias("seen"))
     return _bucket_fold(rows, ["k"], ["seq"], buckets, step, "seq bigint, k bigint, running_sum bigint, running_max bigint, running_min bigint",

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from streamlytics.streaming import sinks
 from streamlytics.streaming.jobs import stream_writer
+from streamlytics.streaming.stateful import keyed_state
 
 MS_PER_DAY = 86_400_000
 # The last millisecond of the year 9999.
@@ -32,18 +32,6 @@ LAST_MS = 253_402_300_799_999
 STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, wakes bigint, raised bigint"
 
 
-@contextmanager
-def keyed_state(spark: SparkSession):
-    """Queries started inside keep their state in RocksDB, which state with timers needs."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before) if before else spark.conf.unset(name)
-
-
 def short_stretches(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:
     """``rows`` as stretches (``key, start, end, n``) within each batch that a task reads; ``time`` is a number."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
