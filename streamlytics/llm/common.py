@@ -39,17 +39,17 @@ def split_words(text: Column, breaks: str = SPACES) -> Column:
 
 def merged_spans(spans: Column) -> Column:
     """Half-open integer spans ``(start, end)`` in any order, as sorted spans that neither
-    overlap nor touch."""
-    kind = "array<struct<start:int,end:int>>"
-
-    def step(done, span):
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.named_struct(F.lit("start"), last["start"], F.lit("end"), F.greatest(last["end"], span["end"]))
-        return (F.when(last["end"] >= span["start"],
-                       F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined)))
-                .otherwise(F.concat(done, F.array(span))).cast(kind))
-
-    return F.aggregate(F.array_sort(spans.cast(kind)), F.array().cast(kind), step)
+    overlap nor touch. Starts and ends are sorted apart: a merged span begins where a start lies
+    beyond the end before it, so the work grows with the number of spans, not its square."""
+    def joined(sorted_ends):
+        starts, ends = sorted_ends["starts"], sorted_ends["ends"]
+        first = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        last = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
+        return F.zip_with(first, last, lambda start, end: F.named_struct(F.lit("start"), start, F.lit("end"), end))
+
+    both = F.named_struct(F.lit("starts"), F.sort_array(F.transform(spans, lambda s: s["start"])),
+                          F.lit("ends"), F.sort_array(F.transform(spans, lambda s: s["end"])))
+    return F.get(F.transform(F.array(both), joined), F.lit(0))  # sorted once, as a lambda's argument
 
 
 def span_total(spans: Column) -> Column:

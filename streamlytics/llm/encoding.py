@@ -25,8 +25,11 @@ LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 # Byte-level models name each byte by a printable character: itself, or one from 256 on.
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
-# Pieces that a worker remembers, about 200 bytes each.
+# Pieces that a worker remembers, about 200 bytes each, and the longest of them in characters.
+# Longer ones, such as whole texts without spaces, are encoded each time: at most 600 bytes a
+# piece bound the cache to 300 MB.
 CACHED_PIECES = 500_000
+CACHED_LENGTH = 40
 
 
 def read_spec(path: str) -> tuple[str, bytes]:
@@ -96,6 +99,9 @@ class Encoder:
             self.known.update((p, array("I", ids).tobytes()) for p, ids in zip(part, self.batch(part)))
         for i, pieces in later:
             out[i] = b"".join(map(get, pieces))
+        for piece in new:
+            if len(piece) > CACHED_LENGTH:
+                self.known.pop(piece, None)
         return out
 
 
@@ -117,12 +123,15 @@ class LatinPieces(dict):
             raise KeyError(piece)
         low = piece.lower()
         ids = b"".join([self.parts.get(p) or self._part(p) for p in ([low] if low.isalpha() else LATIN_PARTS.findall(low))])
-        self[piece] = ids
+        if len(piece) <= CACHED_LENGTH:
+            self[piece] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         named = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
-        ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+        ids = array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+        if len(part) <= CACHED_LENGTH:
+            self.parts[part] = ids
         return ids
 
 

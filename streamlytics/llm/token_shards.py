@@ -3,7 +3,8 @@
 A shard holds the ids of consecutive documents as bit planes, highest bit first; after each
 plane, ids with a 0 move before those with a 1. With counts of ones stored every 512 bits,
 a reader finds the id at a position, counts an id or finds its k-th occurrence without
-unpacking the shard. Shards are rows of Parquet files, so Spark commits them whole and a
+unpacking the shard; ``tokens_at``, ``count_tokens`` and ``find_token`` ask this of all shards.
+Shards are rows of Parquet files, so Spark commits them whole and a
 reader loads only the columns it needs.
 
 Defined cases: a null text is empty and yields only the end id; documents without an id
@@ -12,12 +13,12 @@ come first; repeated rows are all written; an empty table gives no shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlytics.llm.encoding import encoder, read_spec, text_slices
@@ -191,15 +192,66 @@ def _documents(spark: SparkSession, path: str) -> DataFrame:
         documents, f"part int, shard int, id {id_type.simpleString()}, at bigint, n_tokens bigint, tokens binary")
 
 
-def _placed(found: DataFrame, path: str, *columns: str) -> DataFrame:
-    """``found`` with ``start``, from the sizes of the shards before."""
-    offsets = found.sparkSession.read.parquet(path).select(
+def _shard_starts(spark: SparkSession, path: str) -> DataFrame:
+    """Each shard (``p, s``) with ``offset``, the number of ids in the shards before it."""
+    return spark.read.parquet(path).select(
         F.col("part").alias("p"), F.col("shard").alias("s"), F.coalesce(F.sum("n_tokens").over(
             Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"))
+
+
+def _placed(found: DataFrame, path: str, *columns: str) -> DataFrame:
+    """``found`` with ``start``, from the sizes of the shards before."""
+    offsets = _shard_starts(found.sparkSession, path)
     return (found.join(offsets, (F.col("part") == F.col("p")) & (F.col("shard") == F.col("s")))
             .select("id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", *columns))
 
 
+def _ask(spark: SparkSession, path: str, answer: Callable[[WaveletMatrix, int], list[tuple[int, int]]], wanted: Column | None = None) -> DataFrame:
+    """``answer(matrix, offset)`` of every shard, or of those that are ``wanted`` by ``offset`` and
+    ``n_tokens``: rows of ``offset, asked, found``. Shards stay packed."""
+    shards = spark.read.parquet(path).join(_shard_starts(spark, path), (F.col("part") == F.col("p")) & (F.col("shard") == F.col("s")))
+
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for offset, n, planes, ranks in zip(*(c for c in batch.columns)):
+                offset = offset.as_py()
+                rows = [(offset, *row) for row in answer(WaveletMatrix(n.as_py(), planes.as_py(), ranks.as_py()), offset)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["offset", "asked", "found"])
+
+    return (shards if wanted is None else shards.where(wanted)).select("offset", "n_tokens", "planes", "ranks").mapInArrow(
+        answers, "offset bigint, asked bigint, found bigint")
+
+
+def tokens_at(spark: SparkSession, path: str, positions: list[int]) -> DataFrame:
+    """``position, token``: the ids at ``positions``, counted over all shards in order. Only shards
+    that hold one of them are read; positions beyond the end have no row."""
+    def answer(matrix: WaveletMatrix, offset: int) -> list[tuple[int, int]]:
+        return [(p, matrix.access(p - offset)) for p in positions if offset <= p < offset + matrix.n]
+
+    held = F.exists(F.array(*map(F.lit, positions)).cast("array<bigint>"), lambda p: (p >= F.col("offset")) & (p < F.col("offset") + F.col("n_tokens")))
+    return _ask(spark, path, answer, held).select(F.col("asked").alias("position"), F.col("found").alias("token"))
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """``token, n``: how often each of ``tokens`` occurs; those that don't have no row."""
+    found = _ask(spark, path, lambda matrix, _: [(t, matrix.count(t)) for t in set(tokens)])
+    return found.groupBy(F.col("asked").alias("token")).agg(F.sum("found").alias("n")).where("n > 0")
+
+
+def find_token(spark: SparkSession, path: str, token: int, k: int = 0) -> int | None:
+    """Position of the ``k``-th occurrence of ``token``, from 0, over all shards; None if there are fewer."""
+    counts = _ask(spark, path, lambda matrix, _: [(token, matrix.count(token))])
+    upto = F.sum("found").over(Window.orderBy("offset"))
+    shard = counts.where("found > 0").select("offset", (upto - F.col("found")).alias("before"), upto.alias("upto")).where(
+        (F.col("before") <= k) & (F.col("upto") > k)).first()
+    if shard is None or k < 0:
+        return None
+    own = _ask(spark, path, lambda matrix, offset: [(k, offset + matrix.select(token, k - shard["before"]))],
+               (F.col("offset") == shard["offset"]) & (F.col("n_tokens") > 0))
+    return own.first()["found"]
+
+
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Per document, from the shards: ``id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``tokens`` (32-bit little-endian ids)."""

@@ -15,8 +15,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from streamlytics.llm import (decontaminate, encoding, language_crf, line_dedup, mixing, perspectives, quality_cascade, simhash,
+from streamlytics.llm import (common, decontaminate, encoding, language_crf, line_dedup, mixing, perspectives, quality_cascade, simhash,
                               token_counts, token_shards, warc)
 
 WORDS = "the of and red blue ten Straße éte x1 don't #tag 日本 go".split()
@@ -95,6 +96,30 @@ def test_pieces_encode_like_whole_texts(name):
     assert encoding.Encoder(encoding.read_spec(path)).encode(texts) == want
 
 
+def test_long_pieces_are_not_remembered():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        coder = encoding.Encoder(encoding.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], name)))
+        texts = ["日本" * 500, "x" * 900, "short words", "<|endoftext|>" + "y " * 300]
+        assert coder.encode(texts) == coder.encode(texts)
+        assert coder.known and max(map(len, coder.known)) <= encoding.CACHED_LENGTH
+
+
+def test_merged_spans(spark):
+    rng = random.Random(3)
+    made = [[(a := rng.randint(0, 60), a + rng.randint(1, 9)) for _ in range(rng.randint(0, 12))] for _ in range(200)]
+    made.append([(3 * i, 3 * i + 1) for i in range(100_000)])  # quick only if the work is linear
+    got = spark.createDataFrame([(i, s) for i, s in enumerate(made)], "i int, spans array<struct<start:int,end:int>>").select(
+        "i", common.merged_spans(F.col("spans")).alias("spans")).collect()
+    for i, spans in got:
+        want = []
+        for start, end in sorted(made[i]):
+            if want and start <= want[-1][1]:
+                want[-1][1] = max(end, want[-1][1])
+            else:
+                want.append([start, end])
+        assert list(map(list, spans)) == want
+
+
 def test_token_counts_reuse_the_cache(spark, rows, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
@@ -128,6 +153,13 @@ def test_token_shards_round_trip(spark, rows, docs, empty, tmp_path):
         want.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert found(token_shards.token_index(spark, str(tmp_path / "shards"))) == sorted(want, key=str)
+    stored = str(tmp_path / "shards")
+    ids = [i for r in sorted(token_shards.read_shards(spark, stored).collect(), key=lambda r: r["start"]) for i in array("I", r["tokens"])]
+    assert found(token_shards.tokens_at(spark, stored, [0, 777, start - 1, start])) == sorted([(p, ids[p]) for p in (0, 777, start - 1)], key=str)
+    assert found(token_shards.count_tokens(spark, stored, [2, ids[5], 48_999, 2])) == sorted(
+        [(t, n) for t in {2, ids[5], 48_999} if (n := ids.count(t))], key=str)
+    ends = [p for p, i in enumerate(ids) if i == 2]
+    assert [token_shards.find_token(spark, stored, 2, k) for k in (0, 20, len(ends) - 1, len(ends), -1)] == [ends[0], ends[20], ends[-1], None, None]
     token_shards.write_shards(empty, path, str(tmp_path / "none"))
     assert token_shards.token_index(spark, str(tmp_path / "none")).count() == 0
 
