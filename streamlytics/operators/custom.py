@@ -22,7 +22,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,111 +102,6 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str],
     return laid_out.select(*keys, *[c for c in df.columns if c not in keys]).mapInPandas(apply, schema)
 
 
-def iter_sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]):
-    """Yield ``(key_tuple, rows)`` for consecutive groups of batches sorted by ``keys``.
-
-    A group may span Arrow batches; its pieces are carried until the key changes, so
-    only one group is held at a time.
-    """
-    carry: list[pd.DataFrame] = []
-    carry_key = carry_hash = None
-
-    def flush():
-        rows = carry[0] if len(carry) == 1 else pd.concat(carry, ignore_index=True)
-        return carry_key, rows
-
-    for batch in batches:
-        if batch.empty:
-            continue
-        batch = batch.reset_index(drop=True)
-        hashes = pd.util.hash_pandas_object(batch[keys], index=False).to_numpy()
-        starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        ends = np.r_[starts[1:], len(batch)]
-        key_values = [batch[k].tolist() for k in keys]
-        for i, (a, b) in enumerate(zip(starts, ends)):
-            piece, h = batch.iloc[a:b], hashes[a]
-            if carry and h == carry_hash:
-                carry.append(piece)
-            else:
-                if carry:
-                    yield flush()
-                carry, carry_hash = [piece], h
-                carry_key = tuple(col[a] for col in key_values)
-            if i < len(starts) - 1:
-                yield flush()
-                carry, carry_hash = [], None
-    if carry:
-        yield flush()
-
-
-def iter_complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Re-cut batches sorted by ``keys`` into frames that hold whole groups only: the
-    last group of a batch is carried into the next frame. Costs O(batches), not
-    O(groups)."""
-    carry: list[pd.DataFrame] = []
-    for batch in batches:
-        if batch.empty:
-            continue
-        batch = batch.reset_index(drop=True)
-        hashes = pd.util.hash_pandas_object(batch[keys], index=False).to_numpy()
-        last_start = int(np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])[-1])
-        if carry:
-            tail = carry[-1]
-            tail_hash = pd.util.hash_pandas_object(tail[keys].iloc[-1:], index=False).to_numpy()[0]
-            if last_start == 0 and hashes[0] == tail_hash:
-                carry.append(batch)
-                continue
-        head = batch.iloc[:last_start]
-        if len(head) or carry:
-            done = pd.concat([*carry, head], ignore_index=True) if carry else head
-            if len(done):
-                yield done
-        carry = [batch.iloc[last_start:]]
-    if carry:
-        yield pd.concat(carry, ignore_index=True)
-
-
-def grouped_map(df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
-                schema: str, order: list[str] | None = None, partitions: int | None = None,
-                batched: bool = False) -> DataFrame:
-    """``fn(key, rows)`` once per group, like ``groupBy(keys).applyInPandas`` but with a
-    sort-based plan: rows are hash-partitioned by the group keys, sorted within
-    partitions and streamed through ``mapInPandas`` a group at a time. Many small
-    groups cost one Arrow round trip per batch instead of one per group.
-
-    ``fn`` returns the group's output rows as tuples in ``schema`` order (or a
-    DataFrame with those columns). With ``batched`` it is called as ``fn(rows)`` on
-    frames holding many whole groups (sorted by the keys, never a group split across
-    calls) and returns a DataFrame, so it can work on all of them with vectorised
-    pandas group operations."""
-    laid_out = (df.repartition(partitions, *keys) if partitions else df.repartition(*keys)) \
-        .sortWithinPartitions(*keys, *(order or []))
-    names = [f.name for f in df.sparkSession.createDataFrame([], schema).schema.fields]
-
-    if batched:
-        def apply_batched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for rows in iter_complete_groups(batches, keys):
-                yield fn(rows)[names]
-
-        return laid_out.mapInPandas(apply_batched, schema)
-
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list = []
-        for key, rows in iter_sorted_groups(batches, keys):
-            result = fn(key, rows)
-            if isinstance(result, pd.DataFrame):
-                out.extend(result[names].itertuples(index=False, name=None))
-            else:
-                out.extend(result)
-            if len(out) >= 8192:
-                yield pd.DataFrame.from_records(out, columns=names)
-                out = []
-        if out:
-            yield pd.DataFrame.from_records(out, columns=names)
-
-    return laid_out.mapInPandas(apply, schema)
-
-
 @dataclass
 class Aggregate:
     """A mergeable aggregate: ``create() -> acc``, ``add(acc, rows: DataFrame) -> acc``
@@ -275,17 +169,18 @@ def aggregate_udaf(df: DataFrame, keys: list[str], agg: Aggregate, held_keys: in
             .select(*keys, *acc_names).mapInPandas(final, out_schema))
 
 
-def window_udf(df: DataFrame, keys: list[str], time: str, size: str,
-               fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str,
-               columns: list[str] | None = None, batched: bool = False) -> DataFrame:
-    """Call ``fn((*key, window_start, window_end), rows)`` once per key and tumbling
-    window, with all of the window's rows; it returns any number of rows (tuples in
-    ``schema`` order, or a DataFrame). With ``batched``, ``fn(rows)`` receives many
-    whole windows at once (columns: keys, ``window_start``, ``window_end``, the rest).
+def window_udf(df: DataFrame, keys: list[str], time: str, size: str, fn: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str, columns: list[str] | None = None, together: str | None = None, buckets: int = 1) -> DataFrame:
+    """Call ``fn(rows)`` with all rows of a key's tumbling window (columns: keys,
+    ``window_start``, ``window_end``, the rest); it returns any number of rows.
 
-    Groups are (key, window), so a busy key's windows spread over many tasks."""
+    With many small windows a call each is slow. ``together``, a multiple of ``size``, hands
+    over all whole windows of that much time at once, for one of ``buckets`` hash buckets of
+    keys; ``fn`` then groups them itself. Choose both so that a group fits a task."""
     w = F.window(time, size)
     cols = columns or [c for c in df.columns if c not in keys]
     framed = df.select(*keys, w.start.alias("window_start"), w.end.alias("window_end"), *cols)
-    return grouped_map(framed, [*keys, "window_start", "window_end"], fn, schema, order=[time],
-                       batched=batched)
+    if together is None:
+        return framed.groupBy(*keys, "window_start", "window_end").applyInPandas(fn, schema)
+    groups = F.window("window_start", together).start, F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return framed.groupBy(*groups).applyInPandas(lambda rows: fn(rows), schema)

@@ -4,7 +4,7 @@ Each job pairs a small caller function with the operator that runs it at scale:
 
 * value bands      a per-row map with per-task setup (the band edges are built once
                    per task), over keyed pairs;
-* sentences        a flat map: each text line to zero or more sentences;
+* sentences        a table function: each text line to zero or more sentences;
 * decayed values   an ordered, non-associative fold per key (``d = d / 2 + v``);
 * amount summary   a mergeable aggregate (count, sum, max) per user and window;
 * window report    a window function seeing every row of a light's 5-second window.
@@ -12,14 +12,13 @@ Each job pairs a small caller function with the operator that runs it at scale:
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlytics.operators.custom import Aggregate, aggregate_udaf, flat_map, map_udf, ordered_fold, window_udf
+from streamlytics.operators import table_functions
+from streamlytics.operators.custom import Aggregate, aggregate_udaf, map_udf, ordered_fold, window_udf
 from streamlytics.operators.records import feed_rows, signal_rows
 from streamlytics.tables import load
 
@@ -27,8 +26,6 @@ from streamlytics.tables import load
 # (band 0 below the first edge, the last band at or above the last edge).
 VALUE_BAND_EDGES = [0, 10, 100, 1000, 1_000_000]
 
-SENTENCE_END = re.compile(r"[.!?]+")
-
 
 def _band_edges():
     return np.asarray(VALUE_BAND_EDGES, dtype="float64")
@@ -44,16 +41,9 @@ def value_bands(pairs: DataFrame) -> DataFrame:
     return map_udf(pairs.select("seq", "k", "v"), value_band, ["v"], "band", "int", setup=_band_edges)
 
 
-def sentences(_context, row):
-    """A line's sentences: text between ., ! or ? marks, stripped, empty ones skipped."""
-    parts = [p.strip() for p in SENTENCE_END.split(row.line)]
-    for i, s in enumerate(p for p in parts if p):
-        yield (row.line_id, i, s, len(s.split()))
-
-
 def line_sentences(lines: DataFrame) -> DataFrame:
-    return flat_map(lines.select("line_id", "line"), sentences,
-                    "line_id bigint, sentence_no int, sentence string, words int")
+    table_functions.register(lines.sparkSession)
+    return lines.sparkSession.sql("SELECT line_id, s.* FROM {lines}, LATERAL sentences(line) s", lines=lines)
 
 
 def decay_step(state, row):
@@ -96,12 +86,15 @@ def light_window_report(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def light_reports(rows: DataFrame) -> DataFrame:
+    """Reports of all lights, a minute of windows at a time, in enough buckets of lights to keep
+    the average group below 50,000 rows."""
+    minutes = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.date_trunc("minute", "received_at")).alias("minutes")).first()
     framed = rows.select("light_id", "received_at", "count",
                          (F.unix_millis("received_at") - F.col("event_ms")).alias("delay_ms"))
     return window_udf(framed, ["light_id"], "received_at", "5 seconds", light_window_report,
                       "light_id string, window_start timestamp, window_end timestamp, lines bigint, "
                       "total bigint, max_count int, median_delay_ms double",
-                      columns=["received_at", "count", "delay_ms"], batched=True)
+                      columns=["count", "delay_ms"], together="1 minute", buckets=1 + minutes["n"] // (50_000 * max(1, minutes["minutes"])))
 
 
 # Jobs over a folder of tables -------------------------------------------------------

@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from streamlytics.operators.custom import flat_map, window_udf
 from streamlytics.operators.records import feed_rows, signal_rows
 from streamlytics.plans import custom
 from streamlytics.tables import load
@@ -73,25 +74,10 @@ def test_window_report_matches_builtin(spark, sf001):
     assert got == want
 
 
-def _batches(frame, sizes):
-    start = 0
-    for size in sizes:
-        yield frame.iloc[start:start + size]
-        start += size
-
-
-def test_group_iterators_keep_groups_whole():
-    import pandas as pd
-
-    from streamlytics.operators.custom import iter_complete_groups, iter_sorted_groups
-
-    keys = ["a"] * 5 + ["b"] + [None] * 3 + ["c"] * 2
-    frame = pd.DataFrame({"k": keys, "v": range(len(keys))})
-    for sizes in ([11], [1] * 11, [3, 0, 4, 4], [2, 7, 2], [5, 1, 3, 2]):
-        groups = [(key, list(rows["v"])) for key, rows in iter_sorted_groups(_batches(frame, sizes), ["k"])]
-        assert groups == [(("a",), [0, 1, 2, 3, 4]), (("b",), [5]), ((None,), [6, 7, 8]), (("c",), [9, 10])]
-        chunks = list(iter_complete_groups(_batches(frame, sizes), ["k"]))
-        assert sum(len(c) for c in chunks) == len(frame)
-        seen = [c["k"].tolist() for c in chunks]
-        for k in ("a", "b", None, "c"):
-            assert sum(1 for chunk in seen if k in chunk) == 1, (sizes, seen)
+def test_flat_map_and_single_windows(spark):
+    rows = spark.createDataFrame([("a", 0, 2), ("a", 3, 1), ("a", 7, 4), ("b", 1, 0)], "k string, at int, n int")
+    repeated = flat_map(rows, lambda word, row: [(row.k + word, i) for i in range(row.n)], "k string, i int", setup=lambda: "!")
+    assert sorted(map(tuple, repeated.collect())) == [("a!", i) for i in (0, 0, 0, 1, 1, 2, 3)]
+    timed = rows.withColumn("at", F.timestamp_seconds("at"))
+    top = window_udf(timed, ["k"], "at", "5 seconds", lambda w: w.nlargest(1, "n")[["k", "n"]], "k string, n int")
+    assert sorted(map(tuple, top.collect())) == [("a", 2), ("a", 4), ("b", 0)]
