@@ -86,15 +86,15 @@ def light_window_report(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def light_reports(rows: DataFrame) -> DataFrame:
-    """Reports of all lights, a minute of windows at a time, in enough buckets of lights to keep
+    """Reports of all lights, an hour of windows at a time, in enough buckets of lights to keep
     the average group below 50,000 rows."""
-    minutes = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.date_trunc("minute", "received_at")).alias("minutes")).first()
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.date_trunc("hour", "received_at")).alias("hours")).first()
     framed = rows.select("light_id", "received_at", "count",
                          (F.unix_millis("received_at") - F.col("event_ms")).alias("delay_ms"))
     return window_udf(framed, ["light_id"], "received_at", "5 seconds", light_window_report,
                       "light_id string, window_start timestamp, window_end timestamp, lines bigint, "
                       "total bigint, max_count int, median_delay_ms double",
-                      columns=["count", "delay_ms"], together="1 minute", buckets=1 + minutes["n"] // (50_000 * max(1, minutes["minutes"])))
+                      columns=["count", "delay_ms"], together="1 hour", buckets=1 + size["n"] // (50_000 * max(1, size["hours"])))
 
 
 # Jobs over a folder of tables -------------------------------------------------------
