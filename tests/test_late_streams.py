@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,21 @@ def test_late_lines_correct_the_peak_minute(spark, tmp_path):
         seen.append({(r["light_id"], r["day"].day, r["peak_start_ms"], r["total"]) for r in peaks.read_peak_minutes(spark, str(tmp_path / "table")).collect()})
     late = {("b", 1, day - 60_000, 1), ("b", 2, day, 3)}
     assert seen == [{("a", 1, 80_000, 9), ("b", 1, day - 60_000, 1)}, {("a", 1, 0, 9), *late}, {("a", 1, 0, 10), *late}]
+
+
+def test_peak_minutes_store_a_sum_per_step(spark, tmp_path):
+    # Made-up reports over two minutes before and after midnight, in two batches of any order.
+    rng, day = random.Random(5), 86_400_000
+    rows = [(rng.choice("ab"), rng.randint(0, 3), day + rng.randint(-120_000, 119_999)) for _ in range(60)]
+    for i in range(2):
+        spark.createDataFrame(rows[i::2], "light_id string, count int, event_ms bigint").coalesce(1).write.parquet(f"{tmp_path}/in/part={i}")
+        peaks.start_peak_minutes(jobs.table_stream(spark, str(tmp_path / "in"), 1), str(tmp_path / "table"), str(tmp_path / "checkpoint")).awaitTermination()
+    sums = {}
+    for light, count, at in rows:
+        for start in range(at // 10_000 * 10_000 - 50_000, at + 1, 10_000):
+            if start // day == at // day == (start + 59_999) // day:
+                sums[light, start] = sums.get((light, start), 0) + count
+    want = {(light, d): max((n, -start) for (own, start), n in sums.items() if own == light and start // day == d) for light in "ab" for d in (0, 1)}
+    got = {(r["light_id"], r["day"].day - 1): (r["total"], -r["peak_start_ms"]) for r in peaks.read_peak_minutes(spark, str(tmp_path / "table")).collect()}
+    assert got == want
+    assert spark.read.parquet(str(tmp_path / "table_sums")).count() == sum(len({(light, at // 10_000) for light, _, at in rows[i::2]}) for i in range(2))
