@@ -1,8 +1,8 @@
 """Stretches of activity per key on a stream: user sessions and alarms for silent devices.
 
 A stretch is a run of a key's rows with no gap longer than ``gap_ms``. Rows of one batch are
-joined to short stretches before they are shuffled, so a busy key sends few rows. The state keeps
-each key's stretches, and rows may come in any order and however late: one that falls between two
+joined to short stretches before they are shuffled, so a busy key sends few rows. Each key's
+stretches are kept, sessions in a stored log and silences in the stream's state, and rows may come in any order and however late: one that falls between two
 stretches extends, joins or adds to them. What a batch changes is written as corrections to what
 was reported before. Work per batch follows the keys in it, and a key's state has at most one
 entry for each ``gap_ms`` of time.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -94,20 +94,6 @@ class _Stretches(StatefulProcessor):
             yield pd.DataFrame(dict(zip(self.columns, map(list, zip(*rows)))), dtype=object)
 
 
-class SessionChanges(_Stretches):
-    """Sessions that a batch ends up with (change 1) in place of earlier ones (change -1)."""
-
-    columns = ["start", "end", "n", "change"]
-    schema = "start bigint, end bigint, n bigint, change bigint"
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        before, *_ = self._read()
-        after = self._joined(before, rows)
-        self._write(after)
-        old, new = set(before), set(after)
-        yield from self._report([(*s, -1) for s in old - new] + [(*s, 1) for s in new - old])
-
-
 class SilenceAlarms(_Stretches):
     """Silences between a key's stretches, and the one since its last row once it is too long."""
 
@@ -147,22 +133,51 @@ class SilenceAlarms(_Stretches):
 
 # Sessions ---------------------------------------------------------------------------
 
+SESSION = ["key", "start", "end", "n"]
+SESSIONS_SCHEMA = f"key string, start bigint, end bigint, n bigint, change bigint, {sinks.BATCH} bigint"
+
+
+def joined_stretches(stretches: DataFrame, gap: int) -> DataFrame:
+    """Stretches (``key, start, end, n``) with those of a key that lie within ``gap`` joined."""
+    by_start = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = stretches.select(*SESSION, F.coalesce(F.col("start") - reached > gap, F.lit(True)).alias("first")).withColumn(
+        "number", F.count_if("first").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("key", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")).select(*SESSION)
+
+
+def session_changes(new: DataFrame, log: DataFrame, gap: int) -> DataFrame:
+    """Sessions that ``new`` stretches lead to (change 1) in place of earlier ones (change -1);
+    ``log``: the changes so far, of which only those of the same keys are used."""
+    own = log.join(new.select("key").distinct(), "key", "left_semi")
+    before = own.groupBy(*SESSION).agg(F.sum("change").alias("change")).where(F.col("change") > 0).select(*SESSION)
+    after = joined_stretches(before.unionByName(new), gap)
+    both = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    return both.groupBy(*SESSION).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
 def start_session_lengths(actions: DataFrame, table: str, checkpoint: str, gap_seconds: int = 300, trigger: dict | None = None) -> StreamingQuery:
     """Action lines (``user_id, received_at``) to how many sessions of each length there are per
     day, open ones among them. Each batch writes by how much the numbers change;
-    ``read_session_lengths`` adds the changes up."""
+    ``read_session_lengths`` adds the changes up. The sessions themselves are stored beside the
+    table, as changes too."""
+    gap, stored = gap_seconds * 1_000_000, f"{table}_sessions"
     timed = actions.select("user_id", F.unix_micros("received_at").alias("at"))
-    sessions = short_stretches(timed, "user_id", "at", gap_seconds * 1_000_000).groupBy("key").transformWithStateInPandas(
-        SessionChanges(gap_seconds * 1_000_000), SessionChanges.schema, "update", "none")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark, new = batch.sparkSession, short_stretches(batch, "user_id", "at", gap).persist()
+        try:
+            log = sinks.read_log(spark, stored, SESSIONS_SCHEMA).where(F.col(sinks.BATCH) < batch_id) if batch_id else spark.createDataFrame([], SESSIONS_SCHEMA)
+            sinks.write_batch(session_changes(new, log.drop(sinks.BATCH), gap), stored, batch_id)
+        finally:
+            new.unpersist()
+        changes = spark.read.parquet(f"{stored}/{sinks.BATCH}={batch_id}")
         minutes = F.floor((F.col("end") - F.col("start")) / 60_000_000)
         lengths = F.explode(F.create_map(F.lit("lines"), F.col("n"), F.lit("minutes"), minutes)).alias("measure", "length")
         day = F.date_from_unix_date(F.floor(F.col("start") / (MS_PER_DAY * 1000)).cast("int")).alias("day")
-        sinks.write_batch(batch.select(day, "change", lengths).groupBy("day", "measure", "length").agg(F.sum("change").alias("sessions")), table, batch_id)
+        sinks.write_batch(changes.select(day, "change", lengths).groupBy("day", "measure", "length").agg(F.sum("change").alias("sessions")), table, batch_id)
 
-    with keyed_state(actions.sparkSession):
-        return stream_writer(sessions, checkpoint, trigger, mode="update").foreachBatch(write).start()
+    return stream_writer(timed, checkpoint, trigger).foreachBatch(write).start()
 
 
 def read_session_lengths(spark: SparkSession, table: str) -> DataFrame:

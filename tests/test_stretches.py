@@ -36,6 +36,20 @@ def test_add_stretch_joins_what_it_reaches():
         assert found == [(r[0], r[-1], len(r)) for r in runs(times, 3)]
 
 
+def test_session_changes_touch_the_keys_of_the_batch_only(spark):
+    # Made-up stretches; what is joined by Spark equals what is joined one by one.
+    rng = random.Random(2)
+    log = [(key, t, t + 2, 1, 1) for key in "ab" for t in range(0, 100, 20)]
+    new = [("a", t, t + rng.randint(0, 9), 1) for t in rng.sample(range(120), 6)]
+    changes = stretches.session_changes(spark.createDataFrame(new, "key string, start bigint, end bigint, n bigint"),
+                                        spark.createDataFrame(log, "key string, start bigint, end bigint, n bigint, change int"), 5).collect()
+    before = [row[1:4] for row in log if row[0] == "a"]
+    after = list(before)
+    for row in new:
+        stretches.add_stretch(after, row[1:], 5)
+    assert sorted(tuple(r) for r in changes) == sorted([("a", *s, -1) for s in set(before) - set(after)] + [("a", *s, 1) for s in set(after) - set(before)])
+
+
 @pytest.mark.parametrize("stops", [[60], [20, 40]])
 def test_live_session_lengths(spark, tmp_path, stops):
     # Made-up action lines around midnight, in no order of time.
