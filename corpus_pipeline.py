@@ -18,8 +18,9 @@ from streamlytics.tables import load
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a labelled language or one that the model knows; it learns from the labelled ones."""
-    return language_crf.keep_identified(docs, language_crf.train(docs), lang_col="lang")
+    """Documents in a language that the model knows by their text, labelled or not; it learns from
+    labelled ones of every language."""
+    return language_crf.keep_identified(docs, language_crf.train(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

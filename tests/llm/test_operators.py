@@ -17,6 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from streamlytics.llm import (common, decontaminate, encoding, language_crf, line_dedup, mixing, perspectives, quality_cascade, simhash,
                               token_counts, token_shards, warc)
 
@@ -319,6 +320,19 @@ def test_rare_languages_are_learned(spark):
     assert [r["doc_id"] for r in gone] == [8002]
 
 
+def test_pipeline_judges_labelled_documents_by_their_text(spark):
+    # Made-up languages, one with 3 rows, and junk labelled as a language; the junk's ids are ones
+    # that the training sample of about half the rows leaves out.
+    rng = random.Random(9)
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(40))
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col("id").cast("int")), F.lit(1 << 32))
+    junk = [r["id"] for r in spark.range(9000, 9100).where(place > 3 << 30).limit(3).collect()]
+    made = [(i, text(["ka", "to", "mi"]), "aa") for i in range(6000)] + [(7000 + i, text(["sch", "ung", "er"]), "bb") for i in range(3)]
+    docs = spark.createDataFrame([*made, *[(i, text(["qx", "zv", "wj"]), "aa") for i in junk]], "doc_id int, text string, lang string")
+    gone = docs.exceptAll(corpus_pipeline.identify_languages(spark, docs, "")).collect()
+    assert sorted(r["doc_id"] for r in gone) == junk
+
+
 def test_quality(docs, rows, empty):
     want = []
     for i, text, *_ in rows:
