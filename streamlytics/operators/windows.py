@@ -8,11 +8,11 @@ produce nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import floor_to
-from streamlytics.operators.running import AGGREGATES, DEFAULT_ROWS_PER_BLOCK, MERGES, running
+from streamlytics.operators.running import AGGREGATES, DEFAULT_ROWS_PER_BLOCK, running
 
 
 def window_agg(df: DataFrame, keys, time: str, size: str, aggs, slide: str | None = None,
@@ -52,18 +52,30 @@ def sliding_ms(df: DataFrame, keys, time_ms: str, size_ms: int, slide_ms: int, a
     """Aggregate per key over windows ``[s, s + size)`` for every ``s`` that is a multiple
     of ``slide``. ``aggs`` maps output names to ``(kind, column)`` as in ``running``.
 
-    Rows are first aggregated per key and slide; only these sums, not the rows, are copied
-    into the ``size / slide`` windows that hold them."""
+    Rows are first aggregated per key and slide. These sums are then read in order of time, each
+    with those up to a window's length before it, and give the windows that end before the next one:
+    a task sorts sums, not their copies in ``size / slide`` windows."""
     if size_ms % slide_ms:
         raise ValueError("window size must be a multiple of the slide")
     panes = df.groupBy(*keys, floor_to(F.col(time_ms), slide_ms).alias("__pane")).agg(
-        *[AGGREGATES[kind](c).alias(n) for n, (kind, c) in aggs.items()])
-    starts = F.sequence(F.col("__pane") - F.lit(size_ms - slide_ms), F.col("__pane"), F.lit(slide_ms))
-    return (panes.withColumn("window_start_ms", F.explode(starts))
-            .groupBy(*keys, "window_start_ms").agg(*[MERGES[kind](n).alias(n) for n, (kind, _) in aggs.items()])
-            .withColumn("window_end_ms", F.col("window_start_ms") + F.lit(size_ms))
-            .select(*keys, "window_start_ms", "window_end_ms",
-                    *aggs))
+        *[AGGREGATES[kind](c).alias(n) for n, (kind, c) in aggs.items()]).where(F.col("__pane").isNotNull())
+    reach, by_time = size_ms - slide_ms, Window.partitionBy(*keys).orderBy("__pane")
+    held = F.collect_list(F.struct("__pane", *aggs)).over(by_time.rangeBetween(-reach, Window.currentRow))
+    # ``least`` skips the null after a key's last sum.
+    starts = F.sequence(F.col("__pane") - reach, F.least("__pane", F.lead("__pane").over(by_time) - size_ms), F.lit(slide_ms))
+    windows = panes.select(*keys, held.alias("__held"), starts.alias("__starts")).select(
+        *keys, "__held", F.explode("__starts").alias("window_start_ms"))
+    inside = F.filter("__held", lambda pane: pane["__pane"] >= F.col("window_start_ms"))
+    return (windows.withColumn("__held", inside)
+            .select(*keys, "window_start_ms", (F.col("window_start_ms") + F.lit(size_ms)).alias("window_end_ms"),
+                    *[_merged(F.col("__held")[n], kind).alias(n) for n, (kind, _) in aggs.items()]))
+
+
+def _merged(values: Column, kind: str) -> Column:
+    """Partial results of an aggregate in an array as one; nulls are left out."""
+    if kind in ("min", "max"):
+        return (F.array_min if kind == "min" else F.array_max)(values)
+    return F.reduce(F.slice(values, 2, F.size(values)), values[0], lambda total, value: F.coalesce(total + value, total, value))
 
 
 def sessions(df: DataFrame, keys, time: str, gap_seconds: int, order: str,

@@ -4,13 +4,14 @@ day edges, per-second snapshots, sessions and the watermark trace."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from streamlytics.functions.text import space_tokens, word_list
 from streamlytics.operators import lateness
 from streamlytics.operators.records import parse_feed, parse_signal, signal_rows
-from streamlytics.operators.windows import sessions, tumbling
+from streamlytics.operators.windows import sessions, sliding_ms, tumbling
 from streamlytics.plans import keyed, sales, traffic
 
 UTC = dt.timezone.utc
@@ -181,3 +182,20 @@ def test_trace_firings_and_side_output(spark):
             final[(light, start)] = (firing, total)
     side = sum(r["count"] for r in traffic.late_rows(rows).collect())
     assert sum(t for _, t in final.values()) + side == sum(c for _, c, _ in TRACE)
+
+
+def test_sliding_windows_are_not_shuffled_again(spark):
+    # Made-up rows with null keys, times and values; sparse, so that windows begin and end between them.
+    rng = random.Random(6)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, *range(-90, 300, 7)]), rng.choice([None, 1, 2, 5])) for _ in range(60)]
+    kinds = {"total": ("sum", F.col("v")), "n": ("count", F.col("v")), "least": ("min", F.col("v")), "most": ("max", F.col("v"))}
+    out = sliding_ms(spark.createDataFrame(rows, "k string, t bigint, v int"), ["k"], "t", 60, 10, kinds)
+    held = {}
+    for k, t, v in rows:
+        for start in range(t // 10 * 10 - 50, t + 1, 10) if t is not None else []:
+            held.setdefault((k, start, start + 60), []).append(v)
+    want = {w: (sum(some) if (some := [v for v in vs if v is not None]) else None, len(some), min(some, default=None), max(some, default=None)) for w, vs in held.items()}
+    got = out.collect()
+    assert len(got) == len(want) and {tuple(r[:3]): tuple(r[3:]) for r in got} == want
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "Generate" in plan.split("Window")[0] and "HashAggregate" not in plan.split("Window")[0], plan
