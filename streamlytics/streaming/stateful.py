@@ -177,9 +177,14 @@ def count_average_step(size: int = 2):
 #
 # With many small keys per micro-batch, one Python call per key dominates. These
 # variants group keys into ``buckets`` hash buckets: one call per bucket, in which the
-# per-key work is vectorised with pandas group operations. The state is a map with an
-# entry per key, and a micro-batch reads and writes the entries of its own keys only,
-# however many keys there are. It needs ``keyed_state`` around the start of the query.
+# per-key work is vectorised with pandas group operations. The state is a map from hash
+# slots to the few keys in each: every entry costs a round trip to the state store, so many
+# keys share one, and a micro-batch reads and writes the slots of its own keys only. It
+# needs ``keyed_state`` around the start of the query.
+
+# Slots of each bucket.
+SLOTS = 256
+
 
 @contextmanager
 def keyed_state(spark: SparkSession):
@@ -199,24 +204,33 @@ class _BucketStep(StatefulProcessor):
     def __init__(self, step: Callable, keys: list[tuple[str, str]], fields: list[tuple[str, str]], order: list[str]):
         self.step, self.types, self.order = step, keys + fields, order
         self.keys = [name for name, _ in keys]
-        self.key_schema, self.value_schema = (", ".join(map(" ".join, part)) for part in (keys, fields))
+        self.schema = ", ".join(f"{name} array<{kind}>" for name, kind in self.types)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getMapState("known", self.key_schema, self.value_schema)
+        self.known = handle.getMapState("known", "slot int", self.schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         rows = _gather(rows, self.keys + self.order)
         if rows.empty:
             return
-        own = rows[self.keys].drop_duplicates()
-        found = [(k, self.known.getValue(k)) for k in zip(*(_plain(own[name], kind) for name, kind in self.types[:len(self.keys)]))]
-        previous = pd.DataFrame([(*k, *value) for k, value in found if value], columns=[name for name, _ in self.types])
+        own = rows[[*self.keys, "slot_of_key"]].drop_duplicates()
+        slots = dict(zip(zip(*(_plain(own[name], kind) for name, kind in self.types[:len(self.keys)])), own["slot_of_key"].tolist()))
+        stored = {slot: self._entries(slot) for slot in set(slots.values())}
+        previous = pd.DataFrame([(*k, *stored[slot][k]) for k, slot in slots.items() if k in stored[slot]], columns=[name for name, _ in self.types])
         out, state = self.step(rows, previous)
         for record in zip(*(_plain(state[name], kind) for name, kind in self.types)):
-            self.known.updateValue(record[:len(self.keys)], record[len(self.keys):])
+            k = record[:len(self.keys)]
+            stored[slots[k]][k] = record[len(self.keys):]
+        for slot, entries in stored.items():
+            self.known.updateValue((slot,), tuple(map(list, zip(*(k + value for k, value in entries.items())))))
         if len(out):
             yield out
 
+    def _entries(self, slot: int) -> dict[tuple, tuple]:
+        """The keys of a slot with their state."""
+        columns, n = self.known.getValue((slot,)), len(self.keys)
+        return {record[:n]: record[n:] for record in zip(*columns)} if columns else {}
+
     def close(self) -> None:
         pass
 
@@ -228,7 +242,8 @@ def _bucket_fold(stream: DataFrame, keys: list[str], order: list[str], buckets:
     order; ``previous`` / ``new_state`` are frames with one row for each key of these
     rows that has state (columns: the keys and the ``state_fields``)."""
     types = dict(stream.dtypes)
-    bucketed = stream.withColumn("__bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    code = F.xxhash64(*keys)
+    bucketed = stream.withColumns({"__bucket": F.pmod(code, F.lit(buckets)), "slot_of_key": F.pmod(F.shiftrightunsigned(code, 40), F.lit(SLOTS)).cast("int")})
     return bucketed.groupBy("__bucket").transformWithStateInPandas(
         _BucketStep(step, [(k, types[k]) for k in keys], state_fields, order), output_schema, "append", "none")
 

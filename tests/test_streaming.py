@@ -145,6 +145,22 @@ def test_pair_means_stream_keeps_leftovers_in_state(spark, tmp_path, buckets):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(expected)
 
 
+def test_keys_share_state_entries(spark, tmp_path, monkeypatch):
+    """Many keys in one slot keep their own state, also those without rows in a batch, and a
+    bucket asks the state store for slots, not for keys."""
+    monkeypatch.setattr(stateful, "SLOTS", 2)
+    rows = [(n, n % 40 if n < 80 else n % 7, n * 37 % 11) for n in range(160)]
+    rows += [(n, n % 40, 5) for n in range(160, 200)]
+    table = pa.table({"seq": pa.array([r[0] for r in rows], pa.int64()), "student_id": pa.array([r[1] for r in rows], pa.int64()),
+                      "course": ["math"] * 200, "score": pa.array([r[2] for r in rows], pa.int32())})
+    land(str(tmp_path / "in"), table, [80, 80, 40])
+    best = stateful.bucketed_best_record(jobs.table_stream(spark, str(tmp_path / "in"), 1), 2)
+    query = jobs.start_keyed_fold(best, str(tmp_path / "out"), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == rows_of(keyed.record_so_far(spark.createDataFrame(table.to_pandas()), True, "best"))
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators) <= 4
+
+
 def test_upserted_key_totals_equal_batch(spark, tmp_path):
     table = pa.table({"seq": pa.array(range(9), pa.int64()), "k": pa.array([1, 2, 1, 3, 1, 2, 3, 3, 1], pa.int64()),
                       "v": pa.array([1, None, 2, None, 3, 5, None, None, 4], pa.int64())})
