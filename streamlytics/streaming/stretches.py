@@ -1,13 +1,13 @@
 """Stretches of activity per key on a stream: user sessions and alarms for silent devices.
 
 A stretch is a run of a key's rows with no gap longer than ``gap_ms``. Rows of one batch are
-joined to short stretches before they are shuffled, so a busy key sends few rows. Each key's
-stretches are kept, sessions in a stored log and silences in the stream's state, and rows may come in any order and however late: one that falls between two
-stretches extends, joins or adds to them. What a batch changes is written as corrections to what
-was reported before. Work per batch follows the keys in it, and a key's state has at most one
-entry for each ``gap_ms`` of time.
+joined to short stretches before they are shuffled, so a busy key sends few rows. Sessions and
+silences are kept in stored logs, and rows may come in any order and however late: one that falls
+between two stretches extends, joins or adds to them. What a batch changes is written as
+corrections to what was reported before. Joins and windows follow the keys of the batch.
 
-Silence is noticed without a row of the silent key: a timer on the event time of all keys wakes it.
+Silence is noticed without a row of the silent key: each batch compares the last row of every key
+with the latest of all.
 """
 
 from __future__ import annotations
@@ -16,20 +16,15 @@ from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from streamlytics.streaming import sinks
 from streamlytics.streaming.jobs import stream_writer
-from streamlytics.streaming.stateful import keyed_state
 
 MS_PER_DAY = 86_400_000
-# The last millisecond of the year 9999.
-LAST_MS = 253_402_300_799_999
-STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, wakes bigint, raised bigint"
 
 
 def short_stretches(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:
@@ -61,76 +56,6 @@ def add_stretch(stretches: list[tuple[int, int, int]], new: tuple[int, int, int]
     stretches[a:b] = [(start, end, n)]
 
 
-class _Stretches(StatefulProcessor):
-    """Keeps a key's stretches; subclasses say what to report when they change."""
-
-    columns: list[str]
-
-    def __init__(self, gap: int):
-        self.gap = gap
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle, self.state = handle, handle.getValueState("stretches", STATE)
-
-    def close(self) -> None:
-        pass
-
-    def _read(self) -> tuple[list[tuple[int, int, int]], int | None, int | None]:
-        found = self.state.get()
-        return (list(zip(*found[:3])), found[3], found[4]) if found else ([], None, None)
-
-    def _write(self, stretches: list[tuple[int, int, int]], wakes: int | None = None, raised: int | None = None) -> None:
-        self.state.update((*map(list, zip(*stretches)), wakes, raised))
-
-    def _joined(self, stretches: list[tuple[int, int, int]], rows: Iterator[pd.DataFrame]) -> list[tuple[int, int, int]]:
-        after = list(stretches)
-        for frame in rows:
-            for new in zip(frame["start"].tolist(), frame["end"].tolist(), frame["n"].tolist()):
-                add_stretch(after, new, self.gap)
-        return after
-
-    def _report(self, rows: list[tuple]) -> Iterator[pd.DataFrame]:
-        if rows:
-            yield pd.DataFrame(dict(zip(self.columns, map(list, zip(*rows)))), dtype=object)
-
-
-class SilenceAlarms(_Stretches):
-    """Silences between a key's stretches, and the one since its last row once it is too long."""
-
-    columns = ["key", "silent_from", "back", "seen", "withdrawn"]
-    schema = "key string, silent_from bigint, back bigint, seen bigint, withdrawn boolean"
-
-    def _silences(self, stretches: list[tuple[int, int, int]], raised: int | None) -> dict[int, int | None]:
-        found: dict[int, int | None] = {a[1]: b[0] for a, b in zip(stretches, stretches[1:])}
-        return found | {raised: None} if raised is not None and raised == stretches[-1][1] else found
-
-    def _woken(self, last: int, now: int) -> tuple[int | None, int | None]:
-        """When to look again for silence after ``last``, or since when an alarm holds."""
-        if now > last + self.gap:
-            return None, last
-        self.handle.registerTimer(last + self.gap + 1)
-        return last + self.gap + 1, None
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        stretches, wakes, raised = self._read()
-        before = self._silences(stretches, raised)
-        stretches = self._joined(stretches, rows)
-        last = stretches[-1][1]
-        if wakes is None and raised != last:
-            wakes, raised = self._woken(last, timerValues.getCurrentWatermarkInMs())
-        self._write(stretches, wakes, raised)
-        after = self._silences(stretches, raised)
-        yield from self._report([(key[0], None, None, last, False)] + [(key[0], at, None, None, True) for at in before if at not in after]
-                                + [(key[0], at, back, None, False) for at, back in after.items() if at not in before or before[at] != back])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        stretches, *_ = self._read()
-        last = stretches[-1][1]
-        wakes, raised = self._woken(last, timerValues.getCurrentWatermarkInMs())
-        self._write(stretches, wakes, raised)
-        yield from self._report([(key[0], last, None, None, False)] if raised is not None else [])
-
-
 # Sessions ---------------------------------------------------------------------------
 
 SESSION = ["key", "start", "end", "n"]
@@ -188,28 +113,82 @@ def read_session_lengths(spark: SparkSession, table: str) -> DataFrame:
 
 # Alarms -----------------------------------------------------------------------------
 
+LIGHTS_SCHEMA = "key string, first bigint, last bigint, alarmed boolean"
+SILENCES_SCHEMA = f"key string, silent_from bigint, back bigint, change int, {sinks.BATCH} bigint"
+
+
+def silence_changes(new: DataFrame, lights: DataFrame, silences: DataFrame, limit: int) -> DataFrame:
+    """Ended silences that ``new`` stretches lead to (change 1) in place of earlier ones (change -1).
+
+    ``lights``: each light's first and last report so far; ``silences``: its ended silences. A stretch
+    matters where it reaches into a silence, or into the time before the first or after the last
+    report. There, what lies between the stretches is silence again if it is longer than ``limit``."""
+    placed = new.join(lights.select("key", "first", "last"), "key", "left")
+    never = F.lit(None).cast("bigint")
+    outer = F.array_compact(F.array(
+        F.when(F.col("first").isNull() | (F.col("start") < F.col("first")), F.struct(never.alias("silent_from"), F.col("first").alias("back"))),
+        F.when(F.col("end") > F.col("last"), F.struct(F.col("last").alias("silent_from"), never.alias("back")))))
+    late = placed.where(F.col("start") < F.col("last")).select("key", "start", "end").join(silences, "key").where(
+        (F.col("end") > F.col("silent_from")) & (F.col("start") < F.col("back")))
+    hits = placed.select("key", "start", "end", F.inline(outer)).unionByName(late)
+
+    by_start = Window.partitionBy("key", "silent_from", "back").orderBy("start", "end")
+    reached = F.greatest("silent_from", F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)))
+    covered = F.greatest("silent_from", F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = hits.select("key", "silent_from", "back", "start", reached.alias("reached"), covered.alias("covered"),
+                         F.lead("start").over(by_start).isNull().alias("final"))
+
+    def change(when, start, end, by):
+        return F.when(when, F.struct(F.col(start).alias("silent_from"), F.col(end).alias("back"), F.lit(by).alias("change")))
+
+    return pieces.select("key", F.inline(F.array_compact(F.array(
+        change(F.col("start") - F.col("reached") > limit, "reached", "start", 1),
+        change(F.col("final") & (F.col("back") - F.col("covered") > limit), "covered", "back", 1),
+        change(F.col("final") & F.col("silent_from").isNotNull() & F.col("back").isNotNull(), "silent_from", "back", -1)))))
+
+
 def start_outage_alarms(signals: DataFrame, table: str, checkpoint: str, limit_ms: int = 600_000, trigger: dict | None = None) -> StreamingQuery:
     """Signals (``light_id, event_ms``) to alarms for lights that are silent for longer than
-    ``limit_ms``, measured by the latest signal of any light. ``read_outage_alarms`` gives the
-    current ones."""
-    # The clock column stays behind here: a state operator that saw it would drop late rows.
-    clock = F.timestamp_millis(F.least("event_ms", F.lit(LAST_MS))).alias("clock")
-    clocked = signals.select("light_id", "event_ms", clock).withWatermark("clock", "0 seconds").select("light_id", "event_ms")
-    alarms = short_stretches(clocked, "light_id", "event_ms", limit_ms).groupBy("key").transformWithStateInPandas(
-        SilenceAlarms(limit_ms), SilenceAlarms.schema, "update", "eventTime")
+    ``limit_ms``, measured by the latest signal of any light. Each batch writes the alarms that it
+    raises (change 1) and those that it ends, shortens or withdraws (change -1);
+    ``read_outage_alarms`` gives the current ones. Each light's first and last report are stored
+    beside the table."""
+    stored = f"{table}_lights"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, table, batch_id)
+        spark, new = batch.sparkSession, short_stretches(batch, "light_id", "event_ms", limit_ms).persist()
+        before = sinks.read_version_before(spark, stored, batch_id, LIGHTS_SCHEMA)
+        try:
+            low, high = new.agg(F.min("start"), F.max("end")).first()
+            now = F.lit(max((t for t in (high, before.agg(F.max("last")).first()[0]) if t is not None), default=None)).cast("bigint")
+            # Both parts of a correction have the same times, so files of other times can be skipped.
+            log = sinks.read_log(spark, table, SILENCES_SCHEMA) if batch_id else spark.createDataFrame([], SILENCES_SCHEMA)
+            near = log.where((F.col(sinks.BATCH) < batch_id) & (F.col("back") > F.lit(low)) & (F.col("silent_from") < F.lit(high)))
+            silences = near.groupBy("key", "silent_from", "back").agg(F.sum("change").alias("change")).where(F.col("change") > 0).drop("change")
+            ended = silence_changes(new, before, silences, limit_ms)
+
+            own = new.groupBy("key").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            last = F.greatest("last", "end")
+            lights = before.join(own, "key", "full_outer").select(
+                "key", F.least("first", "start").alias("first"), last.alias("last"), (now - last > limit_ms).alias("alarmed"),
+                F.when(F.col("alarmed"), F.col("last")).alias("was")).persist()
+            since = F.when(F.col("alarmed"), F.col("last"))
+            open_changes = lights.where(~since.eqNullSafe(F.col("was"))).select("key", F.inline(F.array(
+                F.struct(since.alias("silent_from"), F.lit(1).alias("change")), F.struct(F.col("was").alias("silent_from"), F.lit(-1).alias("change")))))
+            open_changes = open_changes.where(F.col("silent_from").isNotNull()).withColumn("back", F.lit(None).cast("bigint"))
+            sinks.write_batch(ended.unionByName(open_changes), table, batch_id)
+            sinks.write_version(lights.drop("was"), stored, batch_id)
+            lights.unpersist()
+        finally:
+            new.unpersist()
 
-    with keyed_state(signals.sparkSession):
-        return stream_writer(alarms, checkpoint, trigger, mode="update").foreachBatch(write).start()
+    return stream_writer(signals.select("light_id", "event_ms"), checkpoint, trigger).foreachBatch(write).start()
 
 
 def read_outage_alarms(spark: SparkSession, table: str) -> DataFrame:
-    """Silences as last reported, those that still last measured up to the latest signal."""
-    log = sinks.read_log(spark, table)
-    now = log.agg(F.max("seen").alias("now"))
-    last = log.where(F.col("silent_from").isNotNull()).groupBy("key", "silent_from").agg(F.max_by(F.struct("back", "withdrawn"), sinks.BATCH).alias("last"))
-    return last.where(~F.col("last.withdrawn")).crossJoin(F.broadcast(now)).select(
-        F.col("key").alias("light_id"), F.col("silent_from").alias("silent_from_ms"), F.col("last.back").alias("back_ms"),
-        (F.coalesce("last.back", "now") - F.col("silent_from")).alias("silent_ms"))
+    """The current silences, those that still last measured up to the latest signal."""
+    now = sinks.read_newest_version(spark, f"{table}_lights", LIGHTS_SCHEMA).agg(F.max("last").alias("now"))
+    current = sinks.read_log(spark, table, SILENCES_SCHEMA).groupBy("key", "silent_from", "back").agg(F.sum("change").alias("change")).where(F.col("change") > 0)
+    return current.crossJoin(F.broadcast(now)).select(
+        F.col("key").alias("light_id"), F.col("silent_from").alias("silent_from_ms"), F.col("back").alias("back_ms"),
+        (F.coalesce("back", "now") - F.col("silent_from")).alias("silent_ms"))

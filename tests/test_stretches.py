@@ -83,6 +83,26 @@ def alarms(reports):
     return sorted(out, key=str)
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_silences_change_by_joins(spark, seed):
+    # Made-up reports; correcting the earlier silences gives those of all reports.
+    rng = random.Random(seed)
+    old, new = ([(rng.choice(lights), rng.randint(0, 400)) for _ in range(60)] for lights in ("abc", "abd"))
+
+    def silences(reports):
+        found = {light: runs([t for own, t in reports if own == light], 9) for light in "abcd"}
+        return {(light, a[-1], b[0]) for light, own in found.items() for a, b in zip(own, own[1:])}
+
+    times = {light: [t for own, t in old if own == light] for light in "abc"}
+    lights = spark.createDataFrame([(light, min(own), max(own), False) for light, own in times.items()], stretches.LIGHTS_SCHEMA)
+    changes = stretches.silence_changes(spark.createDataFrame([(light, t, t) for light, t in new], "key string, start bigint, end bigint"), lights,
+                                        spark.createDataFrame(sorted(silences(old)), "key string, silent_from bigint, back bigint"), 9)
+    total = Counter(silences(old))
+    for *silence, change in changes.collect():
+        total[tuple(silence)] += change
+    assert {silence: n for silence, n in total.items() if n} == dict.fromkeys(silences(old + new), 1)
+
+
 def test_live_outage_alarms(spark, tmp_path):
     # Made-up reports; light 1 falls silent and an alarm rises as time passes at the others. Then
     # late lines split its silence and end it, and one lies exactly at the limit.
