@@ -39,14 +39,18 @@ def parse_signal(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def signal_rows(df: DataFrame, line: str = "line") -> DataFrame:
-    """Good signal rows only: input columns except the line, plus light_id, count, event_ms."""
-    head = F.split(F.col(line), ",", 4)
-    typed = df.withColumns({
-        "light_id": field(head, 1),
-        "count": strict_int(field(head, 2), "int"),
-        "event_ms": strict_int(field(head, 3), "bigint"),
-    })
-    return typed.where(F.col("count").isNotNull() & F.col("event_ms").isNotNull()).drop(line)
+    """Good signal rows only: input columns except the line, plus light_id, count, event_ms.
+
+    The fields come from a generator, which the filter can't be pushed below, so each line is
+    cut and parsed once and not again for the filter.
+    """
+    kept = [c for c in df.columns if c != line]
+    head = F.col("__head")
+    typed = df.withColumn("__head", F.split(F.col(line), ",", 4)).select(*kept, F.inline(F.array(F.struct(
+        field(head, 1).alias("light_id"),
+        strict_int(field(head, 2), "int").alias("count"),
+        strict_int(field(head, 3), "bigint").alias("event_ms")))))
+    return typed.where(F.col("count").isNotNull() & F.col("event_ms").isNotNull())
 
 
 def signal_rejects(df: DataFrame, line: str = "line") -> DataFrame:

@@ -47,32 +47,32 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
     prev_meta = sinks.newest_json_before(spark, meta_root, batch_id)
     prev_max = prev_meta["max_event_ms"] if prev_meta else None
 
-    good = signal_rows(batch).persist()
+    # blocks of the arrival order need no parsed line
+    lo, hi, n = batch.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    blocking = plan_blocks_from(lo, hi, n, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    good = signal_rows(batch.select("seq", "line"))
+    stamped = lateness.stamp(good, time_ms="event_ms", order="seq", size_ms=size_ms,
+                             delay_ms=delay_ms, lateness_ms=lateness_ms,
+                             initial_max=prev_max, blocking=blocking).drop("wm").persist()
+    merged = None
     try:
-        # one pass gives the arrival-order blocks and the batch's largest event time
-        lo, hi, n, batch_max = good.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1)),
-                                        F.max("event_ms")).first()
-        blocking = plan_blocks_from(lo, hi, n, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        stamped = lateness.stamp(good, time_ms="event_ms", order="seq", size_ms=size_ms,
-                                 delay_ms=delay_ms, lateness_ms=lateness_ms,
-                                 initial_max=prev_max, blocking=blocking).persist()
+        batch_max = stamped.agg(F.max("event_ms")).first()[0]
         state = sinks.read_version_before(spark, windows_root, batch_id, WINDOWS_SCHEMA)
-
-        on_batch = (stamped.where(F.col("status") == lateness.ON_TIME)
-                    .groupBy(*WIN).agg(F.sum("count").alias("on_batch")))
         late = stamped.where(F.col("status") == lateness.ALLOWED_LATE).select(*WIN, "seq", "count")
-        late_batch = late.groupBy(*WIN).agg(F.count(F.lit(1)).alias("late_n"),
-                                            F.sum("count").alias("late_sum"))
-
-        # state after this batch, before expiry
-        merged = (state.join(on_batch, WIN, "full_outer").join(late_batch, WIN, "full_outer")
-                  .select(*WIN,
-                          _sum_nullable(F.col("on_total"), F.col("on_batch")).alias("on_total"),
-                          (F.coalesce("firings", F.lit(0)) + F.coalesce("late_n", F.lit(0))).cast("int").alias("firings"),
-                          (F.coalesce("late_total", F.lit(0)) + F.coalesce("late_sum", F.lit(0))).alias("late_total"),
-                          F.col("on_batch"), F.col("late_n"),
-                          (F.col("late_total").alias("prev_late")), F.col("firings").alias("prev_firings")))
-        merged = merged.persist()
+
+        # state after this batch, before expiry: the state's rows and the batch's in one grouping
+        counts = stamped.where(F.col("status") != lateness.TOO_LATE).select(
+            *WIN, F.when(F.col("status") == lateness.ON_TIME, F.col("count")).alias("on_count"),
+            F.when(F.col("status") == lateness.ALLOWED_LATE, F.col("count")).alias("late_count"))
+        merged = (state.unionByName(counts, allowMissingColumns=True).groupBy(*WIN)
+                  .agg(F.sum("on_total").alias("on_before"), F.sum("on_count").alias("on_batch"),
+                       F.coalesce(F.sum("firings"), F.lit(0)).alias("prev_firings"),
+                       F.coalesce(F.sum("late_total"), F.lit(0)).alias("prev_late"),
+                       F.count("late_count").alias("late_n"), F.sum("late_count").alias("late_sum"))
+                  .select(*WIN, _sum_nullable(F.col("on_before"), F.col("on_batch")).alias("on_total"),
+                          (F.col("prev_firings") + F.col("late_n")).cast("int").alias("firings"),
+                          (F.col("prev_late") + F.coalesce("late_sum", F.lit(0))).alias("late_total"),
+                          "on_batch", "late_n", "prev_late", "prev_firings")).persist()
 
         # firing 0 carries the window's on-time total whenever it changed
         first = merged.where(F.col("on_batch").isNotNull()).select(
@@ -82,17 +82,14 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
         corrected = (late.withColumns({"__rn": F.row_number().over(w),
                                        "__run": F.sum("count").over(
                                            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
-                     .join(merged.select(*WIN, "on_total", "prev_late", "prev_firings"), WIN, "left")
-                     .select(*WIN,
-                             (F.coalesce("prev_firings", F.lit(0)) + F.col("__rn")).cast("int").alias("firing"),
-                             (F.coalesce("on_total", F.lit(0)) + F.coalesce("prev_late", F.lit(0))
-                              + F.col("__run")).alias("total")))
+                     .join(merged.where(F.col("late_n") > 0).select(*WIN, "on_total", "prev_late", "prev_firings"), WIN)
+                     .select(*WIN, (F.col("prev_firings") + F.col("__rn")).cast("int").alias("firing"),
+                             (F.coalesce("on_total", F.lit(0)) + F.col("prev_late") + F.col("__run")).alias("total")))
         sinks.write_batch(first.unionByName(corrected), firings_table, batch_id)
         sinks.write_batch(stamped.where(F.col("status") == lateness.TOO_LATE)
                           .select("seq", "light_id", "count", "event_ms"), late_table, batch_id)
 
-        new_max = max(v for v in (prev_max, batch_max) if v is not None) \
-            if (prev_max is not None or batch_max is not None) else None
+        new_max = max((v for v in (prev_max, batch_max) if v is not None), default=None)
         keep = merged
         if new_max is not None:
             wm = new_max - delay_ms - 1
@@ -100,10 +97,10 @@ def process_batch(batch: DataFrame, batch_id: int, *, firings_table: str, late_t
         sinks.write_version(keep.select(*[c.split()[0] for c in WINDOWS_SCHEMA.split(", ")]),
                             windows_root, batch_id)
         sinks.write_small_json(spark, meta_root, batch_id, {"max_event_ms": new_max})
-        merged.unpersist()
-        stamped.unpersist()
     finally:
-        good.unpersist()
+        if merged is not None:
+            merged.unpersist()
+        stamped.unpersist()
 
 
 def start_traffic_counts(spark: SparkSession, landing: str, firings_table: str, late_table: str,

@@ -288,3 +288,10 @@ def test_compacted_upsert_table_keeps_its_answer(spark, tmp_path):
     sinks.compact_log(spark, args[0], ["k"])
     again = sinks.read_latest(spark, args[0], ["k"]).select("k", "total", "rows")
     assert rows_of(again) == rows_of(got)
+
+
+def test_signal_lines_are_cut_once(spark, capsys):
+    lines = spark.range(3).select(F.col("id").alias("seq"), F.lit("a,1,5").alias("line"))
+    signal_rows(lines.withColumn("line", F.concat("line", F.col("seq").cast("string")))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(") == 1, plan
