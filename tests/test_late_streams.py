@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamlytics.operators.layout import shard_of
 from streamlytics.operators.running import Blocking, running_sum
 from streamlytics.sources import topic_log
-from streamlytics.streaming import jobs, peaks
+from streamlytics.streaming import jobs, peaks, sinks
 
 
 def land(spark, folder, batches, schema):
@@ -109,3 +109,14 @@ def test_peak_minutes_store_a_sum_per_step(spark, tmp_path):
     got = {(r["light_id"], r["day"].day - 1): (r["total"], -r["peak_start_ms"]) for r in peaks.read_peak_minutes(spark, str(tmp_path / "table")).collect()}
     assert got == want
     assert spark.read.parquet(str(tmp_path / "table_sums")).count() == sum(len({(light, at // 10_000) for light, _, at in rows[i::2]}) for i in range(2))
+
+
+def test_merged_windows_take_more_tasks_as_their_log_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_ROWS", 4)
+    start = F.timestamp_seconds(F.lit(0))
+    for batch in (0, 1):
+        rows = spark.range(10).select(F.col("id").alias("word"), start.alias("window_start"), start.alias("window_end"), F.lit(2).alias("n"))
+        sinks.write_batch(rows, str(tmp_path / "table"), batch)
+    merged = jobs.read_window_aggregates(spark, str(tmp_path / "table"), ["word"], {"n": ("count", "word")})
+    assert merged.rdd.getNumPartitions() == 5
+    assert {(r.word, r.n) for r in merged.collect()} == {(i, 4) for i in range(10)}
