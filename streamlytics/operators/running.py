stuck_light_sensors: move each report once

Symptom: Finding sensors that repeat the same count shuffled several times more data than the signal lines hold.
Evidence: On 3,000,000 lines (0.04 GB) the query wrote 285 MB of shuffle and read 357 MB, with 19 exchanges and 3 sort-merge joins. It read 12,000,000 rows, as every running aggregate planned its own blocks and repeated the steps before it.
Fix: Blocks of time are planned once from the parsed lines. Reports go to their light's block once, where one window drops repeats and marks the first and last report of each stretch. Only the ends of stretches that are long enough or touch the edge of a block move on and are joined across blocks. Nothing is broadcast.
Effect: at 1 GB of input CPU 1320 -> 432 s, shuffle 3.20 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.43 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 608 -> 201 MB; at 6 GB of input CPU 6550 -> 1590 s, shuffle 24.13 -> 5.00 GB, spill 0.04 -> 0.00 GB, read 5.18 -> 2.59 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 923 -> 671 MB; with hot keys, at 1 GB of input CPU 1286 -> 425 s, shuffle 3.20 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 608 -> 201 MB.

@@ -63,6 +63,10 @@ class Blocking:
         return F.when(order < self.later.origin, own).otherwise(self.later.number(order, first + self.blocks))
 
 
+# For rows that need no cut, as their keys hold few rows each.
+ONE_BLOCK = Blocking(0, 1, 1)
+
+
 def plan_blocks(df: DataFrame, lead: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 min_blocks: int = 1) -> Blocking:
     """Cut the leading order column into blocks of about as many rows each.

@@ -7,7 +7,7 @@ jobs judge every row against one watermark shared by all lights (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlytics.functions.timecols import floor_to, utc_date_of_ms
@@ -15,7 +15,7 @@ from streamlytics.operators import lateness
 from streamlytics.operators.layout import balanced_shards, key_partition, random_shards, rebalance, route
 from streamlytics.operators.ranking import top_k
 from streamlytics.operators.records import signal_rejects, signal_rows
-from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, Blocking, plan_blocks, running
+from streamlytics.operators.running import DEFAULT_ROWS_PER_BLOCK, ONE_BLOCK, Blocking, plan_blocks, running
 from streamlytics.operators.windows import sliding_ms, tumbling
 from streamlytics.tables import load
 
@@ -264,16 +264,36 @@ def balanced_light_shards(spark, base_dir, shards: int = 16):
     return route(balanced_shards(rows, "light_id", "seq", shards), shards, "shard")
 
 
-def stuck_stretches(signals: DataFrame, least: int = 5, **kw) -> DataFrame:
+def stuck_stretches(signals: DataFrame, least: int = 5, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Stretches of at least ``least`` neighbouring reports of a light with the same count. Reports
-    sent again count once."""
-    order = ["event_ms", "count"]
-    reports = signals.select("light_id", *order).distinct()
-    before = running(reports, ["light_id"], order, {"before": ("max", F.struct(*order))}, exclusive=True, **kw)
-    changed = F.coalesce((F.col("before.count") != F.col("count")).cast("int"), F.lit(1))
-    runs = running(before.select("light_id", *order, changed.alias("changed")), ["light_id"], order, {"run": ("sum", F.col("changed"))}, **kw)
+    sent again count once.
+
+    Time is cut into blocks, so that many tasks share a busy light. Reports move once, to their light's
+    block. Of each stretch that is long enough, or lies at an edge of its block and may go on in the
+    next one, only the first and the last report move on.
+    """
+    block = plan_blocks(signals, "event_ms", rows_per_block).number(F.col("event_ms"))
+    by_time = Window.partitionBy("light_id", "block").orderBy("event_ms", "count")
+
+    def alike(first: int, last: int) -> Column:
+        near = by_time.rowsBetween(first, last)
+        return F.min("count").over(near) == F.max("count").over(near)
+
+    marked = signals.select("light_id", "event_ms", "count", block.alias("block")).select(
+        "*", F.dense_rank().over(by_time).alias("place"), F.lag("count").over(by_time).alias("previous"), F.lead("count").over(by_time).alias("next"),
+        alike(0, least - 1).alias("lasts"), alike(1 - least, 0).alias("lasted"))
+    count = F.col("count")
+    ends = marked.select("light_id", "event_ms", "count", "block", "place",
+                         (F.col("previous").isNull() | (F.col("lasts") & (F.col("previous") != count))).alias("first"),
+                         (F.col("next").isNull() | (F.col("lasted") & (F.col("next") != count))).alias("last")).where("first or last")
+
+    order = ["event_ms", "count", "last", "block"]
+    found = running(ends, ["light_id"], order, {"before": ("max", F.struct(*order))}, exclusive=True, blocking=ONE_BLOCK)
+    goes_on = F.coalesce((F.col("before.block") != F.col("block")) & (F.col("before.count") == count), F.lit(False))
+    runs = running(found, ["light_id"], order, {"run": ("sum", (F.col("first") & ~goes_on).cast("int"))}, blocking=ONE_BLOCK)
+    reports = F.sum(F.when(F.col("last"), F.col("place")).otherwise(0) - F.when(F.col("first"), F.col("place") - 1).otherwise(0))
     return runs.groupBy("light_id", "run").agg(
-        F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"), F.first("count").alias("count"), F.count(F.lit(1)).alias("reports")).where(
+        F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"), F.first("count").alias("count"), reports.alias("reports")).where(
         F.col("reports") >= least).drop("run")
 
 

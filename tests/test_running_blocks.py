@@ -92,6 +92,7 @@ SMALL = 500
      sales.LARGEST_SO_FAR_SQL),
     (lambda s, d: traffic.outages(traffic.parsed(s, d), traffic.OUTAGE_GAP_MS, rows_per_block=SMALL),
      traffic.OUTAGES_SQL),
+    (lambda s, d: traffic.stuck_stretches(traffic.parsed(s, d), rows_per_block=SMALL), traffic.STUCK_SQL),
 ])
 def test_jobs_with_small_blocks(spark, sf001, duck_sf001, build, sql):
     assert_same_rows(build(spark, sf001), duck_sf001, sql)

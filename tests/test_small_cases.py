@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamlytics.functions.text import space_tokens, word_list
@@ -199,3 +201,20 @@ def test_sliding_windows_are_not_shuffled_again(spark):
     assert len(got) == len(want) and {tuple(r[:3]): tuple(r[3:]) for r in got} == want
     plan = out._jdf.queryExecution().sparkPlan().toString()
     assert "Generate" in plan.split("Window")[0] and "HashAggregate" not in plan.split("Window")[0], plan
+
+
+@pytest.mark.parametrize("rows_per_block", [40, 300, 100_000])
+def test_stuck_sensors_across_blocks(spark, rows_per_block):
+    # Made-up reports, some of them sent again, some of a light without a name. Stretches begin, end and go on at edges of blocks.
+    rng = random.Random(8)
+    reports = [(light, rng.randint(0, 60), rng.choice([0, 3, 3, 3, 3, t // 20])) for light in [*map(str, range(40)), None] for t in range(60)]
+    reports += rng.sample(reports, 500)
+    want = []
+    for light in {light for light, *_ in reports}:
+        own = sorted({(t, count) for name, t, count in reports if name == light})
+        runs = [list(run) for _, run in groupby(own, key=lambda r: r[1])]
+        want += [(light, run[0][0], run[-1][0], run[0][1], len(run)) for run in runs if len(run) >= 5]
+    found = traffic.stuck_stretches(spark.createDataFrame(reports, "light_id string, event_ms bigint, count int"), rows_per_block=rows_per_block)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert want and sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
