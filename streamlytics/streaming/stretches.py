@@ -1,6 +1,6 @@
 """Stretches of activity per key on a stream: user sessions and alarms for silent devices.
 
-A stretch is a run of a key's rows with no gap longer than ``gap_ms``. Rows of one batch are
+A stretch is a run of a key's rows with no gap longer than ``gap_ms``. Rows that a task reads are
 joined to short stretches before they are shuffled, so a busy key sends few rows. Sessions and
 silences are kept in stored logs, and rows may come in any order and however late: one that falls
 between two stretches extends, joins or adds to them. What a batch changes is written as
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,16 @@ from streamlytics.streaming import sinks
 from streamlytics.streaming.jobs import stream_writer
 
 MS_PER_DAY = 86_400_000
+# Arrow batches whose rows are joined to stretches at once, 100,000 rows with Spark's default size.
+# The more keys report at the same time, the fewer rows of a key are in one batch.
+JOINED_BATCHES = 10
 
 
 def short_stretches(rows: DataFrame, key: str, time: str, gap: int) -> DataFrame:
-    """``rows`` as stretches (``key, start, end, n``) within each batch that a task reads; ``time`` is a number."""
+    """``rows`` as stretches (``key, start, end, n``) joined over JOINED_BATCHES batches that a task reads; ``time`` is a number."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for some in batched(batches, JOINED_BATCHES):
+            batch = pa.concat_batches(some)
             if not batch.num_rows:
                 continue
             names = batch.column(0).dictionary_encode()
